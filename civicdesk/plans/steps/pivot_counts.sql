@@ -1,0 +1,9 @@
+SELECT month,
+       count(*) FILTER (borough = 'BRONX') AS bronx,
+       count(*) FILTER (borough = 'BROOKLYN') AS brooklyn,
+       count(*) FILTER (borough = 'MANHATTAN') AS manhattan,
+       count(*) FILTER (borough = 'QUEENS') AS queens,
+       count(*) FILTER (borough = 'STATEN ISLAND') AS staten_island
+FROM requests
+WHERE month IS NOT NULL AND borough <> 'Unspecified'
+GROUP BY month
