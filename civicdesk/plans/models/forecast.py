@@ -16,7 +16,7 @@ from civicdesk.operators.aggregates import count_by, fill_axis
 from civicdesk.operators.filters import filter_not_null
 from civicdesk.plans.facts import with_day
 
-_WEEKLY_DECAY = 0.85
+_WEEKLY_DECAY = 0.65
 _PROFILE_WEEKS = 52
 
 # The city's weekday shares weigh as much as this many of an agency's own requests.

@@ -100,8 +100,9 @@ def _with_theme(texts: DataFrame, themes: int) -> DataFrame:
 
     wordings = texts.groupBy("words").agg(F.sum("requests").alias("weight"))
     training = materialize(vectorised(wordings).select("features", "weight"))
+    # Unlike the block solver, the row solver copes with fewer wordings than themes.
     runs = [
-        KMeans(k=themes, weightCol="weight", predictionCol="theme_id", seed=seed)
+        KMeans(k=themes, weightCol="weight", predictionCol="theme_id", solver="row", seed=seed)
         for seed in range(_RESTARTS)
     ]
     models = in_parallel(texts.sparkSession, *[lambda run=run: run.fit(training) for run in runs])

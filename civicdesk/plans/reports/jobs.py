@@ -41,7 +41,7 @@ def refresh_and_report(
     current = open_store(spark, data_dir, store)
     source = table_source(read_table(spark, data_dir, "source_requests"))
     refreshed = refresh(current.emptied() if afresh else current, source, run_date)
-    return suite.overview(suite.publish_reports(refreshed, f"{refreshed.snapshot.root}/reports"))
+    return suite.overview(suite.publish_reports(refreshed))
 
 
 def status_resolution_audit(spark: SparkSession, data_dir: str) -> DataFrame:

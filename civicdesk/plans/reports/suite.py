@@ -22,6 +22,7 @@ _OVERVIEW_SOURCES = {
     "time_to_close": ("agency_name", None, "count", "avg_days_to_close", "std_days_to_close"),
     "monthly_per_capita_series": ("borough", "month", "requests", "requests_per_capita", None),
 }
+REPORTS = tuple(_OVERVIEW_SOURCES)
 
 
 def status_reports(
@@ -36,10 +37,10 @@ def status_reports(
     }
 
 
-def publish_reports(store: Store, root: str) -> Snapshot:
-    """Write each report as a table under ``root``, and publish them together."""
+def publish_reports(store: Store) -> Snapshot:
+    """Write each report as a table under ``<store>/reports``, and publish them together."""
     spark, requests, agencies = store.snapshot.spark, store.requests, store.agencies
-    draft = Snapshot.latest(spark, root).draft()
+    draft = Snapshot.latest(spark, f"{store.snapshot.root}/reports").draft()
 
     def write_status_reports() -> None:
         reports = status_reports(requests, agencies, store.agency_totals)
@@ -67,4 +68,4 @@ def overview(reports: Snapshot) -> DataFrame:
         ]
         return reports.read(report).select(F.lit(report).alias("report"), *columns)
 
-    return union_pages(*map(listed, _OVERVIEW_SOURCES))
+    return union_pages(*map(listed, REPORTS))

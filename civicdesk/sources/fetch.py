@@ -26,18 +26,16 @@ class DateRange:
     start: datetime | None = None
     end: datetime | None = None
 
-    def condition(self) -> Column:
-        """True if the text parses and lies in the range.
+    def holds_text(self) -> Column:
+        """True if the raw text sorts into the range, as valid date text inside it always does."""
+        start = (self.start or datetime.min).isoformat(timespec="seconds")
+        end = (self.end or datetime.max).isoformat(timespec="microseconds")
+        return F.col(self.column).between(start, end)
 
-        Valid date text sorts like the time it names. The comparisons of raw text are therefore
-        implied, but they reach the scan, skip row groups and spare most rows the parsing.
-        """
-        text = F.col(self.column)
-        start, end = self.start or datetime.min, self.end or datetime.max
-        roughly = text.between(
-            start.isoformat(timespec="seconds"), end.isoformat(timespec="microseconds")
-        )
-        return roughly & parse_timestamp(text).between(wall_clock(start), wall_clock(end))
+    def holds_time(self) -> Column:
+        """True if the text parses and names a time in the range."""
+        start, end = wall_clock(self.start or datetime.min), wall_clock(self.end or datetime.max)
+        return F.call_function("between", parse_timestamp(self.column), start, end)
 
     def __str__(self) -> str:
         if self.start and self.end:
@@ -53,11 +51,16 @@ class FetchFilter:
     ranges: tuple[DateRange, ...]
 
     def condition(self) -> Column:
-        """True for the rows to fetch; false or null for the others."""
-        matches = F.lit(False)
+        """True for the rows to fetch; false or null for the others.
+
+        The test of the raw text is implied by that of the time, but only it reaches the scan, where
+        it skips row groups. It also spares most other rows the parsing.
+        """
+        by_text, by_time = F.lit(False), F.lit(False)
         for date_range in self.ranges:
-            matches |= date_range.condition()
-        return matches
+            by_text |= date_range.holds_text()
+            by_time |= date_range.holds_time()
+        return by_text & by_time
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The matching ``rows``."""

@@ -117,11 +117,11 @@ class PagedSource:
         self, spark: SparkSession, page_numbers: Sequence[int], where: str, attempt: int
     ) -> DataFrame:
         fetcher, limit, pause = self.fetcher, self.page_size, self.pause_seconds * 2**attempt
+        opening_pages = range(self.connections)
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            numbers = (number for batch in batches for number in batch["page_no"].to_pylist())
-            for index, number in enumerate(numbers):
-                if index or attempt:
+            for number in (n for batch in batches for n in batch["page_no"].to_pylist()):
+                if attempt or number not in opening_pages:
                     time.sleep(pause)
                 try:
                     body, error = fetcher(limit, number * limit, where), None

@@ -1,5 +1,6 @@
 """Running a stream whose batches update published tables exactly once."""
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -44,21 +45,30 @@ class PublishedStream:
 
     def catch_up(self) -> Snapshot:
         """Process all that has landed, stop, and return what is published."""
+        spark = self.rows.sparkSession
         self.start().awaitTermination()
-        return Snapshot.latest(self.rows.sparkSession, self.root)
+        published = Snapshot.latest(spark, self.root)
+        if self._progress not in published.notes:
+            # Nothing has landed yet; an empty batch creates the tables.
+            self.handle_batch(spark.createDataFrame([], self.rows.schema), -1)
+            published = Snapshot.latest(spark, self.root)
+        return published
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply and publish one batch, unless that was done before."""
-        spark, progress = self.rows.sparkSession, f"last_batch:{self.name}"
+        spark = self.rows.sparkSession
         # Writing the batch down runs its stateful operators once and to the end, also on a replay.
         with materialized(batch, spark) as rows:
-            published = Snapshot.latest(spark, self.root)
-            if batch_id > published.notes.get(progress, -1):
-                draft = published.draft()
+            draft = Snapshot.latest(spark, self.root).draft()
+            if batch_id > draft.notes.get(self._progress, -math.inf):
                 self.apply_batch(draft, rows)
-                draft.notes[progress] = batch_id
+                draft.notes[self._progress] = batch_id
                 draft.publish()
 
+    @property
+    def _progress(self) -> str:
+        return f"last_batch:{self.name}"
+
 
 def append_to_log(
     draft: Draft, name: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame]

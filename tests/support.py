@@ -2,7 +2,10 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 from typing import Any
 
@@ -88,6 +91,40 @@ def assert_matches_definition(result: DataFrame, job: str, data_dir: str) -> Non
     assert_same_rows(actual, expected)
 
 
+def parse(text: str | None) -> datetime | None:
+    """Date text as Python reads it, for brute-force versions of jobs."""
+    if text is None or not re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?", text, re.A):
+        return None
+    try:
+        return datetime.strptime(text, "%Y-%m-%dT%H:%M:%S" + ".%f" * ("." in text))
+    except ValueError:
+        return None
+
+
+def duration(row: Mapping[str, Any]) -> float | None:
+    """A request's days to close, for brute-force versions of jobs."""
+    created, closed = parse(row["created_date"]), parse(row["closed_date"])
+    if created is None or closed is None or closed < created:
+        return None
+    return (closed - created).total_seconds() / 86400
+
+
+@contextmanager
+def configured(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     floats = [math.inf if math.isnan(v) else v for v in row if isinstance(v, float)]
