@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from civicdesk.sources.csv_text import MISSING_TOKENS, decode_records, frame_pages
+from civicdesk.sources.csv_text import MISSING_TOKENS, decode_pages
 
 # Standard CSV that keeps text exactly: quotes are doubled, and no spaces or line breaks change.
 _VERBATIM = {
@@ -29,10 +29,7 @@ def read_request_csv(
     files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("body")
     )
-    refusal = F.raise_error(F.format_string("Unreadable CSV file %s: %s", "file", "problem"))
-    checked = F.when(F.col("problem").isNull(), F.col("records")).otherwise(refusal)
-    framed = frame_pages(files).withColumn("records", checked)
-    return decode_records(framed, ["file"], missing_tokens=missing_tokens)
+    return decode_pages(files, ["file"], missing_tokens=missing_tokens, strict=True)
 
 
 def write_csv(

@@ -2,22 +2,29 @@
 
 Spark's CSV reader takes files, binds columns by position and passes over a record that was cut
 off. Pages from the source each have their own header and must be accepted or refused whole, so
-they are framed with Spark's regular-expression functions instead. It all runs in the JVM, without
-a shuffle, and the patterns never backtrack, so the cost is linear in the length of a page.
+tasks read them with Python's CSV reader instead, in Arrow batches and without a shuffle.
 
 Lines end in LF or CRLF and empty lines are skipped. Quoted fields may hold commas, line breaks and
 doubled quotes. A backslash, and a quote inside an unquoted field, are plain text.
 """
 
-from collections.abc import Sequence
+import csv
+import io
+import sys
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from civicdesk.functions.columns import array_literal
-from civicdesk.operators.projection import compute_once, conform
-from civicdesk.schema import SOURCE_SCHEMA
+from civicdesk.operators.projection import conform
+from civicdesk.schema import SOURCE_COLUMNS, SOURCE_SCHEMA
+
+# The task code below travels with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Field texts that stand for a missing value.
 MISSING_TOKENS = (
@@ -41,82 +48,96 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?>"{_INSIDE_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-_LINE_BREAKS = r"(?:\r?\n)*+"
-_HEADER = rf"\A{_LINE_BREAKS}({_FIELD}(?:,{_FIELD})*+)"
-_QUOTES_CLOSED = rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
+_RECORDS_PER_BATCH = 5_000
 
+# Lone surrogates can't occur in Spark's UTF-8 text, so they are safe as markers.
+_BARE_RETURN, _END = "\ud800", "\ud801"
 
-def frame_pages(pages: DataFrame, schema: StructType = SOURCE_SCHEMA) -> DataFrame:
-    """Check the ``body`` of each page and cut it into records, without decoding their fields.
 
-    Adds ``problem``, null for a readable page; ``records``, the text of its records, none if it is
-    unreadable; and ``layout``, the place of each of the schema's columns in its header.
-    """
-    body = F.col("body")
-    headed = compute_once(pages, _header=_fields(F.regexp_extract(body, _HEADER, 1)))
-
-    # Every match is a record as wide as the header, or else the whole rest of the page.
-    record = F.format_string(rf"{_FIELD}(?:,{_FIELD}){{%d}}+(?=\r?\n|\z)", F.size("_header") - 1)
-    record_or_rest = F.format_string(rf"(?s)\G{_LINE_BREAKS}(?!\z)(%s|.+)", record)
-    cut = compute_once(
-        headed,
-        _lines=F.regexp_extract_all(body, record_or_rest),
-        layout=F.transform(
-            array_literal(schema.names, "string"),
-            lambda name: F.array_position("_header", name).cast("int") - 1,
-        ),
-    )
-
-    last = F.try_element_at("_lines", F.lit(-1))
-    is_whole = F.regexp_instr(last, F.concat(F.lit(r"\A"), record)) == 1
-    problem = (
-        F.when(body.isNull(), "no_body")
-        .when(~is_whole, F.when(last.rlike(_QUOTES_CLOSED), "field_count").otherwise("open_quote"))
-        .when(F.array_contains("layout", -1), "missing_column")
-    )
-    after_header = F.when(F.col("problem").isNull(), F.slice("_lines", 2, F.size("_lines")))
-    return compute_once(cut, problem=problem).select(
-        *pages.columns,
-        "problem",
-        F.coalesce(after_header, F.array().cast("array<string>")).alias("records"),
-        "layout",
-    )
-
-
-def decode_records(
-    framed: DataFrame,
-    keep: Sequence[str],
-    schema: StructType = SOURCE_SCHEMA,
-    missing_tokens: Sequence[str] = MISSING_TOKENS,
-) -> DataFrame:
-    """One row per record of framed pages: the ``keep`` columns, ``record_no`` and the schema's.
+class UnreadablePageError(ValueError):
+    """The message is the problem: no_body, open_quote, field_count or missing_column."""
 
-    Empty fields and ``missing_tokens`` become null; other text stays exactly as written.
-    """
 
-    def value(text: Column) -> Column:
-        return F.when(~text.isin("", *missing_tokens), text)
+def read_page(body: str | None, columns: Sequence[str]) -> tuple[list[list[str]], list[int]]:
+    """The records of one page, and the first place of each of ``columns`` in its header."""
+    if body is None:
+        raise UnreadablePageError("no_body")
+    # The reader would end a line at a CR without LF, and accept a quote that is never closed.
+    text = body.replace("\r", _BARE_RETURN).replace(f"{_BARE_RETURN}\n", "\r\n")
+    csv.field_size_limit(2**31 - 1)
+    *lines, last = filter(None, csv.reader(io.StringIO(f"{text}\n{_END}", newline="")))
+    if last != [_END]:
+        raise UnreadablePageError("open_quote")
+    if len(set(map(len, lines))) > 1:
+        raise UnreadablePageError("field_count")
+    if not lines or not set(columns).issubset(lines[0]):
+        raise UnreadablePageError("missing_column")
+    if _BARE_RETURN in text:
+        lines = [[field.replace(_BARE_RETURN, "\r") for field in line] for line in lines]
+    return lines[1:], [lines[0].index(name) for name in columns]
+
 
-    records = framed.select(*keep, "layout", F.posexplode("records").alias("_place", "_record"))
-    values = records.withColumn("_values", F.transform(_fields(F.col("_record")), value))
-    named = values.selectExpr(
-        *keep,
-        "CAST(_place AS BIGINT) AS record_no",
-        *[f"_values[layout[{index}]] AS `{name}`" for index, name in enumerate(schema.names)],
-    )
-    return conform(named, schema, [*keep, "record_no"])
+def check_pages(pages: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
+    """Replace each page's ``body`` by its number of ``records`` and its ``problem``, if any."""
 
+    def check(body: str | None) -> tuple[int, str | None]:
+        try:
+            return len(read_page(body, columns)[0]), None
+        except UnreadablePageError as problem:
+            return 0, str(problem)
 
-def _fields(record: Column) -> Column:
-    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    return F.transform(written, _unquoted)
+    def check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            records, problems = zip(*[check(body.as_py()) for body in batch["body"]], strict=True)
+            yield (
+                batch.drop_columns("body")
+                .append_column("records", pa.array(records, pa.int64()))
+                .append_column("problem", pa.array(problems, pa.string()))
+            )
 
+    findings = [StructField("records", LongType()), StructField("problem", StringType())]
+    return pages.mapInArrow(check_batches, StructType([*pages.drop("body").schema, *findings]))
 
-def _unquoted(field: Column) -> Column:
-    inside = F.when(field.endswith('"'), F.substring(field, 2, F.length(field) - 2)).otherwise(
-        F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
-    )
-    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).otherwise(field)
+
+def decode_pages(
+    pages: DataFrame,
+    keep: Sequence[str],
+    schema: StructType = SOURCE_SCHEMA,
+    missing_tokens: Sequence[str] = MISSING_TOKENS,
+    strict: bool = False,
+) -> DataFrame:
+    """One row per record in each ``body``: the ``keep`` columns, ``record_no`` and the schema's.
+
+    Empty fields and ``missing_tokens`` become null; other text stays exactly as written. An
+    unreadable page gives no rows, or with ``strict`` fails the job.
+    """
+    columns = schema.names
+
+    def as_batch(origins: pa.RecordBatch, places: list[int], fields: list[str]) -> pa.RecordBatch:
+        texts = pa.array(fields, pa.string())
+        texts = pc.if_else(pc.is_in(texts, pa.array(["", *missing_tokens])), None, texts)
+        cells = np.arange(len(texts)).reshape(-1, len(columns))
+        arrays = [*origins.columns, pa.array(places, pa.int64()), *map(texts.take, cells.T)]
+        return pa.record_batch(arrays, [*keep, "record_no", *columns])
+
+    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            origins, owners, places, fields = batch.drop_columns("body"), [], [], []
+            for index, body in enumerate(batch["body"]):
+                try:
+                    records, layout = read_page(body.as_py(), columns)
+                except UnreadablePageError as problem:
+                    if strict:
+                        raise ValueError(f"{problem} in {origins.to_pylist()[index]}") from None
+                else:
+                    owners += [index] * len(records)
+                    places += range(len(records))
+                    fields += [record[place] for record in records for place in layout]
+                if owners and (len(owners) >= _RECORDS_PER_BATCH or index == len(batch) - 1):
+                    yield as_batch(origins.take(owners), places, fields)
+                    owners, places, fields = [], [], []
+
+    pages = pages.select(*keep, "body")
+    as_text = [StructField(name, StringType()) for name in columns]
+    decoded = StructType([*pages.schema[:-1], StructField("record_no", LongType()), *as_text])
+    return conform(pages.mapInArrow(decode_batches, decoded), schema, [*keep, "record_no"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from civicdesk.operators.dedup import dedup_first
 from civicdesk.operators.joins import salted_join
 from civicdesk.operators.projection import fan_out
-from civicdesk.sources.csv_text import decode_records, frame_pages
+from civicdesk.sources.csv_text import check_pages, decode_pages
 from civicdesk.storage.scratch import materialize
 
 HTTP_OK = 200
@@ -25,18 +25,14 @@ def succeeded() -> Column:
 
 def inspect_responses(responses: DataFrame) -> DataFrame:
     """The responses without their bodies, but with ``problem`` and the number of ``records``."""
-    framed = frame_pages(responses.withColumn("body", F.when(succeeded(), F.col("body"))))
-    return framed.drop("body", "layout").withColumns(
-        {
-            "problem": F.when(succeeded(), F.col("problem")).otherwise("request_failed"),
-            "records": F.size("records").cast("bigint"),
-        }
-    )
+    checked = check_pages(responses.withColumn("body", F.when(succeeded(), F.col("body"))))
+    problem = F.when(succeeded(), F.col("problem")).otherwise("request_failed")
+    return checked.withColumn("problem", problem)
 
 
 def decode_responses(responses: DataFrame, keep: list[str]) -> DataFrame:
     """The records of all successful, readable responses, with their ``keep`` columns."""
-    return decode_records(frame_pages(responses.where(succeeded())), keep)
+    return decode_pages(responses.where(succeeded()), keep)
 
 
 class Downloads:

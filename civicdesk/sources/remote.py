@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import sys
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import partial
+from typing import Any
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
@@ -18,12 +20,12 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from civicdesk.defaults import PAGE_SIZE, PAUSE_SECONDS
-from civicdesk.functions.columns import array_literal
 from civicdesk.operators.dedup import union_pages
 from civicdesk.schema import SOURCE_COLUMNS
-from civicdesk.sources.csv_text import decode_records, frame_pages
+from civicdesk.sources.csv_text import decode_pages, read_page
 from civicdesk.sources.fetch import FetchFilter
 from civicdesk.storage.scratch import materialize
 
@@ -33,7 +35,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Takes limit, offset and filter, returns the page's text, and raises if the request fails.
 PageFetcher = Callable[[int, int, str], str]
 
-_MAX_WAVE_PAGES = 65_536
+_LANDED = pa.schema(
+    {"page_no": pa.int64(), "body": pa.string(), "records": pa.int64(), "error": pa.string()}
+)
 
 
 class PageFetchError(RuntimeError):
@@ -81,59 +85,41 @@ class PagedSource:
         tries raises :class:`PageFetchError`.
         """
         landed: list[DataFrame] = []
-        wave, end = range(self.connections), None
-        while end is None:
-            pages, end = self._fetch_wave(spark, wave, str(wanted))
-            landed += pages
-            wave = range(wave.stop, wave.stop + min(2 * len(wave), _MAX_WAVE_PAGES))
-        records = decode_records(union_pages(*landed).where(F.col("page_no") < end), ["page_no"])
+        wave, stop = range(self.connections), None
+        while stop is None:
+            numbers = spark.range(wave.start, wave.stop, 1, self.connections)
+            fetch = partial(self._fetch_pages, where=str(wanted))
+            landed.append(materialize(numbers.mapInArrow(fetch, from_arrow_schema(_LANDED))))
+            without_records = landed[-1].where(F.col("records") == 0)
+            stop = without_records.agg(F.min(F.struct("page_no", "error"))).first()[0]
+            wave = range(wave.stop, wave.stop + 2 * len(wave))
+        if stop.error:
+            raise PageFetchError(
+                f"The page at offset {stop.page_no * self.page_size} failed {self.attempts} times: "
+                f"{stop.error}"
+            )
+        pages = union_pages(*landed).where(F.col("page_no") < stop.page_no)
         position = F.col("page_no") * self.page_size + F.col("record_no")
-        return records.select(position.alias("position"), *SOURCE_COLUMNS)
-
-    def _fetch_wave(
-        self, spark: SparkSession, wave: range, where: str
-    ) -> tuple[list[DataFrame], int | None]:
-        """The wave's landed pages, and the number of its first empty one, if any."""
-        landed, pending, empty, problems = [], list(wave), [], {}
+        return decode_pages(pages, ["page_no"]).select(position.alias("position"), *SOURCE_COLUMNS)
+
+    def _fetch_pages(
+        self, numbers: Iterator[pa.RecordBatch], where: str
+    ) -> Iterator[pa.RecordBatch]:
+        """One connection's pages in order, up to the first that fails or is empty."""
+        for page_no in (number for batch in numbers for number in batch["id"].to_pylist()):
+            page = self._fetch_page(page_no, where)
+            yield pa.RecordBatch.from_pylist([{"page_no": page_no, **page}], _LANDED)
+            if not page["records"]:
+                return
+
+    def _fetch_page(self, page_no: int, where: str) -> dict[str, Any]:
+        error = "never requested"
         for attempt in range(self.attempts):
-            pages = materialize(self._request(spark, pending, where, attempt))
-            landed.append(pages)
-            checks = pages.select("page_no", F.coalesce("error", "problem"), F.size("records"))
-            for page_no, problem, records in checks.collect():
-                problems[page_no] = problem
-                if not problem and not records:
-                    empty.append(page_no)
-            end = min(empty, default=None)
-            needed = range(wave.start, wave.stop if end is None else end)
-            pending = [n for n in needed if problems.get(n, "not requested")]
-            if not pending:
-                return landed, end
-        raise PageFetchError(
-            f"The page at offset {pending[0] * self.page_size} failed {self.attempts} times: "
-            f"{problems.get(pending[0])}"
-        )
-
-    def _request(
-        self, spark: SparkSession, page_numbers: Sequence[int], where: str, attempt: int
-    ) -> DataFrame:
-        fetcher, limit, pause = self.fetcher, self.page_size, self.pause_seconds * 2**attempt
-        opening_pages = range(self.connections)
-
-        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number in (n for batch in batches for n in batch["page_no"].to_pylist()):
-                if attempt or number not in opening_pages:
-                    time.sleep(pause)
-                try:
-                    body, error = fetcher(limit, number * limit, where), None
-                except Exception as failure:
-                    body, error = None, repr(failure)
-                texts = pa.array([body, error], pa.string())
-                yield pa.record_batch({"page_no": [number], "body": texts[:1], "error": texts[1:]})
-                if body and body.find("\n") == len(body) - 1:
-                    return  # Only a header: this connection's later pages lie past the end.
-
-        tasks = min(self.connections, len(page_numbers))
-        page_no = F.get(array_literal(page_numbers, "bigint"), F.col("id").cast("int"))
-        numbers = spark.range(0, len(page_numbers), 1, tasks).select(page_no.alias("page_no"))
-        responses = numbers.mapInArrow(fetch, "page_no bigint, body string, error string")
-        return frame_pages(responses).drop("body")
+            if attempt or page_no >= self.connections:
+                time.sleep(self.pause_seconds * 2**attempt)
+            try:
+                body = self.fetcher(self.page_size, page_no * self.page_size, where)
+                return {"body": body, "records": len(read_page(body, SOURCE_COLUMNS)[0])}
+            except Exception as failure:
+                error = repr(failure)
+        return {"records": 0, "error": error}

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from civicdesk.plans.loads import jobs
 from civicdesk.schema import SOURCE_COLUMNS
 from civicdesk.sources.csv_files import read_request_csv
-from civicdesk.sources.csv_text import decode_records, frame_pages
+from civicdesk.sources.csv_text import check_pages, decode_pages
 from civicdesk.storage.versions import Snapshot
 from tests import plain_pages
 from tests.odd_tables import csv_page
@@ -20,9 +20,11 @@ TWO_COLUMNS = StructType().add("a", "string").add("b", "string")
 
 def read_pages(spark, bodies):
     """Per body: its problem if it has one, else its records."""
-    framed = frame_pages(values(spark, "id int, body string", enumerate(bodies)), TWO_COLUMNS)
-    found = {number: problem or [] for number, problem in tuples(framed.select("id", "problem"))}
-    records = tuples(decode_records(framed, ["id"], TWO_COLUMNS))
+    pages = values(spark, "id int, body string", enumerate(bodies))
+    checked = tuples(check_pages(pages, TWO_COLUMNS.names))
+    found = {number: problem or [] for number, _, problem in checked}
+    records = tuples(decode_pages(pages, ["id"], TWO_COLUMNS))
+    assert len(records) == sum(count for _, count, _ in checked)
     for number, _, *fields in sorted(records, key=lambda record: record[:2]):
         found[number].append(tuple(fields))
     return [found[number] for number in range(len(bodies))]
@@ -102,5 +104,5 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     assert tuples(rows) == [("1", "00083", None, None)] * 2
 
     (tmp_path / "2.csv").write_text(csv_page([row], SOURCE_COLUMNS[1:]), newline="")
-    with pytest.raises(PySparkException, match="2.csv: missing_column"):
+    with pytest.raises(PySparkException, match="missing_column in .*2.csv"):
         read_request_csv(spark, str(tmp_path)).collect()
