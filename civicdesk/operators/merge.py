@@ -5,15 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicdesk.operators.projection import project
+
 INSERTED = "inserted"
 UPDATED = "updated"
 UNCHANGED = "unchanged"
+DELETED = "deleted"
 
 
 def replace_keys(target: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
     """Remove the rows of ``target`` that match a row of ``keys``, and add ``rows``."""
     kept = target.join(keys, keys.columns, "left_anti")
-    return kept.select(*target.columns).unionByName(rows.select(*target.columns))
+    return project(kept, target.columns).unionByName(project(rows, target.columns))
 
 
 def upsert(target: DataFrame | None, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,21 +28,25 @@ def upsert(target: DataFrame | None, delta: DataFrame, keys: Sequence[str]) -> D
     return delta if target is None else replace_keys(target, delta.select(*keys), delta)
 
 
-def with_action(
-    delta: DataFrame, target: DataFrame, key: str, columns: Sequence[str]
+def compare_rows(
+    delta: DataFrame, target: DataFrame, key: str, columns: Sequence[str], is_whole: bool = False
 ) -> DataFrame:
-    """Add ``action``: what upserting each row of ``delta`` would do to ``columns`` of ``target``.
+    """Add ``action``, what merging each row of ``delta`` would do, and the ``stored`` values.
 
-    Null equals only null, and NaN equals NaN.
+    Rows compare on ``columns``, where null equals only null and NaN equals NaN. If the delta
+    ``is_whole``, each key that it lacks gets a row too, with the action 'deleted'.
     """
-    values = F.struct(*columns)
+    values = F.expr(f"struct({', '.join(f'`{name}`' for name in columns)})")
     action = (
-        F.when(F.col("_stored").isNull(), INSERTED)
-        .when(F.col("_stored") == values, UNCHANGED)
+        F.when(F.col("stored").isNull(), INSERTED)
+        .when(F.col("_in_delta").isNull(), DELETED)
+        .when(F.col("stored") == values, UNCHANGED)
         .otherwise(UPDATED)
     )
-    stored = target.select(key, values.alias("_stored"))
-    return delta.join(stored, key, "left").withColumn("action", action).drop("_stored")
+    pairs = delta.withColumn("_in_delta", F.lit(True)).join(
+        target.select(key, values.alias("stored")), key, "full" if is_whole else "left"
+    )
+    return pairs.withColumn("action", action).drop("_in_delta")
 
 
 def newest_attributes(

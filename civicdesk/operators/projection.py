@@ -14,7 +14,7 @@ def project(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     present = set(df.columns)
     if missing := [name for name in columns if name not in present]:
         raise ValueError(f"Missing columns: {', '.join(missing)}")
-    return df.select(*columns)
+    return df if df.columns == list(columns) else df.select(*columns)
 
 
 def conform(df: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from civicdesk.functions.columns import names_where
 from civicdesk.functions.dates import wall_clock
 from civicdesk.operators.dedup import union_pages
-from civicdesk.operators.merge import INSERTED, UNCHANGED, UPDATED, with_action
-from civicdesk.plans.loads.refresh import first_versions
+from civicdesk.operators.merge import DELETED, INSERTED, UNCHANGED, UPDATED
+from civicdesk.plans.loads.refresh import differences, winners_with_action
 from civicdesk.schema import CREATED_DATE, KEY, RESOLUTION_DATE, STORE_COLUMNS
 from civicdesk.sources.fetch import bootstrap_window, changed_since, read_marks
 
@@ -18,7 +18,7 @@ def preview_refresh(source: DataFrame, requests: DataFrame, run_date: date) -> D
     """One row: the marks, and how many rows the next refresh would fetch, drop and merge."""
     marks = read_marks(requests)
     fetched = (changed_since(marks) or bootstrap_window(run_date)).apply(source)
-    winners = with_action(first_versions(fetched), requests, KEY, STORE_COLUMNS)
+    winners = winners_with_action(fetched, requests)
     tallies = union_pages(
         fetched.select(F.when(F.col(KEY).isNull(), "keyless").otherwise("keyed").alias("kind")),
         winners.select(F.col("action").alias("kind")),
@@ -47,26 +47,19 @@ def reconcile(source: DataFrame, requests: DataFrame) -> DataFrame:
     ``below_marks`` flags the differences that an incremental load would not fetch: late rows and
     edits that moved no date.
     """
-    would_be_fetched = F.coalesce(changed_since(read_marks(requests)).condition(), F.lit(False))
-    values = F.struct(*STORE_COLUMNS)
-    served = first_versions(source).select(
-        KEY, values.alias("served"), (~would_be_fetched).alias("below_marks")
-    )
-    pairs = served.join(requests.select(KEY, values.alias("stored")), KEY, "full")
+    would_be_fetched = changed_since(read_marks(requests)).condition().eqNullSafe(True)
+    action = F.col("action")
     difference = (
-        F.when(F.col("stored").isNull(), "only_in_source")
-        .when(F.col("served").isNull(), "only_in_store")
+        F.when(action == INSERTED, "only_in_source")
+        .when(action == DELETED, "only_in_store")
         .otherwise("changed")
     )
     differing = names_where(
-        {
-            name: F.expr(f"served.{name} IS DISTINCT FROM stored.{name}")
-            for name in sorted(STORE_COLUMNS)
-        }
+        {name: F.expr(f"{name} IS DISTINCT FROM stored.{name}") for name in sorted(STORE_COLUMNS)}
     )
-    return pairs.where(~F.col("served").eqNullSafe(F.col("stored"))).select(
+    return differences(source, requests).select(
         KEY,
         difference.alias("difference"),
-        F.when(difference == "changed", differing).alias("changed_columns"),
-        "below_marks",
+        F.when(action == UPDATED, differing).alias("changed_columns"),
+        F.when(action != DELETED, ~would_be_fetched).alias("below_marks"),
     )

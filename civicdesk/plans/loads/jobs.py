@@ -103,9 +103,8 @@ def resync_store_with_deletes(
     window_start, _ = trailing_bounds(run_date)
     everything = read_table(spark, data_dir, "source_requests")
     repaired = loads.resync(open_store(spark, data_dir, store), everything, window_start)
-    changes = repaired.snapshot.read(STAGING).where(F.col("action") != UNCHANGED)
-    labelled = repaired.requests.join(changes.select(KEY, "action"), KEY, "left")
-    return labelled.fillna(UNCHANGED, ["action"])
+    changes = repaired.snapshot.read(STAGING).select(KEY, "action")
+    return repaired.requests.join(changes, KEY, "left").fillna(UNCHANGED, ["action"])
 
 
 def load_csv_pages(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
@@ -130,13 +129,13 @@ def resume_daily_loads(
 ) -> DataFrame:
     """Catch up on the daily pulls as a recovery drill, with a stop midway and a restart.
 
-    The pulls before ``stop_at`` are published. The later ones are written, but the run is dropped
-    before it publishes them. The restart has only the store's folder to go by.
+    The pulls before ``stop_at`` are published. The later ones are written to staging, and that run
+    is dropped unpublished. The restart has only the store's folder to go by.
     """
     pulls = read_table(spark, data_dir, "pulled_requests")
-    early = pulls.where(F.col("pulled_at") < wall_clock(stop_at))
-    midway = landed.catch_up(open_store(spark, data_dir, store), early)
-    landed.prepare_catch_up(midway, pulls)
+    is_early = F.col("pulled_at") < wall_clock(stop_at)
+    midway = landed.catch_up(open_store(spark, data_dir, store), pulls.where(is_early))
+    landed.stage_pulls(midway.start_load(), pulls.where(~is_early))
     return load_daily_pulls(spark, data_dir, store=midway.snapshot.root)
 
 

@@ -44,13 +44,7 @@ def load_downloads(store: Store, responses: DataFrame) -> Store:
 
 
 def catch_up(store: Store, pulls: DataFrame) -> Store:
-    """Apply the ``pulls`` that the store doesn't hold yet. With none, nothing is published."""
-    load = prepare_catch_up(store, pulls)
-    return load.publish() if load else store
-
-
-def prepare_catch_up(store: Store, pulls: DataFrame) -> Load | None:
-    """Write all that :func:`catch_up` would publish, or return ``None`` if nothing is waiting.
+    """Apply the ``pulls`` that the store doesn't hold yet. With none, nothing is published.
 
     The table ``pulls`` records the extent of each pull in the store. A pull that has gained late
     rows since then no longer matches its record, and is applied again.
@@ -59,13 +53,13 @@ def prepare_catch_up(store: Store, pulls: DataFrame) -> Load | None:
     waiting = materialize(unrecorded_pulls(pulls, recorded))
     earliest = waiting.agg(F.min("pulled_at")).first()[0]
     if earliest is None:
-        return None
+        return store
 
     load = store.start_load()
     recent = pulls.where(F.col("pulled_at") >= wall_clock(earliest))
     merge_pulls(load, recent.join(waiting, "pulled_at", "left_semi"))
     load.draft.replace(PULLS, upsert(recorded, waiting, ["pulled_at"]))
-    return load
+    return load.publish()
 
 
 def merge_pulls(load: Load, pulls: DataFrame) -> None:
@@ -73,6 +67,17 @@ def merge_pulls(load: Load, pulls: DataFrame) -> None:
 
     Rows may therefore come late, twice or in any order.
     """
+    names = (
+        _last_run_names(pulls, "pulled_at", ["seq"])
+        .join(load.draft.read(AGENCIES).select("agency", "named_at"), "agency", "left")
+        .where(F.col("named_at").isNull() | (F.col("pulled_at") >= F.col("named_at")))
+        .withColumn("named_at", F.col("pulled_at"))
+    )
+    load.merge(stage_pulls(load, pulls).withColumnRenamed("pulled_at", "last_pulled_at"), names)
+
+
+def stage_pulls(load: Load, pulls: DataFrame) -> DataFrame:
+    """Stage each request's latest pulled row, unless the store holds that one or a later one."""
     stored = load.draft.read(REQUESTS).where(F.col("last_pulled_at").isNotNull())
     newer = (
         latest_sightings(pulls)
@@ -80,14 +85,7 @@ def merge_pulls(load: Load, pulls: DataFrame) -> None:
         .where(F.col("_stored").isNull() | (recency() > F.col("_stored")))
         .drop("_stored")
     )
-    names = (
-        _last_run_names(pulls, "pulled_at", ["seq"])
-        .join(load.draft.read(AGENCIES).select("agency", "named_at"), "agency", "left")
-        .where(F.col("named_at").isNull() | (F.col("pulled_at") >= F.col("named_at")))
-        .withColumn("named_at", F.col("pulled_at"))
-    )
-    staged = load.write_staging(pulls, newer)
-    load.merge(staged.withColumnRenamed("pulled_at", "last_pulled_at"), names)
+    return load.write_staging(pulls, newer)
 
 
 def _last_run_names(rows: DataFrame, run: str, order: list[str]) -> DataFrame:

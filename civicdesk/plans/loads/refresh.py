@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicdesk.functions.dates import end_of_day, trailing_bounds
-from civicdesk.operators.dedup import dedup_first
+from civicdesk.operators.dedup import dedup_first, distinct_rows
 from civicdesk.operators.filters import filter_not_null
-from civicdesk.operators.merge import INSERTED, UNCHANGED, UPDATED, newest_attributes, with_action
+from civicdesk.operators.merge import DELETED, INSERTED, UNCHANGED, compare_rows, newest_attributes
 from civicdesk.operators.projection import conform
 from civicdesk.schema import KEY, SOURCE_SCHEMA, STORE_COLUMNS
 from civicdesk.sources.csv_files import read_request_csv
@@ -64,6 +64,22 @@ def agency_names(staged: DataFrame) -> DataFrame:
     return newest_attributes(staged, ["agency"], ["agency_name"], ["seq"])
 
 
+def winners_with_action(fetched: DataFrame, requests: DataFrame) -> DataFrame:
+    """The first versions of the ``fetched`` rows, with the ``action`` that each would cause.
+
+    The fetched keys are written down first. While they are few enough to broadcast, only the stored
+    rows that they name are shuffled for the comparison, not the whole store.
+    """
+    refetched = requests.join(materialize(distinct_rows(fetched, [KEY])), KEY, "left_semi")
+    return compare_rows(first_versions(fetched), refetched, KEY, STORE_COLUMNS).drop("stored")
+
+
+def differences(everything: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per key on which a whole source and the store disagree: both rows and the ``action``."""
+    compared = compare_rows(first_versions(everything), requests, KEY, STORE_COLUMNS, is_whole=True)
+    return compared.where(F.col("action") != UNCHANGED)
+
+
 def next_fetch(requests: DataFrame, run_date: date) -> FetchFilter:
     """What changed since the marks of ``requests``, or the trailing window if there are none."""
     return changed_since(read_marks(requests)) or bootstrap_window(run_date)
@@ -97,8 +113,7 @@ def refresh_with_overlap(
     window_start, _ = trailing_bounds(run_date)
     fetched = source(changed_since(marks, overlap) or created_between(window_start, None))
     load = store.start_load()
-    compared = with_action(first_versions(fetched), store.requests, KEY, STORE_COLUMNS)
-    staged = load.write_staging(fetched, compared)
+    staged = load.write_staging(fetched, winners_with_action(fetched, store.requests))
     load.merge(staged.where(F.col("action") != UNCHANGED), agency_names(staged))
     return load.publish()
 
@@ -120,21 +135,21 @@ def backfill(store: Store, source: Source, before: datetime) -> Store:
 
 
 def resync(store: Store, everything: DataFrame, insert_from: datetime) -> Store:
-    """Make the store match ``everything`` that the source holds. Staging tells each ``action``.
+    """Make the store match ``everything`` that the source holds.
 
     Requests that the source has withdrawn move to the table ``deleted_requests``. Unstored ones are
-    inserted only if they were created at or after ``insert_from``. Only differences are merged.
+    inserted only if they were created at or after ``insert_from``. Both tables are shuffled once,
+    and only the rows that differ are staged, each with its ``action``.
     """
-    compared = with_action(first_versions(everything), store.requests, KEY, STORE_COLUMNS)
-    is_recent = created_between(insert_from, None).condition()
+    differing, action = materialize(differences(everything, store.requests)), F.col("action")
+    is_recent = created_between(insert_from, None).condition().eqNullSafe(True)
+    is_too_old = (action == INSERTED) & ~is_recent
+
     load = store.start_load()
-    staged = load.write_staging(
-        everything, compared.where((F.col("action") != INSERTED) | is_recent)
-    )
-    withdrawn = store.requests.join(staged, KEY, "left_anti")
-    deleted = load.draft.append(
-        DELETED_REQUESTS, withdrawn.withColumn("store_version", F.lit(load.draft.version))
-    )
-    changed = staged.where(F.col("action").isin(INSERTED, UPDATED))
-    load.merge(changed, agency_names(staged), deleted=deleted)
+    changed = differing.where((action != DELETED) & ~is_too_old).drop("stored")
+    staged = load.write_staging(everything, changed)
+    version = F.lit(load.draft.version).alias("store_version")
+    withdrawn = differing.where(action == DELETED).select(version, "stored.*")
+    in_store = first_versions(everything).join(differing.where(is_too_old), KEY, "left_anti")
+    load.merge(staged, agency_names(in_store), deleted=load.draft.append(DELETED_REQUESTS, withdrawn))
     return load.publish()

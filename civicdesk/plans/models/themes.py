@@ -6,15 +6,21 @@ that use it. A theme is named after its strongest words, and cue phrases tell wh
 the person who complained.
 """
 
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import (
+    CountVectorizerModel,
+    ElementwiseProduct,
+    Normalizer,
+    StopWordsRemover,
+)
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicdesk.functions.columns import array_literal
 from civicdesk.functions.requests import is_closed
 from civicdesk.operators.filters import filter_not_null
-from civicdesk.session import in_parallel
 from civicdesk.storage.scratch import materialize
 
 DESCRIPTION = "resolution_description"
@@ -32,13 +38,21 @@ OUTCOME_CUES = {
 
 _VOCABULARY_WORDS = 2_000
 _NAME_WORDS = 5
-_RESTARTS = 4
+
+# The opening sentence says what was done and later ones add formalities, so its words count more.
+_OPENING_WEIGHT = 5
+
+# K-means looks for more clusters than themes, so that a poor start can't join unlike wordings.
+# Clusters are then merged, always if their cosine is above _SAME_THEME.
+_CLUSTERS_PER_THEME = 3
+_SAME_THEME = 0.6
 
 
 def themes_by_agency(requests: DataFrame, themes: int = 12) -> DataFrame:
     """Per agency and theme: its requests, their share, and how many were closed and fixed.
 
-    ``example`` is the group's most used description, and ``outcome`` what that one says.
+    There are at most ``themes`` themes. ``example`` is the group's most used description, and
+    ``outcome`` what that one says.
     """
     described = filter_not_null(requests, [DESCRIPTION]).groupBy("agency", DESCRIPTION)
     texts = materialize(
@@ -71,8 +85,14 @@ def themes_by_agency(requests: DataFrame, themes: int = 12) -> DataFrame:
 
 
 def _words() -> Column:
-    words = F.regexp_extract_all(F.lower(DESCRIPTION), F.lit(r"\p{L}{3,}"), 0)
-    return F.sort_array(F.array_distinct(words))
+    """The distinct words of the whole description, with those of its opening sentence repeated."""
+
+    def words_of(text: Column) -> Column:
+        return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), 0))
+
+    opening = words_of(F.split(DESCRIPTION, r"[.!?]\s", 2)[0])
+    repeats = F.flatten(F.array_repeat(opening, _OPENING_WEIGHT - 1))
+    return F.sort_array(F.concat(words_of(F.col(DESCRIPTION)), repeats))
 
 
 def _outcome() -> Column:
@@ -82,43 +102,58 @@ def _outcome() -> Column:
 
 
 def _with_theme(texts: DataFrame, themes: int) -> DataFrame:
-    """Add ``theme_id`` and the name ``theme``, from the best of a few k-means runs."""
+    """Add ``theme_id`` and the name ``theme``."""
     rarity = _vocabulary(texts)
     if not rarity:
         return texts.withColumns({"theme_id": F.lit(0), "theme": F.lit("")})
-    words = list(rarity)
-    stages = [
-        CountVectorizerModel.from_vocabulary(words, "words", "present"),
-        ElementwiseProduct(scalingVec=list(rarity.values()), inputCol="present", outputCol="tfidf"),
-        Normalizer(inputCol="tfidf", outputCol="features"),
-    ]
-
-    def vectorised(rows: DataFrame) -> DataFrame:
-        for stage in stages:
-            rows = stage.transform(rows)
-        return rows
-
+    words, weights = list(rarity), list(rarity.values())
+    vectoriser = PipelineModel(
+        [
+            CountVectorizerModel.from_vocabulary(words, "words", "counts"),
+            ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="weighted"),
+            Normalizer(inputCol="weighted", outputCol="features"),
+        ]
+    )
     wordings = texts.groupBy("words").agg(F.sum("requests").alias("weight"))
-    training = materialize(vectorised(wordings).select("features", "weight"))
-    # Unlike the block solver, the row solver copes with fewer wordings than themes.
-    runs = [
-        KMeans(k=themes, weightCol="weight", predictionCol="theme_id", solver="row", seed=seed)
-        for seed in range(_RESTARTS)
-    ]
-    models = in_parallel(texts.sparkSession, *[lambda run=run: run.fit(training) for run in runs])
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    # Unlike the block solver, the row solver copes with fewer wordings than clusters.
+    kmeans = KMeans(k=_CLUSTERS_PER_THEME * themes, weightCol="weight", solver="row", seed=0)
+    model = kmeans.fit(materialize(vectoriser.transform(wordings).select("features", "weight")))
+
+    centres = np.array(model.clusterCenters())
+    theme_of = _merge_alike(centres, themes)
+    profiles = [centres[theme_of == theme].sum(axis=0) for theme in range(theme_of.max() + 1)]
     names = [
-        " ".join(words[i] for i in (-centre).argsort(kind="stable")[:_NAME_WORDS] if centre[i] > 0)
-        for centre in best.clusterCenters()
+        " ".join(words[i] for i in np.argsort(-profile, kind="stable")[:_NAME_WORDS] if profile[i])
+        for profile in profiles
     ]
-    name = F.get(array_literal(names, "string"), "theme_id")
-    return best.transform(vectorised(texts)).withColumn("theme", name)
+    return (
+        model.transform(vectoriser.transform(texts))
+        .withColumn("theme_id", F.get(array_literal(theme_of.tolist(), "int"), "prediction"))
+        .withColumn("theme", F.get(array_literal(names, "string"), "theme_id"))
+    )
+
+
+def _merge_alike(centres: np.ndarray, themes: int) -> np.ndarray:
+    """The theme of each cluster, after repeatedly joining the two most similar groups of them."""
+    theme_of = np.arange(len(centres))
+    while theme_of.max() > 0:
+        sums = np.eye(theme_of.max() + 1)[theme_of].T @ centres
+        directions = sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(min=1e-12)
+        cosines = directions @ directions.T
+        np.fill_diagonal(cosines, -1)
+        if len(sums) <= themes and cosines.max() <= _SAME_THEME:
+            break
+        kept, joined = np.unravel_index(cosines.argmax(), cosines.shape)
+        _, theme_of = np.unique(np.where(theme_of == joined, kept, theme_of), return_inverse=True)
+    return theme_of
 
 
 def _vocabulary(texts: DataFrame) -> dict[str, float]:
     """The words that most requests use, with the inverse document frequency of each."""
+    stop_words = array_literal(StopWordsRemover.loadDefaultStopWords("english"), "string")
     uses = (
         texts.select(F.explode("words").alias("word"), "requests")
+        .where(~F.array_contains(stop_words, F.col("word")))
         .groupBy("word")
         .agg(F.sum("requests").alias("uses"))
         .orderBy(F.desc("uses"), "word")

@@ -17,37 +17,42 @@ def type_pairs(requests: DataFrame, min_together: int = 2) -> DataFrame:
     """Pairs of types that share at least ``min_together`` baskets, with their lift.
 
     Requests are never paired. A basket is a set, so it is no larger than the list of complaint
-    types however busy the lot, and equal baskets are counted once, with a weight. What each adds
-    to the type-by-type matrix is summed on the map side.
+    types however busy the lot. Equal baskets are counted once, with a weight, and lose the types
+    that are too rare to be in any reported pair. What each then adds to the type-by-type matrix is
+    summed on the map side.
     """
     dated = with_month(filter_not_null(requests, ["bbl", "complaint_type"]))
     types = F.sort_array(F.collect_set("complaint_type")).alias("types")
-    baskets = materialize(count_by(dated.groupBy("bbl", "month").agg(types), ["types"], "weight"))
-    all_baskets = baskets.agg(F.sum("weight")).scalar()
-    per_type = (
-        baskets.select(F.explode("types").alias("type"), "weight")
-        .groupBy("type")
-        .agg(F.sum("weight"))
+    distinct = count_by(dated.groupBy("bbl", "month").agg(types), ["types"], "weight")
+    baskets = materialize(distinct.withColumn("basket", F.monotonically_increasing_id()))
+    members = baskets.select("basket", "weight", F.explode("types").alias("complaint_type"))
+    per_type = members.groupBy("complaint_type").agg(F.sum("weight").alias("baskets"))
+    frequent = materialize(per_type.where(F.col("baskets") >= min_together))
+    pruned = members.join(frequent, "complaint_type").groupBy("basket", "weight").agg(types)
+
+    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    lift = F.col("together").cast("double") * baskets.agg(F.sum("weight")).scalar() / by_chance
+    return (
+        _co_occurrences(pruned)
+        .where(F.col("together") >= min_together)
+        .join(frequent.toDF("type_a", "baskets_a"), "type_a")
+        .join(frequent.toDF("type_b", "baskets_b"), "type_b")
+        .select("type_a", "type_b", "together", "baskets_a", "baskets_b", lift.alias("lift"))
     )
 
+
+def _co_occurrences(baskets: DataFrame) -> DataFrame:
+    """The upper triangle of the type-by-type matrix, from weighted and sorted ``types``."""
     size = F.size("types")
     strips = (
         baskets.where(size > 1)
         .withColumn("start", F.explode(F.sequence(F.lit(1), size - 1, F.lit(_STRIP))))
         .select(F.slice("types", F.col("start"), size).alias("types"), "weight")
-        .repartition(shuffle_partitions(requests.sparkSession), "types")
+        .repartition(shuffle_partitions(baskets.sparkSession), "types")
     )
-    matrix = (
+    return (
         strips.select("*", F.posexplode(F.slice("types", 1, _STRIP)).alias("place", "type_a"))
         .withColumn("type_b", F.explode(F.slice("types", F.col("place") + 2, size)))
         .groupBy("type_a", "type_b")
         .agg(F.sum("weight").alias("together"))
-        .where(F.col("together") >= min_together)
-    )
-    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    lift = F.col("together").cast("double") * all_baskets / by_chance
-    return (
-        matrix.join(per_type.toDF("type_a", "baskets_a"), "type_a")
-        .join(per_type.toDF("type_b", "baskets_b"), "type_b")
-        .select("type_a", "type_b", "together", "baskets_a", "baskets_b", lift.alias("lift"))
     )

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on whatever file system Spark can reach."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -10,16 +11,14 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._jvm = spark._jvm
-        self._to_path = self._jvm.org.apache.hadoop.fs.Path
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._folder = self._to_path(path)
         self._fs = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries, sorted; none if it is missing."""
-        if not self._fs.exists(self._folder):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._folder))
+    def names(self, pattern: str) -> Iterator[str]:
+        """The entries that match a glob, from the greatest name down; none without the folder."""
+        for entry in reversed(self._fs.globStatus(self._to_path(self._folder, pattern)) or []):
+            yield entry.getPath().getName()
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

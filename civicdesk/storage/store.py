@@ -19,11 +19,9 @@ from civicdesk.operators.aggregates import count_loaded
 from civicdesk.operators.joins import join_dimension
 from civicdesk.operators.merge import upsert
 from civicdesk.schema import (
-    AGENCY_SCHEMA,
     CREATED_DATE,
     KEY,
     SOURCE_COLUMNS,
-    STORE_COLUMNS,
     TRACKED_AGENCY_SCHEMA,
     TRACKED_STORE_SCHEMA,
 )
@@ -72,12 +70,12 @@ class Store:
     @property
     def requests(self) -> DataFrame:
         """One row per request, with the 40 store columns."""
-        return self.snapshot.read(REQUESTS).select(*STORE_COLUMNS)
+        return self.snapshot.read(REQUESTS).drop("last_pulled_at", "seq")
 
     @property
     def agencies(self) -> DataFrame:
         """The name in force for each agency code."""
-        return self.snapshot.read(AGENCIES).select(*AGENCY_SCHEMA.names)
+        return self.snapshot.read(AGENCIES).drop("named_at")
 
     @property
     def agency_totals(self) -> DataFrame:

@@ -14,7 +14,6 @@ folders for it.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
@@ -26,12 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civicdesk.operators.merge import replace_keys
+from civicdesk.operators.projection import project
 from civicdesk.storage.files import Folder
 from civicdesk.storage.scratch import output_folder
 
 NO_LABEL = "none"
 _LISTINGS = "_versions"
-_LISTING_NAME = re.compile(r"\d{10}\.json")
 _LABEL = "part"
 
 
@@ -67,10 +66,10 @@ class Snapshot:
     def latest(spark: SparkSession, root: str) -> Snapshot:
         """The newest published version. A damaged listing raises; it never passes for empty."""
         listings = Folder(spark, f"{root}/{_LISTINGS}")
-        names = [name for name in listings.names() if _LISTING_NAME.fullmatch(name)]
-        if not names:
+        newest = next(listings.names("[0-9]*.json"), None)
+        if newest is None:
             return Snapshot(spark, root)
-        listing = json.loads(listings.read_text(names[-1]))
+        listing = json.loads(listings.read_text(newest))
         tables = {
             name: Table(StructType.fromJson(schema), tuple(Part(*part) for part in parts))
             for name, (schema, parts) in listing["tables"].items()
@@ -101,7 +100,7 @@ class Snapshot:
         return [
             f"{self.root}/{name}/{written}"
             for name in self.tables
-            for written in Folder(self.spark, f"{self.root}/{name}").names()
+            for written in Folder(self.spark, f"{self.root}/{name}").names("[0-9]*-*")
             if written not in used and int(written.partition("-")[0]) <= self.version
         ]
 
@@ -128,7 +127,7 @@ class Draft(Snapshot):
 
     def split(self, rows: DataFrame, table: Column, schemas: Mapping[str, StructType]) -> None:
         """Replace several tables in one pass, sending each row to the one that ``table`` names."""
-        written = self._write(next(iter(schemas)), rows, table)
+        written = self._write(next(iter(schemas)), rows, table, rebalance=False)
         for name, schema in schemas.items():
             parts = tuple(Part(part.path) for part in written if part.label == name)
             self.tables[name] = Table(schema, parts)
@@ -150,7 +149,7 @@ class Draft(Snapshot):
         """Put ``rows`` in place of some parts of a table, and read them back."""
         self.ensure_table(name, rows.schema)
         schema, parts = self.tables[name]
-        written = self._write(name, rows.select(*schema.names), label)
+        written = self._write(name, project(rows, schema.names), label)
         dropped = set(outdated)
         self.tables[name] = Table(schema, (*(p for p in parts if p not in dropped), *written))
         return self.read(name, written)
@@ -186,18 +185,21 @@ class Draft(Snapshot):
     def _new_folder(self, name: str) -> str:
         return f"{self.root}/{name}/{self.version}-{uuid4().hex[:12]}"
 
-    def _write(self, name: str, rows: DataFrame, label: Column | None) -> tuple[Part, ...]:
+    def _write(
+        self, name: str, rows: DataFrame, label: Column | None, rebalance: bool = True
+    ) -> tuple[Part, ...]:
         folder = self._new_folder(name)
         if label is None:
             rows.write.parquet(folder)
             return (Part(folder),)
-        # Rebalancing gives a small label one file and spreads a large one over many tasks.
-        labelled = rows.withColumn(_LABEL, _or_no_label(label)).hint("rebalance", _LABEL)
+        labelled = rows.withColumn(_LABEL, _or_no_label(label))
+        if rebalance:
+            # This gives a small label one file, and spreads a large one over many tasks.
+            labelled = labelled.hint("rebalance", _LABEL)
         labelled.write.partitionBy(_LABEL).parquet(folder)
         return tuple(
             Part(f"{folder}/{entry}", unquote(entry.removeprefix(f"{_LABEL}=")))
-            for entry in Folder(self.spark, folder).names()
-            if entry.startswith(f"{_LABEL}=")
+            for entry in Folder(self.spark, folder).names(f"{_LABEL}=*")
         )
 
 

@@ -54,6 +54,10 @@ def store(spark, tmp_path) -> Store:
     return refresh(Store.open(spark, str(tmp_path)), table_source(source), RUN_DATE)
 
 
+def stop(*_):
+    raise OSError("stopped")
+
+
 def reopened(store: Store) -> Store:
     return Store.open(store.snapshot.spark, store.snapshot.root)
 
@@ -87,16 +91,13 @@ def test_a_first_load_and_a_later_one(spark, store):
 
 
 def test_a_failed_run_publishes_nothing_and_can_be_repeated(spark, store, monkeypatch):
-    def fail(*_):
-        raise OSError("stopped")
-
-    unreachable = PagedSource(fail, pause_seconds=0, attempts=1)
+    unreachable = PagedSource(lambda *_: "<html>Service Unavailable</html>", pause_seconds=0, attempts=1)
     with pytest.raises(PageFetchError):
         refresh(store, remote_source(spark, unreachable), RUN_DATE)
 
     source = table_source(served(spark, request("4", "2025-09-11", name="Renamed")))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Load, "publish", fail)
+        patch.setattr(Load, "publish", stop)
         refresh(store, source, RUN_DATE)
     assert reopened(store).snapshot == store.snapshot
     assert reopened(store).requests.count() == 3
@@ -171,11 +172,13 @@ def test_loading_downloads_equals_applying_them_one_by_one(spark, data_dir, tmp_
     assert store.snapshot.read(KEYLESS).count() == keyless
 
 
-def test_catching_up_survives_a_stop_and_repeats_nothing(spark, odd, tmp_path):
+def test_catching_up_survives_a_stop_and_repeats_nothing(spark, odd, tmp_path, monkeypatch):
     pulls = read_table(spark, odd, "pulled_requests")
     early = pulls.where(F.col("pulled_at") < wall_clock(datetime(2025, 11, 1)))
     midway = landed.catch_up(open_store(spark, odd, str(tmp_path)), early)
-    landed.prepare_catch_up(midway, pulls)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Load, "publish", stop)
+        landed.catch_up(midway, pulls)
     assert reopened(midway).snapshot == midway.snapshot
 
     finished = landed.catch_up(reopened(midway), pulls)

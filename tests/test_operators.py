@@ -15,7 +15,7 @@ from civicdesk.operators.components import connected_components
 from civicdesk.operators.dedup import dedup_first
 from civicdesk.operators.filters import trim_upper_percentile
 from civicdesk.operators.joins import salted_join
-from civicdesk.operators.merge import upsert, upsert_dimension, with_action
+from civicdesk.operators.merge import compare_rows, upsert, upsert_dimension
 from civicdesk.operators.ordering import page, with_position
 from civicdesk.operators.percentiles import exact_percentile, grouped_percentiles
 from civicdesk.operators.projection import conform
@@ -57,7 +57,7 @@ def test_the_name_that_appears_last_for_the_first_time_wins(spark):
 def test_nulls_nans_and_signed_zeros_are_no_change(spark):
     stored = values(spark, "k int, v double", [(1, None), (2, math.nan), (3, 0.0), (4, None)])
     delta = [(1, None), (2, math.nan), (3, -0.0), (4, math.nan), (5, None)]
-    actions = with_action(values(spark, "k int, v double", delta), stored, "k", ["v"])
+    actions = compare_rows(values(spark, "k int, v double", delta), stored, "k", ["v"])
     expected = ["unchanged", "unchanged", "unchanged", "updated", "inserted"]
     assert [row.action for row in actions.orderBy("k").collect()] == expected
 
