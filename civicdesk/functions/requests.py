@@ -54,6 +54,6 @@ def elapsed_days() -> Column:
     return days_between(parse_timestamp(CREATED_DATE), parse_timestamp(CLOSED_DATE))
 
 
-def recency(pulled_at: str = "pulled_at") -> Column:
+def recency(pulled_at: str = "pulled_at", seq: str = "seq") -> Column:
     """Orders a request's pulled rows: a later pull is greater, and within a pull an earlier row."""
-    return F.struct(F.col(pulled_at).alias("pull"), F.bitwise_not("seq").alias("earliness"))
+    return F.struct(F.col(pulled_at).alias("pull"), F.bitwise_not(seq).alias("earliness"))

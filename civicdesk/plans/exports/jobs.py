@@ -14,7 +14,7 @@ from civicdesk.functions.numbers import real_to_text
 from civicdesk.operators.dedup import union_pages
 from civicdesk.plans.exports.pages import PAGED_SCHEMA, read_pages, write_pages
 from civicdesk.plans.exports.worklist import contradictory_requests
-from civicdesk.plans.reports.status import PERCENT
+from civicdesk.plans.reports.status import PERCENT, with_percent_as_text
 from civicdesk.plans.reports.suite import status_reports
 from civicdesk.schema import KEY
 from civicdesk.session import in_parallel
@@ -47,7 +47,7 @@ def export_audit_reports(
     draft = start_draft(spark, output, "audit_reports")
 
     def export(name: str) -> None:
-        rendered = reports[name].withColumn(PERCENT, real_to_text(PERCENT))
+        rendered = with_percent_as_text(reports[name])
         draft.replace_files(name, rendered.schema, partial(write_csv, rendered))
 
     def listed(name: str) -> DataFrame:

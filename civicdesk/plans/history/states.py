@@ -62,8 +62,8 @@ def agency_balances(requests: DataFrame, pulls: DataFrame) -> DataFrame:
         .groupBy("pulled_at", "owner.agency")
         .agg(F.count_if("is_gain").alias("gained"), F.count_if(~F.col("is_gain")).alias("lost"))
     )
-    net = F.sum(F.col("gained") - F.col("lost"))
-    return changes.withColumn("total_after", net.over(Window.partitionBy("agency").orderBy(by_time)))
+    so_far = Window.partitionBy("agency").orderBy(by_time)
+    return changes.withColumn("total_after", F.sum(F.col("gained") - F.col("lost")).over(so_far))
 
 
 def closing_totals(balances: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from civicdesk.operators.dedup import union_pages
 from civicdesk.operators.merge import UNCHANGED
 from civicdesk.plans.loads import drift, landed
 from civicdesk.plans.loads import refresh as loads
-from civicdesk.schema import CREATED_DATE, KEY, STORE_COLUMNS
+from civicdesk.schema import CREATED_DATE, KEY
 from civicdesk.sources.downloads import Downloads, decode_responses, inspect_responses, succeeded
 from civicdesk.sources.fetch import bootstrap_window, calendar_window
 from civicdesk.sources.tables import open_store, read_requests, read_table
@@ -117,7 +117,7 @@ def load_daily_pulls(spark: SparkSession, data_dir: str, *, store: str | None =
     """Apply the landed daily pulls that the store doesn't hold yet."""
     pulls = read_table(spark, data_dir, "pulled_requests")
     current = landed.catch_up(open_store(spark, data_dir, store), pulls)
-    return current.snapshot.read(REQUESTS).select(*STORE_COLUMNS, "last_pulled_at")
+    return current.snapshot.read(REQUESTS).drop("last_seq")
 
 
 def resume_daily_loads(

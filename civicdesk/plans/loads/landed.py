@@ -21,6 +21,9 @@ from civicdesk.storage.store import AGENCIES, REQUESTS, Load, Store
 DOWNLOADS = "downloads"
 PULLS = "pulls"
 
+# The columns in which a stored request remembers the pulled row that it came from.
+_TRACKED = {"pulled_at": "last_pulled_at", "seq": "last_seq"}
+
 
 def load_downloads(store: Store, responses: DataFrame) -> Store:
     """Apply the complete downloads among ``responses`` in the order of their ids, and publish.
@@ -73,7 +76,7 @@ def merge_pulls(load: Load, pulls: DataFrame) -> None:
         .where(F.col("named_at").isNull() | (F.col("pulled_at") >= F.col("named_at")))
         .withColumn("named_at", F.col("pulled_at"))
     )
-    load.merge(stage_pulls(load, pulls).withColumnRenamed("pulled_at", "last_pulled_at"), names)
+    load.merge(stage_pulls(load, pulls).withColumnsRenamed(_TRACKED), names)
 
 
 def stage_pulls(load: Load, pulls: DataFrame) -> DataFrame:
@@ -81,7 +84,7 @@ def stage_pulls(load: Load, pulls: DataFrame) -> DataFrame:
     stored = load.draft.read(REQUESTS).where(F.col("last_pulled_at").isNotNull())
     newer = (
         latest_sightings(pulls)
-        .join(stored.select(KEY, recency("last_pulled_at").alias("_stored")), KEY, "left")
+        .join(stored.select(KEY, recency(*_TRACKED.values()).alias("_stored")), KEY, "left")
         .where(F.col("_stored").isNull() | (recency() > F.col("_stored")))
         .drop("_stored")
     )

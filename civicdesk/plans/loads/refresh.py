@@ -150,6 +150,7 @@ def resync(store: Store, everything: DataFrame, insert_from: datetime) -> Store:
     staged = load.write_staging(everything, changed)
     version = F.lit(load.draft.version).alias("store_version")
     withdrawn = differing.where(action == DELETED).select(version, "stored.*")
+    deleted = load.draft.append(DELETED_REQUESTS, withdrawn)
     in_store = first_versions(everything).join(differing.where(is_too_old), KEY, "left_anti")
-    load.merge(staged, agency_names(in_store), deleted=load.draft.append(DELETED_REQUESTS, withdrawn))
+    load.merge(staged, agency_names(in_store), deleted=deleted)
     return load.publish()

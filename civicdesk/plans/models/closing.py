@@ -50,7 +50,7 @@ def train_risk_model(requests: DataFrame, as_of: datetime) -> PipelineModel | No
 def predict_risk(
     model: PipelineModel | None, requests: DataFrame, due_before: datetime = datetime.max
 ) -> DataFrame:
-    """The ``risk`` of each request with a due date, and whether it is ``missed`` as things stand."""
+    """The ``risk`` of each request with a due date, and whether it is ``missed`` so far."""
     scored = _score(model, _risk_examples(requests, due_before), 0.5)
     return scored.select(KEY, "missed", F.col("prediction").alias("risk"))
 
@@ -67,7 +67,8 @@ def _days_examples(requests: DataFrame) -> DataFrame:
 def _risk_examples(requests: DataFrame, due_before: datetime) -> DataFrame:
     dated = with_created_at(filter_not_null(requests, [DUE_DATE]))
     due_at = F.col("due_at")
-    due = compute_once(dated, due_at=parse_timestamp(DUE_DATE)).where(due_at < wall_clock(due_before))
+    parsed = compute_once(dated, due_at=parse_timestamp(DUE_DATE))
+    due = parsed.where(due_at < wall_clock(due_before))
     in_time = F.coalesce(parse_timestamp(CLOSED_DATE) <= due_at, F.lit(False))
     allowance = token("allowance", F.floor(F.log2(days_between("created_at", due_at))))
     return due.select(KEY, (~in_time).alias("missed"), filing_tokens(allowance).alias("tokens"))

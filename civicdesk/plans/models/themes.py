@@ -121,11 +121,7 @@ def _with_theme(texts: DataFrame, themes: int) -> DataFrame:
 
     centres = np.array(model.clusterCenters())
     theme_of = _merge_alike(centres, themes)
-    profiles = [centres[theme_of == theme].sum(axis=0) for theme in range(theme_of.max() + 1)]
-    names = [
-        " ".join(words[i] for i in np.argsort(-profile, kind="stable")[:_NAME_WORDS] if profile[i])
-        for profile in profiles
-    ]
+    names = [_name(profile, words) for profile in _profiles(centres, theme_of)]
     return (
         model.transform(vectoriser.transform(texts))
         .withColumn("theme_id", F.get(array_literal(theme_of.tolist(), "int"), "prediction"))
@@ -137,7 +133,7 @@ def _merge_alike(centres: np.ndarray, themes: int) -> np.ndarray:
     """The theme of each cluster, after repeatedly joining the two most similar groups of them."""
     theme_of = np.arange(len(centres))
     while theme_of.max() > 0:
-        sums = np.eye(theme_of.max() + 1)[theme_of].T @ centres
+        sums = _profiles(centres, theme_of)
         directions = sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(min=1e-12)
         cosines = directions @ directions.T
         np.fill_diagonal(cosines, -1)
@@ -148,6 +144,17 @@ def _merge_alike(centres: np.ndarray, themes: int) -> np.ndarray:
     return theme_of
 
 
+def _profiles(centres: np.ndarray, theme_of: np.ndarray) -> np.ndarray:
+    """Per theme, the summed word weights of its clusters."""
+    return np.eye(theme_of.max() + 1)[theme_of].T @ centres
+
+
+def _name(profile: np.ndarray, words: list[str]) -> str:
+    """A theme's strongest words, without those that weigh far less than its first."""
+    strongest = np.argsort(-profile, kind="stable")[:_NAME_WORDS]
+    return " ".join(words[index] for index in strongest if profile[index] > profile.max() / 3)
+
+
 def _vocabulary(texts: DataFrame) -> dict[str, float]:
     """The words that most requests use, with the inverse document frequency of each."""
     stop_words = array_literal(StopWordsRemover.loadDefaultStopWords("english"), "string")

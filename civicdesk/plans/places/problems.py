@@ -36,17 +36,10 @@ def recurrence(requests: DataFrame, within: timedelta = timedelta(days=30)) -> D
     """Per agency and complaint type: how many closings the problem followed ``within`` a time."""
     located = filter_not_null(requests, PROBLEM)
     created, closed = F.col("created"), F.col("closed")
-    events = _with_times(located).select(
-        *PROBLEM,
-        fan_out(
-            {"at": created, "agency": F.lit(None).cast("string"), "is_closing": F.lit(False)},
-            {
-                "at": F.when(is_closed() & (closed >= created), closed),
-                "agency": F.col("agency"),
-                "is_closing": F.lit(True),
-            },
-        ),
-    )
+    closed_properly = F.when(is_closed() & (closed >= created), closed)
+    filing = {"at": created, "agency": F.lit(None), "is_closing": F.lit(False)}
+    closing = {"at": closed_properly, "agency": F.col("agency"), "is_closing": F.lit(True)}
+    events = _with_times(located).select(*PROBLEM, fan_out(filing, closing))
     instants = (
         filter_not_null(events, ["at"])
         .groupBy(*PROBLEM, "at", "agency")
@@ -81,14 +74,9 @@ def duplicates(requests: DataFrame) -> DataFrame:
     timed = _with_times(located)
     created, ends = F.col("created"), F.coalesce("closed", F.lit(_NEVER))
     was_open = ends > created
-    identity = F.struct(created, KEY)
-    events = timed.select(
-        *PROBLEM,
-        fan_out(
-            {"at": created, "step": -was_open.cast("int"), "ending": F.when(F.lit(False), identity)},
-            {"at": F.when(was_open, ends), "step": F.lit(1), "ending": identity},
-        ),
-    )
+    start = {"at": created, "step": -was_open.cast("int"), "ending": F.lit(None)}
+    end = {"at": F.when(was_open, ends), "step": F.lit(1), "ending": F.struct(created, KEY)}
+    events = timed.select(*PROBLEM, fan_out(start, end))
     instants = (
         filter_not_null(events, ["at"])
         .groupBy(*PROBLEM, "at")

@@ -23,6 +23,7 @@ def validate_source_rows(
     checked = source_rows.with_failed_rules(source, read_store(spark, data_dir).agencies)
     draft = start_draft(spark, output, "validation")
     draft.split(
+        "checked_rows",
         checked,
         label_when(F.col("failed_rules") == "", "clean", "quarantine"),
         {"clean": source.schema, "quarantine": checked.schema},

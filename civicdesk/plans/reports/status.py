@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicdesk.functions.columns import ColumnOrName, label_when
+from civicdesk.functions.numbers import real_to_text
 from civicdesk.functions.requests import CLOSED, is_closed
 from civicdesk.operators.aggregates import count_by, count_share_by
 from civicdesk.operators.filters import exclude_value, state_mismatch
@@ -57,6 +58,11 @@ def shares_by_name(counts: DataFrame, agencies: DataFrame, *labels: ColumnOrName
     return count_share_by(named, ["agency_name", *labels], "agency", TOTAL, PERCENT)
 
 
+def with_percent_as_text(report: DataFrame) -> DataFrame:
+    """A status report with its percentage rendered as text, for people to read."""
+    return report.withColumn(PERCENT, real_to_text(PERCENT))
+
+
 def _audit(
     counts: DataFrame, agencies: DataFrame, evidence: str, finding: ColumnOrName
 ) -> DataFrame:

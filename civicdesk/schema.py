@@ -94,7 +94,7 @@ RESPONSE_SCHEMA = StructType(
 
 # Stored rows that came from a pull remember it, so that a late, older pull can't overwrite them.
 TRACKED_STORE_SCHEMA = StructType(
-    STORE_SCHEMA.fields + _fields(last_pulled_at=TimestampNTZType(), seq=LongType())
+    STORE_SCHEMA.fields + _fields(last_pulled_at=TimestampNTZType(), last_seq=LongType())
 )
 TRACKED_AGENCY_SCHEMA = StructType(AGENCY_SCHEMA.fields + _fields(named_at=TimestampNTZType()))
 

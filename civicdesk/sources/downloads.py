@@ -36,7 +36,11 @@ def decode_responses(responses: DataFrame, keep: list[str]) -> DataFrame:
 
 
 class Downloads:
-    """The downloads in a table of raw responses. Bodies are checked once and never shuffled."""
+    """The downloads in a table of raw responses.
+
+    Bodies are checked once, where they lie; the downloads are judged from one small row per
+    response. ``stops`` tells for each download its ``outcome``, ``stop_page`` and ``reason``.
+    """
 
     def __init__(self, responses: DataFrame) -> None:
         self._responses = responses
@@ -68,7 +72,7 @@ class Downloads:
         """
         number = F.col("page_no").cast("bigint")
         answer = F.when(succeeded(), F.struct("response_id", "problem", "records"))
-        unanswered = {"answer": F.when(F.lit(False), answer), "failed": F.lit(False)}
+        unanswered = {"answer": F.lit(None), "failed": F.lit(False)}
         candidates = self._inspected.select(
             "fetch_id",
             fan_out(

@@ -11,7 +11,6 @@ import sys
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
-from functools import partial
 from typing import Any
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
@@ -34,6 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Takes limit, offset and filter, returns the page's text, and raises if the request fails.
 PageFetcher = Callable[[int, int, str], str]
+Batches = Iterator[pa.RecordBatch]
 
 _LANDED = pa.schema(
     {"page_no": pa.int64(), "body": pa.string(), "records": pa.int64(), "error": pa.string()}
@@ -84,11 +84,11 @@ class PagedSource:
         A failed or unreadable page is fetched again. One that is still bad after ``attempts``
         tries raises :class:`PageFetchError`.
         """
+        fetch = self._connection(str(wanted))
         landed: list[DataFrame] = []
         wave, stop = range(self.connections), None
         while stop is None:
             numbers = spark.range(wave.start, wave.stop, 1, self.connections)
-            fetch = partial(self._fetch_pages, where=str(wanted))
             landed.append(materialize(numbers.mapInArrow(fetch, from_arrow_schema(_LANDED))))
             without_records = landed[-1].where(F.col("records") == 0)
             stop = without_records.agg(F.min(F.struct("page_no", "error"))).first()[0]
@@ -102,24 +102,28 @@ class PagedSource:
         position = F.col("page_no") * self.page_size + F.col("record_no")
         return decode_pages(pages, ["page_no"]).select(position.alias("position"), *SOURCE_COLUMNS)
 
-    def _fetch_pages(
-        self, numbers: Iterator[pa.RecordBatch], where: str
-    ) -> Iterator[pa.RecordBatch]:
-        """One connection's pages in order, up to the first that fails or is empty."""
-        for page_no in (number for batch in numbers for number in batch["id"].to_pylist()):
-            page = self._fetch_page(page_no, where)
-            yield pa.RecordBatch.from_pylist([{"page_no": page_no, **page}], _LANDED)
-            if not page["records"]:
-                return
-
-    def _fetch_page(self, page_no: int, where: str) -> dict[str, Any]:
-        error = "never requested"
-        for attempt in range(self.attempts):
-            if attempt or page_no >= self.connections:
-                time.sleep(self.pause_seconds * 2**attempt)
-            try:
-                body = self.fetcher(self.page_size, page_no * self.page_size, where)
-                return {"body": body, "records": len(read_page(body, SOURCE_COLUMNS)[0])}
-            except Exception as failure:
-                error = repr(failure)
-        return {"records": 0, "error": error}
+    def _connection(self, where: str) -> Callable[[Batches], Batches]:
+        """A task that fetches its pages in order, up to the first that fails or is empty."""
+        fetcher, limit, pause = self.fetcher, self.page_size, self.pause_seconds
+        attempts, opening_pages = range(self.attempts), range(self.connections)
+
+        def fetch_page(page_no: int) -> dict[str, Any]:
+            error = "never requested"
+            for attempt in attempts:
+                if attempt or page_no not in opening_pages:
+                    time.sleep(pause * 2**attempt)
+                try:
+                    body = fetcher(limit, page_no * limit, where)
+                    return {"body": body, "records": len(read_page(body, SOURCE_COLUMNS)[0])}
+                except Exception as failure:
+                    error = repr(failure)
+            return {"records": 0, "error": error}
+
+        def fetch_pages(numbers: Batches) -> Batches:
+            for page_no in (number for batch in numbers for number in batch["id"].to_pylist()):
+                page = fetch_page(page_no)
+                yield pa.RecordBatch.from_pylist([{"page_no": page_no, **page}], _LANDED)
+                if not page["records"]:
+                    return
+
+        return fetch_pages

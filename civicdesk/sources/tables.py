@@ -8,6 +8,7 @@ be the root of a store, whose published tables then serve as ``stored_requests``
 from pyspark.sql import DataFrame, SparkSession
 
 from civicdesk.schema import INPUT_TABLES
+from civicdesk.storage.files import Folder
 from civicdesk.storage.scratch import output_folder
 from civicdesk.storage.store import Store
 
@@ -33,8 +34,8 @@ def stream_table(
 
 
 def read_store(spark: SparkSession, data_dir: str) -> Store:
-    """The store as the data folder has it, for reading."""
-    return open_store(spark, data_dir, data_dir)
+    """The store as the data folder has it, for reading. Reading a missing table raises."""
+    return Store.open(spark, data_dir, *_seeds(data_dir))
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +44,13 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_store(spark: SparkSession, data_dir: str, root: str | None) -> Store:
-    """The store under ``root`` or in a new folder, which starts as the data folder's tables."""
-    return Store.open(
-        spark,
-        output_folder(spark, root, "store"),
-        table_path(data_dir, "stored_requests"),
-        table_path(data_dir, "stored_agencies"),
-    )
+    """The store under ``root`` or in a new folder, for loading.
+
+    It starts as the data folder's stored tables, or empty if the folder has none.
+    """
+    seeds = [path if Folder(spark, path).exists() else None for path in _seeds(data_dir)]
+    return Store.open(spark, output_folder(spark, root, "store"), *seeds)
+
+
+def _seeds(data_dir: str) -> list[str]:
+    return [table_path(data_dir, name) for name in ("stored_requests", "stored_agencies")]

@@ -15,6 +15,14 @@ class Folder:
         self._folder = self._to_path(path)
         self._fs = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether anything lies at this path."""
+        return self._fs.exists(self._folder)
+
+    def qualified(self) -> str:
+        """The path in full, so that it means the same from any working directory."""
+        return self._fs.makeQualified(self._folder).toString()
+
     def names(self, pattern: str) -> Iterator[str]:
         """The entries that match a glob, from the greatest name down; none without the folder."""
         for entry in reversed(self._fs.globStatus(self._to_path(self._folder, pattern)) or []):

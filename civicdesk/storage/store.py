@@ -70,7 +70,7 @@ class Store:
     @property
     def requests(self) -> DataFrame:
         """One row per request, with the 40 store columns."""
-        return self.snapshot.read(REQUESTS).drop("last_pulled_at", "seq")
+        return self.snapshot.read(REQUESTS).drop("last_pulled_at", "last_seq")
 
     @property
     def agencies(self) -> DataFrame:

@@ -70,8 +70,12 @@ class Snapshot:
         if newest is None:
             return Snapshot(spark, root)
         listing = json.loads(listings.read_text(newest))
+
+        def located(path: str, label: str | None) -> Part:
+            return Part(root + path[1:] if path.startswith("./") else path, label)
+
         tables = {
-            name: Table(StructType.fromJson(schema), tuple(Part(*part) for part in parts))
+            name: Table(StructType.fromJson(schema), tuple(located(*part) for part in parts))
             for name, (schema, parts) in listing["tables"].items()
         }
         return Snapshot(spark, root, listing["version"], tables, listing["notes"])
@@ -99,7 +103,7 @@ class Snapshot:
         }
         return [
             f"{self.root}/{name}/{written}"
-            for name in self.tables
+            for name in Folder(self.spark, self.root).names("[a-z]*")
             for written in Folder(self.spark, f"{self.root}/{name}").names("[0-9]*-*")
             if written not in used and int(written.partition("-")[0]) <= self.version
         ]
@@ -125,9 +129,11 @@ class Draft(Snapshot):
         self.tables[name] = Table(rows.schema, self._write(name, rows, label))
         return self.read(name)
 
-    def split(self, rows: DataFrame, table: Column, schemas: Mapping[str, StructType]) -> None:
+    def split(
+        self, folder: str, rows: DataFrame, table: Column, schemas: Mapping[str, StructType]
+    ) -> None:
         """Replace several tables in one pass, sending each row to the one that ``table`` names."""
-        written = self._write(next(iter(schemas)), rows, table, rebalance=False)
+        written = self._write(folder, rows, table, rebalance=False)
         for name, schema in schemas.items():
             parts = tuple(Part(part.path) for part in written if part.label == name)
             self.tables[name] = Table(schema, parts)
@@ -171,7 +177,10 @@ class Draft(Snapshot):
 
     def publish(self) -> Snapshot:
         """Make all changes visible at once."""
-        tables = {name: (t.schema.jsonValue(), t.parts) for name, t in self.tables.items()}
+        tables = {
+            name: (schema.jsonValue(), [(self._portable(path), label) for path, label in parts])
+            for name, (schema, parts) in self.tables.items()
+        }
         listing = json.dumps({"version": self.version, "tables": tables, "notes": self.notes})
         listings = Folder(self.spark, f"{self.root}/{_LISTINGS}")
         try:
@@ -182,6 +191,12 @@ class Draft(Snapshot):
             ) from taken
         return Snapshot(self.spark, self.root, self.version, dict(self.tables), dict(self.notes))
 
+    def _portable(self, path: str) -> str:
+        """Own folders are listed relative to the root, so that it can be moved or copied."""
+        if path.startswith(f"{self.root}/"):
+            return f".{path.removeprefix(self.root)}"
+        return Folder(self.spark, path).qualified()
+
     def _new_folder(self, name: str) -> str:
         return f"{self.root}/{name}/{self.version}-{uuid4().hex[:12]}"
 

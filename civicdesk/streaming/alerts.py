@@ -60,7 +60,7 @@ def overdue_stream(pulls: DataFrame, root: str) -> PublishedStream:
     """Keep in ``overdue_alerts`` the non-closed requests whose due date the pulls have passed.
 
     The clock is the time of the latest pull. Open deadlines are kept by due month, and each batch
-    reads only the months up to the clock, so a request falls due even if nothing new is heard of it.
+    reads only the months up to the clock, so a request falls due even without news of it.
     """
 
     def apply_batch(draft: Draft, changed: DataFrame) -> None:

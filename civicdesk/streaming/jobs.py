@@ -6,7 +6,6 @@ keep a stream running instead, build it from the modules beside this one and cal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicdesk.schema import STORE_COLUMNS
 from civicdesk.sources.tables import open_store, read_store, stream_table
 from civicdesk.storage.scratch import output_folder
 from civicdesk.storage.store import REQUESTS
@@ -27,7 +26,8 @@ def stream_upsert_requests(
 ) -> DataFrame:
     """Keep the store current by upserting pulled rows, even when they land late or twice."""
     stream = ingest.upsert_stream(_pulls(spark, data_dir), open_store(spark, data_dir, store))
-    return stream.catch_up().read(REQUESTS).select(*STORE_COLUMNS, "seq")
+    requests = stream.catch_up().read(REQUESTS)
+    return requests.drop("last_pulled_at").withColumnRenamed("last_seq", "seq")
 
 
 def stream_open_backlog(

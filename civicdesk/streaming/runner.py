@@ -33,7 +33,7 @@ class PublishedStream:
     output_mode: str = "append"
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Start or resume: a batch ``every`` interval, or by default until all that landed is in."""
+        """Start or resume: a batch ``every`` interval, or else only until all that landed is in."""
         writer = (
             self.rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/_checkpoints/{self.name}")

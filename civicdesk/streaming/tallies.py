@@ -7,6 +7,7 @@ from civicdesk.functions.dates import days_between, month_label, parse_timestamp
 from civicdesk.functions.numbers import percent_of
 from civicdesk.functions.requests import has_borough, is_non_closed, recency
 from civicdesk.operators.aggregates import count_by
+from civicdesk.operators.dedup import distinct_rows
 from civicdesk.operators.filters import filter_not_null
 from civicdesk.operators.joins import join_dimension
 from civicdesk.operators.projection import compute_once, fan_out
@@ -77,7 +78,8 @@ def backlog_stream(pulls: DataFrame, agencies: DataFrame, root: str) -> Publishe
 
 def _moves(batch: DataFrame, log: DataFrame | None) -> DataFrame:
     """The batch's states that supersede the logged ones, each with the ``previous`` state."""
-    logged = batch.limit(0) if log is None else log.join(batch, KEY, "left_semi")
+    keys = distinct_rows(batch, [KEY])
+    logged = batch.limit(0) if log is None else log.join(keys, KEY, "left_semi")
     before = latest_sightings(logged).select(
         KEY, recency().alias("_recency"), F.col("state").alias("previous")
     )

@@ -68,8 +68,8 @@ TEXTS = [
 ]
 AGENCIES = ["AAA"] * 4 + ["BBB", "BBC", "CCC", "aaa", "NEW", "a/b=c", "", None]
 STATUSES = ["Closed"] * 5 + ["Open", "Open", "Assigned", "Unspecified", "closed", "", None]
-BOROUGHS = ["BRONX", "BRONX", "QUEENS", "Queens", "BRONX ", "month", "a.`b", "Unspecified", "", None]
-TYPES = ["Noise"] * 4 + ["Heat", "Heat", "Leak", "noise", "￿", "😀", "", None]
+BOROUGHS = ["BRONX"] * 2 + ["QUEENS", "Queens", "BRONX ", "month", "a.`b", "Unspecified", "", None]
+TYPES = ["Noise"] * 4 + ["Heat", "Heat", "Leak", "noise", "\uffff", "😀", "", None]
 POINTS = [(None, None), (0.0, 0.0), (-0.0, 0.0), (math.nan, 1.0), (91.0, 1.0), (-0.001, -0.001)]
 
 
@@ -77,7 +77,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[Row]]:
     """Rows for every input table."""
     rng = random.Random(seed)
     stored = [_request(rng, str(number)) for number in range(500)]
-    stored += [_request(rng, key) for key in ("", " ", "😀", "￿", "#1")]
+    stored += [_request(rng, key) for key in ("", " ", "😀", "\uffff", "#1")]
     known = stored + [_request(rng, str(number), is_new=True) for number in range(500, 700)]
     return {
         "stored_requests": stored,
@@ -88,8 +88,8 @@ def odd_tables(seed: int = 0) -> dict[str, list[Row]]:
             {"agency": code, "agency_name": name}
             for code, name in [
                 ("AAA", "Alpha"),
-                ("BBB", "Beta, \"Shared\""),
-                ("BBC", "Beta, \"Shared\""),
+                ("BBB", 'Beta, "Shared"'),
+                ("BBC", 'Beta, "Shared"'),
                 ("CCC", None),
                 ("", ""),
                 ("IDLE", "No Requests"),
@@ -122,7 +122,8 @@ def _date(rng: random.Random, moment: datetime, missing: float) -> str | None:
 
 
 def _request(rng: random.Random, key: str | None, is_new: bool = False) -> Row:
-    start = datetime(2025, 8, 25) if is_new else rng.choice([datetime(2024, 7, 20), datetime(2025, 7, 1)])
+    busy_spells = [datetime(2024, 7, 20), datetime(2025, 7, 1)]
+    start = datetime(2025, 8, 25) if is_new else rng.choice(busy_spells)
     created = start + timedelta(hours=12 * rng.randrange(80))
     closed = created + timedelta(hours=rng.choice([-24, 0, 3, 12, 12, 72, 72, 240, 480]))
     is_huge = rng.random() < 0.01
@@ -131,9 +132,11 @@ def _request(rng: random.Random, key: str | None, is_new: bool = False) -> Row:
     latitude, longitude = rng.choice(POINTS) if rng.random() < 0.1 else point
     agency = rng.choice(AGENCIES)
     house = (lot or 0) // 2 + (rng.random() < 0.03)
+    spellings = [f"{house} É ST", f" {house}  É st "]
+    is_late = is_new and lot is None
     return {
         "unique_key": key,
-        "created_date": rng.choice(LATE_DATES) if is_new and lot is None else _date(rng, created, 0.03),
+        "created_date": rng.choice(LATE_DATES) if is_late else _date(rng, created, 0.03),
         "closed_date": "9999-12-31T23:59:59.999999" if is_huge else _date(rng, closed, 0.25),
         "due_date": _date(rng, created + timedelta(hours=rng.choice([12, 72, 3000])), 0.2),
         "resolution_action_updated_date": _date(rng, closed, 0.25),
@@ -144,7 +147,7 @@ def _request(rng: random.Random, key: str | None, is_new: bool = False) -> Row:
         "descriptor": rng.choice([None, "", "Noise", "Loud", "Cold"]),
         "location_type": rng.choice([None, "Park", "Street"]),
         "incident_zip": rng.choice([None, "", "00083", "00084", str(rng.randrange(200))]),
-        "incident_address": rng.choice([f"{house} É ST", f" {house}  É st ", "é", " ", None][: 2 if lot else 5]),
+        "incident_address": rng.choice(spellings if lot else [*spellings, "é", " ", None]),
         "bbl": None if lot is None else str(lot),
         "borough": rng.choice(BOROUGHS),
         "community_board": rng.choice([None, "", "01", "02", "03", "04", "99"]),
@@ -167,7 +170,7 @@ def _served(rng: random.Random, known: list[Row]) -> Row:
 def _pulls(rng: random.Random, known: list[Row]) -> list[Row]:
     times = [datetime(2025, 9, 2, 0, 15) + timedelta(days=9 * n) for n in range(15)]
     times += [datetime(2025, 10, 1), datetime(2025, 11, 1), datetime(2025, 11, 2, 1, 30)]
-    rows = [_served(rng, known) | {"seq": seq, "pulled_at": rng.choice(times)} for seq in range(1200)]
+    rows = [_served(rng, known) | {"seq": n, "pulled_at": rng.choice(times)} for n in range(1200)]
     rows += rng.sample(rows, 60) + [{"seq": -(2**63), "pulled_at": datetime(2026, 1, 9)}]
     rng.shuffle(rows)
     return rows

@@ -1,7 +1,8 @@
+import shutil
 from datetime import date, datetime
 
 import pytest
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from civicdesk.functions.dates import wall_clock
@@ -91,7 +92,7 @@ def test_a_first_load_and_a_later_one(spark, store):
 
 
 def test_a_failed_run_publishes_nothing_and_can_be_repeated(spark, store, monkeypatch):
-    unreachable = PagedSource(lambda *_: "<html>Service Unavailable</html>", pause_seconds=0, attempts=1)
+    unreachable = PagedSource(lambda *_: "<html>Busy</html>", pause_seconds=0, attempts=1)
     with pytest.raises(PageFetchError):
         refresh(store, remote_source(spark, unreachable), RUN_DATE)
 
@@ -110,8 +111,19 @@ def test_loading_afresh_discards_requests_and_agencies(spark, store):
     assert_same_rows(reopened(store).requests.select("unique_key"), [("9",)])
 
 
-def test_an_unreadable_store_is_not_taken_for_an_empty_one(spark, tmp_path):
-    with pytest.raises(AnalysisException):
+def test_a_store_can_be_copied_elsewhere(spark, store, tmp_path_factory):
+    copy = shutil.copytree(store.snapshot.root, tmp_path_factory.mktemp("copy") / "store")
+    requests = Store.open(spark, str(copy)).requests
+    assert_same_rows(requests, store.requests)
+    assert all(str(copy) in path for path in requests.inputFiles())
+
+
+def test_a_missing_store_is_empty_but_an_unreadable_one_fails_the_run(spark, tmp_path):
+    assert open_store(spark, str(tmp_path), None).requests.collect() == []
+
+    # Both files are deliberately corrupted for the test.
+    (tmp_path / "stored_requests.parquet").write_text("not Parquet")
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
         refresh(open_store(spark, str(tmp_path), None), table_source(served(spark)), RUN_DATE)
 
     (tmp_path / "_versions").mkdir()
@@ -135,8 +147,8 @@ def test_backfill_only_inserts_and_only_once(spark, store):
 
 
 def test_resync_keeps_what_it_deletes(spark, store):
-    everything = served(spark, request("1", "2020-01-01", name="Renamed"), request("0", "2020-01-01"))
-    repaired = resync(store, everything, datetime(2024, 9, 6))
+    everything = request("1", "2020-01-01", name="Renamed"), request("0", "2020-01-01")
+    repaired = resync(store, served(spark, *everything), datetime(2024, 9, 6))
     assert_same_rows(repaired.agency_totals, [("A", "Renamed", 1.0)])
     deleted = repaired.snapshot.read(DELETED_REQUESTS).select(*STORE_COLUMNS)
     assert_same_rows(deleted, store.requests.where("unique_key <> '1'"))

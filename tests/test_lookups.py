@@ -27,7 +27,8 @@ def test_the_complaint_lookup_restores_every_request(spark, data_dir, tmp_path):
     assert_distinct_ids(result, COMPLAINT.name)
 
     tables = Snapshot.latest(spark, str(tmp_path))
-    restored = COMPLAINT.decode(tables.read("requests_by_complaint"), tables.read("complaints"), KEY)
+    encoded = tables.read("requests_by_complaint")
+    restored = COMPLAINT.decode(encoded, tables.read("complaints"), KEY)
     assert_same_rows(restored.select(*STORE_COLUMNS), run_sql(data_dir, "FROM stored_requests"))
 
 

@@ -190,5 +190,6 @@ def test_themes_recover_planted_wordings(spark):
     found = themes.themes_by_agency(frame(spark, "stored_requests", rows), 3).collect()
     assert len({row.theme_id for row in found}) == len(found) == 3
     for row in found:
-        assert (row.outcome, row.requests, row.fixed) == (row.agency, 4, 4 * (row.agency == "fixed"))
+        assert (row.outcome, row.requests) == (row.agency, 4)
+        assert row.fixed == (4 if row.agency == "fixed" else 0)
         assert all(word in planted[row.agency].lower() for word in row.theme.split())

@@ -109,7 +109,7 @@ def test_trimming_always_drops_the_maximum_and_its_ties(spark, sample, kept):
 
 
 def test_positions_have_no_gaps_across_sorted_blocks(spark):
-    keys = [str(number) for number in range(2000)] + ["", "😀", "￿"]
+    keys = [str(number) for number in range(2000)] + ["", "😀", "\uffff"]
     df = values(spark, "k string", zip(keys)).repartition(5)
     expected = [(key, place) for place, key in enumerate(sorted(keys))]
     with configured(spark, MANY_TASKS):
@@ -152,7 +152,8 @@ def test_folding_later_events_equals_brute_force_for_hot_and_cold_keys(spark):
         later = [other for other in rows if other[0] == row[0] and other[1] > row[1]]
         least = min((x for *_, x in later if x is not None), default=None)
         expected.append((*row, len(later) or None, least))
-    assert_same_rows(fold_later(events, ["k"], "at", folds, HotKeys.measure(events, ["k"])), expected)
+    hot = HotKeys.measure(events, ["k"])
+    assert_same_rows(fold_later(events, ["k"], "at", folds, hot), expected)
 
 
 def test_an_episode_spans_exactly_the_gap_but_no_more(spark):

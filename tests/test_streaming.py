@@ -43,9 +43,10 @@ def run_with_stops(spark, job, table: str, data_dir: str, folder: Path, monkeypa
     run()
     land(1)
     for stop in (stop_before, stop_after):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-            patch.setattr(Draft, "publish", stop)
+        monkeypatch.setattr(Draft, "publish", stop)
+        with pytest.raises(StreamingQueryException, match="stopped"):
             run()
+    monkeypatch.setattr(Draft, "publish", publish)
     land(2)
     result = run()
     assert Snapshot.latest(spark, str(folder / "output")).version == 3
