@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicdesk.operators.dedup import dedup_first
 from civicdesk.operators.projection import project
 
 INSERTED = "inserted"
@@ -28,6 +29,13 @@ def upsert(target: DataFrame | None, delta: DataFrame, keys: Sequence[str]) -> D
     return delta if target is None else replace_keys(target, delta.select(*keys), delta)
 
 
+def upsert_small(target: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`upsert`, for a lookup: it shuffles ``target`` but computes ``delta`` once."""
+    old = target.withColumn("_is_old", F.lit(True))
+    new = project(delta, target.columns).withColumn("_is_old", F.lit(False))
+    return dedup_first(new.unionByName(old), keys, ["_is_old"]).drop("_is_old")
+
+
 def compare_rows(
     delta: DataFrame, target: DataFrame, key: str, columns: Sequence[str], is_whole: bool = False
 ) -> DataFrame:
@@ -74,4 +82,4 @@ def upsert_dimension(
     order: Sequence[str],
 ) -> DataFrame:
     """Bring a lookup up to date from the ``rows`` that carry its attributes; others survive."""
-    return upsert(dimension, newest_attributes(rows, [key], attributes, order), [key])
+    return upsert_small(dimension, newest_attributes(rows, [key], attributes, order), [key])

@@ -59,6 +59,12 @@ def first_versions(rows: DataFrame) -> DataFrame:
     return dedup_first(filter_not_null(rows, [KEY]), [KEY], ["seq"])
 
 
+def unstored_requests(source: DataFrame, requests: DataFrame) -> DataFrame:
+    """The first version of each key that the store lacks, picked before any wide row is moved."""
+    firsts = first_versions(source.select(KEY, "seq")).join(requests, KEY, "left_anti")
+    return source.join(materialize(firsts.select("seq")), "seq", "left_semi").select(*STORE_COLUMNS)
+
+
 def agency_names(staged: DataFrame) -> DataFrame:
     """The name that a run's staged rows give each agency: the last one to make its appearance."""
     return newest_attributes(staged, ["agency"], ["agency_name"], ["seq"])

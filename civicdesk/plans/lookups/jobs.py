@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from civicdesk.operators.aggregates import count_by
 from civicdesk.operators.dedup import union_pages
 from civicdesk.operators.merge import upsert_dimension
-from civicdesk.plans.loads.refresh import first_versions
+from civicdesk.plans.loads.refresh import first_versions, unstored_requests
 from civicdesk.plans.lookups.agencies import name_changes, with_change
 from civicdesk.plans.lookups.normalise import COMPLAINT, LOCATION, normalise
-from civicdesk.schema import KEY, STORE_COLUMNS
 from civicdesk.sources.tables import read_requests, read_store, read_table
 from civicdesk.storage.store import AGENCIES, AGENCY_TOTALS, agency_totals
 from civicdesk.storage.versions import publish_table, start_draft
@@ -54,8 +53,7 @@ def location_dimension(
 ) -> DataFrame:
     """Split the stored requests' locations off into a lookup, then extend it for new requests."""
     stored = read_requests(spark, data_dir)
-    served = first_versions(read_table(spark, data_dir, "source_requests"))
-    new = served.join(stored, KEY, "left_anti").select(*STORE_COLUMNS)
+    new = unstored_requests(read_table(spark, data_dir, "source_requests"), stored)
 
     draft, table = start_draft(spark, output, "locations"), "requests_by_location"
     stored_rows = draft.replace(table, normalise(draft, "locations", LOCATION, stored))

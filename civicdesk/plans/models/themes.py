@@ -159,7 +159,7 @@ def _vocabulary(texts: DataFrame) -> dict[str, float]:
     """The words that most requests use, with the inverse document frequency of each."""
     stop_words = array_literal(StopWordsRemover.loadDefaultStopWords("english"), "string")
     uses = (
-        texts.select(F.explode("words").alias("word"), "requests")
+        texts.select(F.explode(F.array_distinct("words")).alias("word"), "requests")
         .where(~F.array_contains(stop_words, F.col("word")))
         .groupBy("word")
         .agg(F.sum("requests").alias("uses"))

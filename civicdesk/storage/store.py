@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from civicdesk.functions.dates import month_of_text
 from civicdesk.operators.aggregates import count_loaded
 from civicdesk.operators.joins import join_dimension
-from civicdesk.operators.merge import upsert
+from civicdesk.operators.merge import upsert_small
 from civicdesk.schema import (
     CREATED_DATE,
     KEY,
@@ -133,7 +133,8 @@ class Load:
         """
         draft = self.draft
         rows, month = _padded(requests, TRACKED_STORE_SCHEMA), month_of_text(CREATED_DATE)
-        agencies = upsert(draft.read(AGENCIES), _padded(names, TRACKED_AGENCY_SCHEMA), ["agency"])
+        renamed = _padded(names, TRACKED_AGENCY_SCHEMA)
+        agencies = upsert_small(draft.read(AGENCIES), renamed, ["agency"])
         outgoing = rows.select(KEY)
         if deleted is not None:
             outgoing = outgoing.unionByName(deleted.select(KEY))
