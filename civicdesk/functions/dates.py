@@ -24,7 +24,18 @@ _EPOCH = datetime(1970, 1, 1)
 def parse_timestamp(text: ColumnOrName) -> Column:
     """Date text as a timestamp; null unless it has the exact format and names a real time."""
     text = as_column(text)
-    return F.when(text.rlike(_DATE_TEXT), text.try_cast("timestamp_ntz"))
+    return F.when(_has_usual_shape(text) | text.rlike(_DATE_TEXT), text.try_cast("timestamp_ntz"))
+
+
+def _has_usual_shape(text: Column) -> Column:
+    """A test far cheaper than the pattern, for the ``.000`` form that nearly all dates take.
+
+    The cast allows no field after the year more than two digits. Text of this length that it
+    accepts, with an unsigned four-digit year, therefore has every field at its full width.
+    """
+    has_plain_year = text.between("0001", "9999.") & (F.instr(text, "-") == 5)
+    has_millis = (F.octet_length(text) == 23) & text.endswith(".000")
+    return has_millis & has_plain_year & text.contains("T")
 
 
 def wall_clock(moment: datetime | None) -> Column:

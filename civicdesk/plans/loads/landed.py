@@ -29,13 +29,16 @@ def load_downloads(store: Store, responses: DataFrame) -> Store:
     """Apply the complete downloads among ``responses`` in the order of their ids, and publish.
 
     The table ``downloads`` records each one's outcome, with the reason if it was rejected. A
-    download that was loaded before is skipped; a rejected one is looked at again.
+    download that was loaded before is skipped; a rejected one is looked at again. If there is no
+    news of any download, nothing is published.
     """
     recorded = store.snapshot.find(DOWNLOADS)
     if recorded is not None:
         loaded = recorded.where(F.col("outcome") == COMPLETE)
         responses = responses.join(loaded, "fetch_id", "left_anti")
     downloads = Downloads(responses)
+    if recorded is not None and downloads.stops.subtract(recorded).isEmpty():
+        return store
     records = materialize(downloads.complete_records())
 
     order = ["page_no", "record_no"]

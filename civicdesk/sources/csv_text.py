@@ -77,6 +77,13 @@ def read_page(body: str | None, columns: Sequence[str]) -> tuple[list[list[str]]
     return lines[1:], [lines[0].index(name) for name in columns]
 
 
+def text_columns(fields: list[str], width: int, missing_tokens: Sequence[str]) -> list[pa.Array]:
+    """Fields that are listed record by record, as ``width`` columns with nulls where missing."""
+    texts = pa.array(fields, pa.string())
+    texts = pc.if_else(pc.is_in(texts, pa.array(["", *missing_tokens])), None, texts)
+    return [texts.take(np.arange(column, len(texts), width)) for column in range(width)]
+
+
 def check_pages(pages: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
     """Replace each page's ``body`` by its number of ``records`` and its ``problem``, if any."""
 
@@ -114,10 +121,8 @@ def decode_pages(
     columns = schema.names
 
     def as_batch(origins: pa.RecordBatch, places: list[int], fields: list[str]) -> pa.RecordBatch:
-        texts = pa.array(fields, pa.string())
-        texts = pc.if_else(pc.is_in(texts, pa.array(["", *missing_tokens])), None, texts)
-        cells = np.arange(len(texts)).reshape(-1, len(columns))
-        arrays = [*origins.columns, pa.array(places, pa.int64()), *map(texts.take, cells.T)]
+        texts = text_columns(fields, len(columns), missing_tokens)
+        arrays = [*origins.columns, pa.array(places, pa.int64()), *texts]
         return pa.record_batch(arrays, [*keep, "record_no", *columns])
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

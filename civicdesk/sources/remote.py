@@ -1,7 +1,7 @@
 """Reading a remote table that is served as CSV pages by limit, offset and filter.
 
 The number of pages is unknown until an empty one turns up, so executors fetch them in waves that
-double in size. Each wave's responses are landed in the shared folder: a lost executor or a second
+double in size. Each wave's records are landed in the shared folder: a lost executor or a second
 pass over the rows never goes back to a source that may have changed in the meantime.
 """
 
@@ -11,7 +11,6 @@ import sys
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
-from typing import Any
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
@@ -23,8 +22,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from civicdesk.defaults import PAGE_SIZE, PAUSE_SECONDS
 from civicdesk.operators.dedup import union_pages
-from civicdesk.schema import SOURCE_COLUMNS
-from civicdesk.sources.csv_text import decode_pages, read_page
+from civicdesk.operators.projection import conform
+from civicdesk.schema import SOURCE_COLUMNS, SOURCE_SCHEMA
+from civicdesk.sources.csv_text import MISSING_TOKENS, read_page, text_columns
 from civicdesk.sources.fetch import FetchFilter
 from civicdesk.storage.scratch import materialize
 
@@ -35,8 +35,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PageFetcher = Callable[[int, int, str], str]
 Batches = Iterator[pa.RecordBatch]
 
+# A page without records lands as one row, whose ``stop`` is _END or else the error.
+_END = "end"
 _LANDED = pa.schema(
-    {"page_no": pa.int64(), "body": pa.string(), "records": pa.int64(), "error": pa.string()}
+    {"position": pa.int64(), "stop": pa.string(), **dict.fromkeys(SOURCE_COLUMNS, pa.string())}
 )
 
 
@@ -86,44 +88,54 @@ class PagedSource:
         """
         fetch = self._connection(str(wanted))
         landed: list[DataFrame] = []
-        wave, stop = range(self.connections), None
-        while stop is None:
+        wave, first = range(self.connections), None
+        while first is None:
             numbers = spark.range(wave.start, wave.stop, 1, self.connections)
             landed.append(materialize(numbers.mapInArrow(fetch, from_arrow_schema(_LANDED))))
-            without_records = landed[-1].where(F.col("records") == 0)
-            stop = without_records.agg(F.min(F.struct("page_no", "error"))).first()[0]
+            stops = landed[-1].where(F.col("stop").isNotNull())
+            first = stops.agg(F.min(F.struct("position", "stop"))).first()[0]
             wave = range(wave.stop, wave.stop + 2 * len(wave))
-        if stop.error:
+        if first.stop != _END:
             raise PageFetchError(
-                f"The page at offset {stop.page_no * self.page_size} failed {self.attempts} times: "
-                f"{stop.error}"
+                f"The page at offset {first.position} failed {self.attempts} times: {first.stop}"
             )
-        pages = union_pages(*landed).where(F.col("page_no") < stop.page_no)
-        position = F.col("page_no") * self.page_size + F.col("record_no")
-        return decode_pages(pages, ["page_no"]).select(position.alias("position"), *SOURCE_COLUMNS)
+        records = union_pages(*landed).where(F.col("position") < first.position)
+        return conform(records, SOURCE_SCHEMA, keep=["position"])
 
     def _connection(self, where: str) -> Callable[[Batches], Batches]:
         """A task that fetches its pages in order, up to the first that fails or is empty."""
         fetcher, limit, pause = self.fetcher, self.page_size, self.pause_seconds
         attempts, opening_pages = range(self.attempts), range(self.connections)
 
-        def fetch_page(page_no: int) -> dict[str, Any]:
-            error = "never requested"
+        def fetch_page(page_no: int) -> pa.RecordBatch:
+            offset, stop = page_no * limit, "never requested"
             for attempt in attempts:
                 if attempt or page_no not in opening_pages:
                     time.sleep(pause * 2**attempt)
                 try:
-                    body = fetcher(limit, page_no * limit, where)
-                    return {"body": body, "records": len(read_page(body, SOURCE_COLUMNS)[0])}
+                    return _landed_rows(fetcher(limit, offset, where), offset)
                 except Exception as failure:
-                    error = repr(failure)
-            return {"records": 0, "error": error}
+                    stop = repr(failure)
+            return _stop_row(offset, stop)
 
         def fetch_pages(numbers: Batches) -> Batches:
             for page_no in (number for batch in numbers for number in batch["id"].to_pylist()):
-                page = fetch_page(page_no)
-                yield pa.RecordBatch.from_pylist([{"page_no": page_no, **page}], _LANDED)
-                if not page["records"]:
+                yield (rows := fetch_page(page_no))
+                if rows["stop"][0].is_valid:
                     return
 
         return fetch_pages
+
+
+def _landed_rows(body: str, offset: int) -> pa.RecordBatch:
+    records, layout = read_page(body, SOURCE_COLUMNS)
+    if not records:
+        return _stop_row(offset, _END)
+    fields = [record[place] for record in records for place in layout]
+    positions, stops = range(offset, offset + len(records)), pa.nulls(len(records), pa.string())
+    texts = text_columns(fields, len(layout), MISSING_TOKENS)
+    return pa.record_batch([pa.array(positions), stops, *texts], schema=_LANDED)
+
+
+def _stop_row(offset: int, stop: str) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([{"position": offset, "stop": stop}], _LANDED)

@@ -52,5 +52,6 @@ def materialized(df: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
 
 def _copy(df: DataFrame, spark: SparkSession, folder: TemporaryFolder) -> DataFrame:
     path = f"{folder.path}/rows"
-    df.write.parquet(path)
+    # By default Parquet checks its buffers only every 100 rows, too seldom for whole CSV pages.
+    df.write.option("parquet.page.size.row.check.min", 2).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -8,7 +8,7 @@ from civicdesk.functions import dates, numbers
 from civicdesk.functions.columns import label_when, look_up
 from civicdesk.functions.requests import contradicts_status
 from tests.odd_tables import BOUNDARY_DATES, UNPARSABLE_DATES
-from tests.support import tuples, values
+from tests.support import parse, tuples, values
 
 
 def evaluate(spark, expression, ddl, rows):
@@ -23,6 +23,16 @@ def test_only_exact_date_text_parses(spark):
     assert parsed == [*map(datetime.fromisoformat, valid), *[None] * len(UNPARSABLE_DATES)]
 
 
+def test_no_small_corruption_of_the_usual_date_text_slips_through(spark):
+    usual, marks = "2025-01-02T03:04:05.000", "09 +-T:.Z\t\x00\x7fé"
+    shorter = [usual[:n] + usual[n + 1 :] for n in range(len(usual))]
+    texts = sorted(
+        {text[:n] + mark + text[n:] for text in shorter for n in range(23) for mark in marks}
+        | {"0000-01-02T03:04:05.000", "9999-12-31T23:59:59.000"}
+    )
+    assert evaluate(spark, dates.parse_timestamp("x"), "x string", texts) == [*map(parse, texts)]
+
+
 def test_days_between_ignores_daylight_saving_and_keeps_microseconds(spark):
     spans = [
         (datetime(2025, 3, 9), datetime(2025, 3, 9, 3)),

@@ -177,6 +177,7 @@ def test_loading_downloads_equals_applying_them_one_by_one(spark, data_dir, tmp_
         assert_same_rows(jobs.load_csv_pages(spark, data_dir, store=str(tmp_path)), requests)
 
     store = Store.open(spark, str(tmp_path))
+    assert store.snapshot.version == 1
     assert_same_rows(store.agencies, agencies)
     recorded = store.snapshot.read(landed.DOWNLOADS).select("fetch_id", "outcome")
     assert_same_rows(recorded, [(fetch_id, walk.outcome) for fetch_id, walk in walks.items()])
