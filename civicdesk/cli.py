@@ -58,6 +58,10 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(Store.open(spark, args.store).sql(args.query), args)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    Store.open(spark, args.store).compacted()
+
+
 def _tables(spark: SparkSession, args: argparse.Namespace) -> None:
     published = Snapshot.latest(spark, args.root)
     if args.superseded:
@@ -104,6 +108,9 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("store")
     sql.add_argument("query")
 
+    compact = command("compact", _compact, "Fold a store's recent changes into its main table.")
+    compact.add_argument("store")
+
     tables = command("tables", _tables, "List the folders of a store's or an output's tables.")
     tables.add_argument("root")
     tables.add_argument("--superseded", action="store_true", help="list those no longer in use")

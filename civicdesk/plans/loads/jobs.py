@@ -20,7 +20,7 @@ from civicdesk.sources.downloads import Downloads, decode_responses, inspect_res
 from civicdesk.sources.fetch import bootstrap_window, calendar_window
 from civicdesk.sources.tables import open_store, read_requests, read_table
 from civicdesk.storage.scratch import output_folder
-from civicdesk.storage.store import REQUESTS, STAGING, Store
+from civicdesk.storage.store import STAGING, Store, tracked_requests
 from civicdesk.storage.versions import publish_table
 
 
@@ -117,7 +117,7 @@ def load_daily_pulls(spark: SparkSession, data_dir: str, *, store: str | None =
     """Apply the landed daily pulls that the store doesn't hold yet."""
     pulls = read_table(spark, data_dir, "pulled_requests")
     current = landed.catch_up(open_store(spark, data_dir, store), pulls)
-    return current.snapshot.read(REQUESTS).drop("last_seq")
+    return tracked_requests(current.snapshot).drop("last_seq")
 
 
 def resume_daily_loads(

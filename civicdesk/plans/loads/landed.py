@@ -16,7 +16,7 @@ from civicdesk.schema import KEY
 from civicdesk.sources.downloads import COMPLETE, Downloads
 from civicdesk.sources.pulls import latest_sightings, unrecorded_pulls
 from civicdesk.storage.scratch import materialize
-from civicdesk.storage.store import AGENCIES, REQUESTS, Load, Store
+from civicdesk.storage.store import AGENCIES, Load, Store, tracked_requests
 
 DOWNLOADS = "downloads"
 PULLS = "pulls"
@@ -84,7 +84,7 @@ def merge_pulls(load: Load, pulls: DataFrame) -> None:
 
 def stage_pulls(load: Load, pulls: DataFrame) -> DataFrame:
     """Stage each request's latest pulled row, unless the store holds that one or a later one."""
-    stored = load.draft.read(REQUESTS).where(F.col("last_pulled_at").isNotNull())
+    stored = tracked_requests(load.draft).where(F.col("last_pulled_at").isNotNull())
     newer = (
         latest_sightings(pulls)
         .join(stored.select(KEY, recency(*_TRACKED.values()).alias("_stored")), KEY, "left")

@@ -136,7 +136,7 @@ def backfill(store: Store, source: Source, before: datetime) -> Store:
     staged = load.write_staging(fetched, compared.fillna(False, ["already_stored"]))
     inserted = staged.where(~F.col("already_stored"))
     new_agencies = agency_names(inserted).join(store.agencies, "agency", "left_anti")
-    load.merge(inserted, new_agencies, all_new=True)
+    load.merge(inserted, new_agencies)
     return load.publish()
 
 

@@ -6,7 +6,7 @@ names AS (
         SELECT agency, agency_name, min(seq) AS first_seen FROM staged GROUP BY ALL
         UNION ALL SELECT agency, agency_name, NULL FROM stored_agencies
     )
-    QUALIFY row_number() OVER (PARTITION BY agency ORDER BY first_seen DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY agency ORDER BY first_seen IS NULL, first_seen DESC) = 1
 )
 SELECT agency, agency_name, count(*)::DOUBLE AS total_count_by_agency
 FROM (

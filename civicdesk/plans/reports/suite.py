@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from civicdesk.operators.dedup import union_pages
 from civicdesk.plans.reports import closing, monthly, status
-from civicdesk.schema import CLOSED_DATE, RESOLUTION_DATE
+from civicdesk.schema import CLOSED_DATE, CREATED_DATE, RESOLUTION_DATE
 from civicdesk.session import in_parallel
 from civicdesk.storage.scratch import materialize
-from civicdesk.storage.store import Store
+from civicdesk.storage.store import RECENT_CHANGES, Store
 from civicdesk.storage.versions import Snapshot
 
+_REPORTED_COLUMNS = ("agency", "status", "borough", CREATED_DATE, CLOSED_DATE, RESOLUTION_DATE)
+
 # Where each report keeps the columns of the combined listing; None where it has no such column.
 _OVERVIEW_COLUMNS = ("subject", "label", "requests", "measure", "spread")
 _OVERVIEW_SOURCES = {
@@ -40,6 +42,9 @@ def status_reports(
 def publish_reports(store: Store) -> Snapshot:
     """Write each report as a table under ``<store>/reports``, and publish them together."""
     spark, requests, agencies = store.snapshot.spark, store.requests, store.agencies
+    if RECENT_CHANGES in store.snapshot.tables:
+        # Lay the recent changes over the main table once, not in each of the reports' scans.
+        requests = materialize(requests.select(*_REPORTED_COLUMNS))
     draft = Snapshot.latest(spark, f"{store.snapshot.root}/reports").draft()
 
     def write_status_reports() -> None:

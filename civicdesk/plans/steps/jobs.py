@@ -47,10 +47,15 @@ def ensure_table(spark: SparkSession, data_dir: str, *, store: str | None = None
     """Create the store's missing tables empty, keep its others, and count the rows of each."""
     load = open_store(spark, data_dir, store).start_load()
     load.draft.ensure_table(STAGING, SOURCE_SCHEMA)
-    published = load.publish().snapshot
+    published = load.publish()
+    contents = {
+        REQUESTS: published.requests,
+        AGENCIES: published.agencies,
+        STAGING: published.snapshot.read(STAGING),
+    }
     sizes = [
-        published.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("table_rows"))
-        for name in (REQUESTS, AGENCIES, STAGING)
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("table_rows"))
+        for name, rows in contents.items()
     ]
     return dedup.union_pages(*sizes)
 

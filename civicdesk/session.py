@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -29,6 +30,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the planner knows to be empty, so that it drops the work on it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -61,7 +61,9 @@ class Downloads:
         return decode_responses(responses, ["fetch_id", "page_no"])
 
     def _pages_read(self) -> DataFrame:
-        pages = salted_join(self._pages, self.stops, ["fetch_id"], "response_id")
+        pages = salted_join(
+            self._pages, self.stops, ["fetch_id"], "response_id", measured_on=self._inspected
+        )
         return pages.where(F.col("page_no") < F.col("stop_page"))
 
     def _find_stops(self) -> DataFrame:

@@ -1,7 +1,8 @@
 """The request store: requests, the agency lookup and agency totals, always published together.
 
-Requests are laid out by created month, so a load rewrites only the months in which it replaces or
-deletes a row. New requests just add files.
+A day's changes are few, but they fall all over the store. A load therefore only adds them to a
+small table of recent changes, which readers lay over the main table. Now and then that table is
+folded in. The main table is laid out by created month, and only months with changes are rewritten.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 from civicdesk.functions.dates import month_of_text
 from civicdesk.operators.aggregates import count_loaded
 from civicdesk.operators.joins import join_dimension
-from civicdesk.operators.merge import upsert_small
+from civicdesk.operators.merge import replace_keys, upsert, upsert_small
 from civicdesk.schema import (
     CREATED_DATE,
     KEY,
@@ -31,12 +32,15 @@ from civicdesk.storage.versions import Draft, Part, Snapshot, Table
 logger = logging.getLogger(__name__)
 
 REQUESTS = "requests"
+RECENT_CHANGES = "recent_changes"
 AGENCIES = "agencies"
 AGENCY_TOTALS = "agency_totals"
 STAGING = "staging"
 KEYLESS = "keyless_rows"
 TOTAL = "total_count_by_agency"
 
+_WRITTEN_SINCE_FOLD = "rows_written_since_fold"
+
 
 def agency_totals(requests: DataFrame, agencies: DataFrame) -> DataFrame:
     """Requests per agency code, the null code included, with the agency's name."""
@@ -44,6 +48,12 @@ def agency_totals(requests: DataFrame, agencies: DataFrame) -> DataFrame:
     return join_dimension(counts, agencies, "agency").select("agency", "agency_name", TOTAL)
 
 
+def tracked_requests(version: Snapshot) -> DataFrame:
+    """The requests in force, with ``last_pulled_at`` and ``last_seq`` if they came from a pull."""
+    main, recent = version.read(REQUESTS), version.find(RECENT_CHANGES)
+    return main if recent is None else replace_keys(main, *_keys_and_rows(recent))
+
+
 @dataclass(frozen=True)
 class Store:
     """One consistent version of the store. Later loads don't change what it reads."""
@@ -70,7 +80,7 @@ class Store:
     @property
     def requests(self) -> DataFrame:
         """One row per request, with the 40 store columns."""
-        return self.snapshot.read(REQUESTS).drop("last_pulled_at", "last_seq")
+        return tracked_requests(self.snapshot).drop("last_pulled_at", "last_seq")
 
     @property
     def agencies(self) -> DataFrame:
@@ -92,6 +102,15 @@ class Store:
         """Begin the next version."""
         return Load(self.snapshot.draft())
 
+    def compacted(self) -> Store:
+        """Fold the recent changes in now and publish, which spares later readers a join."""
+        recent = self.snapshot.find(RECENT_CHANGES)
+        if recent is None:
+            return self
+        load = self.start_load()
+        load.fold_in(recent)
+        return load.publish()
+
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL over the views ``requests``, ``agencies`` and ``agency_totals``."""
         self.requests.createOrReplaceTempView(REQUESTS)
@@ -119,44 +138,49 @@ class Load:
         )
         return staged
 
-    def merge(
-        self,
-        requests: DataFrame,
-        names: DataFrame,
-        *,
-        deleted: DataFrame | None = None,
-        all_new: bool = False,
-    ) -> None:
-        """Upsert ``requests`` and agency ``names``, drop ``deleted`` keys and recount the totals.
-
-        With ``all_new`` the caller vouches that no key is stored, and no stored file is rewritten.
-        """
-        draft = self.draft
-        rows, month = _padded(requests, TRACKED_STORE_SCHEMA), month_of_text(CREATED_DATE)
-        renamed = _padded(names, TRACKED_AGENCY_SCHEMA)
-        agencies = upsert_small(draft.read(AGENCIES), renamed, ["agency"])
-        outgoing = rows.select(KEY)
+    def merge(self, rows: DataFrame, names: DataFrame, deleted: DataFrame | None = None) -> None:
+        """Upsert ``rows`` and agency ``names``, drop ``deleted`` keys and recount the totals."""
+        changes = _in_layout(rows, TRACKED_STORE_SCHEMA).withColumn("is_deleted", F.lit(False))
         if deleted is not None:
-            outgoing = outgoing.unionByName(deleted.select(KEY))
-
-        def write_requests() -> None:
-            if all_new:
-                draft.append(REQUESTS, rows, month)
-            else:
-                draft.replace_keys(REQUESTS, outgoing, rows, month)
-
-        in_parallel(draft.spark, write_requests, lambda: draft.replace(AGENCIES, agencies))
+            removals = deleted.select(KEY, F.lit(True).alias("is_deleted"))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        renamed = _in_layout(names, TRACKED_AGENCY_SCHEMA)
+        agencies = upsert_small(self.draft.read(AGENCIES), renamed, ["agency"])
+        in_parallel(
+            self.draft.spark,
+            lambda: self._write_changes(changes),
+            lambda: self.draft.replace(AGENCIES, agencies),
+        )
         self.refresh_agency_totals()
 
+    def fold_in(self, recent: DataFrame) -> None:
+        """Apply all ``recent`` changes to the main table."""
+        self.draft.replace_keys(REQUESTS, *_keys_and_rows(recent), month_of_text(CREATED_DATE))
+        self.draft.tables.pop(RECENT_CHANGES, None)
+        self.draft.notes.pop(_WRITTEN_SINCE_FOLD, None)
+
     def refresh_agency_totals(self) -> None:
-        """Recount the totals over the whole store, which reads only its agency column."""
-        totals = agency_totals(self.draft.read(REQUESTS), self.draft.read(AGENCIES))
+        """Recount the totals over the whole store."""
+        totals = agency_totals(tracked_requests(self.draft), self.draft.read(AGENCIES))
         self.draft.replace(AGENCY_TOTALS, totals)
 
     def publish(self) -> Store:
         """Make the run's changes visible, all at once."""
         return Store(self.draft.publish())
 
+    def _write_changes(self, changes: DataFrame) -> None:
+        """Fold once rewriting the recent changes has cost as much as rewriting the main table."""
+        draft, earlier = self.draft, self.draft.find(RECENT_CHANGES)
+        sized = [draft.read(REQUESTS), changes] + ([] if earlier is None else [earlier])
+        main_rows, *recent_rows = in_parallel(draft.spark, *[rows.count for rows in sized])
+        written = draft.notes.get(_WRITTEN_SINCE_FOLD, 0) + sum(recent_rows)
+        recent = upsert(earlier, changes, [KEY])
+        if written >= main_rows:
+            self.fold_in(recent)
+        else:
+            draft.replace(RECENT_CHANGES, recent)
+            draft.notes[_WRITTEN_SINCE_FOLD] = written
+
     def _account_for(self, fetched: DataFrame) -> None:
         counts = count_loaded(fetched, KEY).first()
         self.draft.notes["last_load"] = counts.asDict()
@@ -177,7 +201,13 @@ def _first_tables(requests: str | None, agencies: str | None) -> dict[str, Table
     }
 
 
-def _padded(rows: DataFrame, schema: StructType) -> DataFrame:
+def _in_layout(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, with nulls for those that ``rows`` lack."""
     present = set(rows.columns)
     absent = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in present}
-    return rows.withColumns(absent)
+    return rows.withColumns(absent).selectExpr(*schema.names)
+
+
+def _keys_and_rows(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keys that ``changes`` take out, and the rows that they put in."""
+    return changes.select(KEY), changes.where(~F.col("is_deleted")).drop("is_deleted")

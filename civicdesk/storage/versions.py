@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from civicdesk.operators.merge import replace_keys
 from civicdesk.operators.projection import project
+from civicdesk.session import empty_table
 from civicdesk.storage.files import Folder
 from civicdesk.storage.scratch import output_folder
 
@@ -69,21 +70,14 @@ class Snapshot:
         newest = next(listings.names("[0-9]*.json"), None)
         if newest is None:
             return Snapshot(spark, root)
-        listing = json.loads(listings.read_text(newest))
-
-        def located(path: str, label: str | None) -> Part:
-            return Part(root + path[1:] if path.startswith("./") else path, label)
-
-        tables = {
-            name: Table(StructType.fromJson(schema), tuple(located(*part) for part in parts))
-            for name, (schema, parts) in listing["tables"].items()
-        }
-        return Snapshot(spark, root, listing["version"], tables, listing["notes"])
+        return _from_listing(spark, root, listings.read_text(newest))
 
     def read(self, name: str, parts: Sequence[Part] | None = None) -> DataFrame:
         """A Parquet table, or some of its parts, with its recorded schema."""
         table = self.tables[name]
         paths = [part.path for part in (table.parts if parts is None else parts)]
+        if not paths:
+            return empty_table(self.spark, table.schema)
         return self.spark.read.schema(table.schema).parquet(*paths)
 
     def find(self, name: str) -> DataFrame | None:
@@ -189,7 +183,7 @@ class Draft(Snapshot):
             raise ConcurrentPublishError(
                 f"Version {self.version} of {self.root} was published by another run."
             ) from taken
-        return Snapshot(self.spark, self.root, self.version, dict(self.tables), dict(self.notes))
+        return _from_listing(self.spark, self.root, listing)
 
     def _portable(self, path: str) -> str:
         """Own folders are listed relative to the root, so that it can be moved or copied."""
@@ -233,5 +227,17 @@ def publish_table(
     return written
 
 
+def _from_listing(spark: SparkSession, root: str, text: str) -> Snapshot:
+    def located(path: str, label: str | None) -> Part:
+        return Part(root + path[1:] if path.startswith("./") else path, label)
+
+    listing = json.loads(text)
+    tables = {
+        name: Table(StructType.fromJson(schema), tuple(located(*part) for part in parts))
+        for name, (schema, parts) in listing["tables"].items()
+    }
+    return Snapshot(spark, root, listing["version"], tables, listing["notes"])
+
+
 def _or_no_label(label: Column) -> Column:
     return F.coalesce(label, F.lit(NO_LABEL))

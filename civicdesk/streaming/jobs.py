@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicdesk.sources.tables import open_store, read_store, stream_table
 from civicdesk.storage.scratch import output_folder
-from civicdesk.storage.store import REQUESTS
+from civicdesk.storage.store import tracked_requests
 from civicdesk.streaming import alerts, ingest, tallies
 
 
@@ -26,7 +26,7 @@ def stream_upsert_requests(
 ) -> DataFrame:
     """Keep the store current by upserting pulled rows, even when they land late or twice."""
     stream = ingest.upsert_stream(_pulls(spark, data_dir), open_store(spark, data_dir, store))
-    requests = stream.catch_up().read(REQUESTS)
+    requests = tracked_requests(stream.catch_up())
     return requests.drop("last_pulled_at").withColumnRenamed("last_seq", "seq")
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from civicdesk.session import empty_table
 from civicdesk.storage.scratch import materialized
 from civicdesk.storage.versions import Draft, Snapshot
 
@@ -50,7 +51,7 @@ class PublishedStream:
         published = Snapshot.latest(spark, self.root)
         if self._progress not in published.notes:
             # Nothing has landed yet; an empty batch creates the tables.
-            self.handle_batch(spark.createDataFrame([], self.rows.schema), -1)
+            self.handle_batch(empty_table(spark, self.rows.schema), -1)
             published = Snapshot.latest(spark, self.root)
         return published
 

@@ -1,3 +1,4 @@
+import random
 import shutil
 from datetime import date, datetime
 
@@ -18,7 +19,7 @@ from civicdesk.plans.loads.refresh import (
 from civicdesk.schema import SOURCE_COLUMNS, STORE_COLUMNS
 from civicdesk.sources.remote import PagedSource, PageFetchError
 from civicdesk.sources.tables import open_store, read_table
-from civicdesk.storage.store import KEYLESS, STAGING, Load, Store
+from civicdesk.storage.store import KEYLESS, RECENT_CHANGES, STAGING, Load, Store
 from tests import plain_pages
 from tests.support import assert_matches_definition, assert_same_rows, frame, table_rows
 
@@ -87,8 +88,33 @@ def test_a_first_load_and_a_later_one(spark, store):
     )
     assert_same_rows(later.snapshot.read(STAGING).select("unique_key"), [("2",), ("too old",)])
     assert_same_rows(later.agency_totals, [("A", "Renamed", 3.0), ("B", "Beta", 1.0)])
-    dropped = set(store.snapshot.parts("requests")) - set(later.snapshot.parts("requests"))
-    assert [part.label for part in dropped] == ["2025-01"]
+
+    def rewritten_months(version: Store) -> list[str]:
+        dropped = set(store.snapshot.parts("requests")) - set(version.snapshot.parts("requests"))
+        return [part.label for part in dropped]
+
+    compacted = later.compacted()
+    assert (rewritten_months(later), rewritten_months(compacted)) == ([], ["2025-01"])
+    assert RECENT_CHANGES not in reopened(compacted).snapshot.tables
+    assert_same_rows(compacted.requests, later.requests)
+
+
+def test_a_run_of_small_loads_is_folded_in_now_and_then(spark, tmp_path):
+    rng, store, expected, folded = random.Random(5), Store.open(spark, str(tmp_path)), {}, []
+    for run, size in enumerate([40, 6, 6, 6, 6, 6]):
+        gone, *keys = map(str, rng.sample(range(45 if run == 0 else 12), size))
+        rows = [request(key, f"2025-0{rng.randint(1, 4)}-01", status=str(run)) for key in keys]
+        load = store.start_load()
+        load.merge(served(spark, *rows), store.agencies, served(spark, {"unique_key": gone}))
+        store = load.publish()
+
+        expected |= {row["unique_key"]: (row["created_date"], row["status"]) for row in rows}
+        expected.pop(gone, None)
+        stored = store.requests.select("unique_key", "created_date", "status")
+        assert_same_rows(stored, [(key, *state) for key, state in expected.items()])
+        assert_same_rows(store.agency_totals, [("A", None, float(len(expected)))])
+        folded.append(RECENT_CHANGES not in store.snapshot.tables)
+    assert folded == [True, False, False, False, True, False]
 
 
 def test_a_failed_run_publishes_nothing_and_can_be_repeated(spark, store, monkeypatch):
