@@ -12,6 +12,7 @@ from civicdesk.sources.csv_text import MISSING_TOKENS, decode_pages
 _VERBATIM = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,

@@ -1,5 +1,6 @@
 import csv
 import re
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from civicdesk.plans.exports import jobs
 from civicdesk.plans.steps.jobs import real_to_text
 from civicdesk.schema import SOURCE_COLUMNS
 from civicdesk.storage.versions import Snapshot
-from tests.support import DEFINITIONS, assert_same_rows, run_sql, table_rows, tuples
+from tests.support import DEFINITIONS, assert_same_rows, run_sql, table_rows, tuples, write_tables
 
 STATUS_REPORTS = ("status_resolution_audit", "status_closed_date_audit", "open_backlog")
 
@@ -46,6 +47,14 @@ def test_pages_are_standard_csv_files_in_key_order(spark, odd, tmp_path):
             assert [record[name] for record in records] == expected
 
 
+def test_every_short_text_returns_verbatim_from_the_pages(spark, tmp_path):
+    texts = ["".join(chars) for n in range(1, 5) for chars in product('#,"\r\n \\\0', repeat=n)]
+    rows = [{"unique_key": text, "resolution_description": text} for text in texts]
+    result = jobs.export_csv_pages(spark, write_tables(tmp_path, stored_requests=rows))
+    expected = [(place, text, text) for place, text in enumerate(sorted(texts))]
+    assert_same_rows(result.select("record_no", "unique_key", "resolution_description"), expected)
+
+
 def test_a_rerun_replaces_the_exported_reports(spark, sample, odd, tmp_path):
     for data_dir in (sample, odd):
         listed = tuples(jobs.export_audit_reports(spark, data_dir, output=str(tmp_path)))
