@@ -36,7 +36,9 @@ class HotKeys:
         A fair share is ``1 / shares`` of the rows, by default a quarter of a shuffle partition.
         """
         shares = shares or min(4 * shuffle_partitions(df.sparkSession), _MAX_SHARES)
-        slot = F.pmod(F.xxhash64(*keys), F.lit(shares * _SLOTS_PER_SHARE))
+        # A hash depends on the type, and the slot may be computed on another table's keys too.
+        typed = [F.col(key).try_cast(df.schema[key].dataType) for key in keys]
+        slot = F.pmod(F.xxhash64(*typed), F.lit(shares * _SLOTS_PER_SHARE))
         counts = dict(df.groupBy(slot).count().collect())
         rows = sum(counts.values())
         needed = {number: math.ceil(count * shares / rows) for number, count in counts.items()}

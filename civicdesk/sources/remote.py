@@ -84,7 +84,7 @@ class PagedSource:
         """All records before the first empty page: ``position`` from 0, and the 41 columns.
 
         A failed or unreadable page is fetched again. One that is still bad after ``attempts``
-        tries raises :class:`PageFetchError`.
+        tries raises :class:`PageFetchError`, and so does a gap that a short page left.
         """
         fetch = self._connection(str(wanted))
         landed: list[DataFrame] = []
@@ -100,6 +100,8 @@ class PagedSource:
                 f"The page at offset {first.position} failed {self.attempts} times: {first.stop}"
             )
         records = union_pages(*landed).where(F.col("position") < first.position)
+        if missing := records.agg(F.max("position") + 1 - F.count("*")).first()[0]:
+            raise PageFetchError(f"Pages before the last were short by {missing} records.")
         return conform(records, SOURCE_SCHEMA, keep=["position"])
 
     def _connection(self, where: str) -> Callable[[Batches], Batches]:

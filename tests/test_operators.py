@@ -130,7 +130,7 @@ def test_hot_keys_are_found_and_split_by_their_share(spark):
 def test_salted_join_equals_a_plain_join_but_spreads_a_hot_key(spark, how):
     key = F.when(F.col("id") < 3000, 7).when(F.col("id") < 5900, F.col("id") % 500)
     rows = spark.range(6000).select("id", key.alias("k"))
-    lookup = spark.range(400).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    lookup = spark.range(400).selectExpr("CAST(id AS INT) AS k", "id * 2 AS v")
     with configured(spark, MANY_TASKS | NO_BROADCAST):
         joined = salted_join(rows, lookup, ["k"], "id", how)
         placed = tuples(joined.withColumn("task", F.spark_partition_id()))

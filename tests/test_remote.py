@@ -31,7 +31,7 @@ def fetcher(log: Path, faults: dict[int, list[str]] | None = None):
         fault = [*(faults or {}).get(offset, []), *[None] * 9][attempt]
         if fault == "timeout":
             raise TimeoutError("no answer")
-        body = header + "".join(lines[offset : offset + limit])
+        body = header + "".join(lines[offset : offset + limit - (fault == "short")])
         return body[:-9] if fault == "cut off" else body
 
     return fetch
@@ -67,6 +67,12 @@ def test_a_page_that_keeps_failing_is_not_taken_for_the_end(spark, tmp_path):
         read(spark, source)
 
 
+def test_a_short_page_in_the_middle_does_not_lose_rows_silently(spark, tmp_path):
+    source = PagedSource(fetcher(tmp_path, {10: ["short"]}), 10, pause_seconds=0)
+    with pytest.raises(PageFetchError, match="short by 1 records"):
+        read(spark, source)
+
+
 def test_filters_are_rendered_for_the_service():
     assert str(WINDOW) == "created_date between '2024-09-06T00:00:00' and '2025-10-01T23:59:59'"
     marks = {"a": datetime(2025, 1, 2, 3), "b": None, "c": datetime(2025, 1, 1, microsecond=5)}
