@@ -24,12 +24,12 @@ def is_non_closed() -> Column:
     return F.col("status") != CLOSED
 
 
-def contradicts_status(evidence: str) -> Column:
+def contradicts_status(evidence: str, status: str = "status", closed: str = CLOSED) -> Column:
     """True if a request is closed without ``evidence``, or not closed with it.
 
     Any text is evidence, even if it is no date. The result is null without a status.
     """
-    return is_closed() == F.col(evidence).isNull()
+    return (F.col(status) == closed) == F.col(evidence).isNull()
 
 
 def fails_an_audit() -> Column:

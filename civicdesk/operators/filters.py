@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicdesk.functions.requests import contradicts_status
+from civicdesk.functions.requests import CLOSED, contradicts_status
 from civicdesk.operators.percentiles import exact_percentile
 
 
@@ -26,9 +26,11 @@ def filter_non_negative(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column) >= 0)
 
 
-def state_mismatch(df: DataFrame, evidence: str) -> DataFrame:
-    """Keep rows that are closed without ``evidence``, or have another status despite it."""
-    return df.where(contradicts_status(evidence))
+def state_mismatch(
+    df: DataFrame, evidence: str, status: str = "status", closed: str = CLOSED
+) -> DataFrame:
+    """Keep rows that are ``closed`` without ``evidence``, or have another status despite it."""
+    return df.where(contradicts_status(evidence, status, closed))
 
 
 def trim_upper_percentile(df: DataFrame, column: str, fraction: float) -> DataFrame:

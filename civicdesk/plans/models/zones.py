@@ -17,6 +17,7 @@ Point = tuple[float, float]
 
 # Centres have settled once none is further than this from its zone's mean; some 20 metres.
 _TOLERANCE_DEGREES = 0.0002
+_MAX_SETTLING_STEPS = 500
 
 
 def find_centres(requests: DataFrame, zones: int, seed: int = 0) -> list[Point]:
@@ -28,7 +29,9 @@ def find_centres(requests: DataFrame, zones: int, seed: int = 0) -> list[Point]:
     some = sorted(tuple(row) for row in points.select(*COORDINATES).take(zones + 1))
     if len(some) <= zones:
         return some
-    kmeans = KMeans(k=zones, weightCol="weight", seed=seed, tol=_TOLERANCE_DEGREES / 2, maxIter=50)
+    kmeans = KMeans(
+        k=zones, weightCol="weight", seed=seed, tol=_TOLERANCE_DEGREES / 2, maxIter=50, solver="row"
+    )
     model = kmeans.fit(points.withColumn("features", array_to_vector(F.array(*COORDINATES))))
     return settle(points, [tuple(centre.tolist()) for centre in model.clusterCenters()], zones)
 
@@ -39,7 +42,7 @@ def settle(points: DataFrame, centres: Sequence[Point], zones: int) -> list[Poin
     MLlib promises neither. A missing zone restarts at the point farthest from its own centre.
     """
     latitude, longitude, weight = F.col("latitude"), F.col("longitude"), F.col("weight")
-    while True:
+    for _ in range(_MAX_SETTLING_STEPS):
         summaries = (
             points.withColumn("nearest", _nearest(centres))
             .groupBy("nearest.zone")
@@ -59,6 +62,7 @@ def settle(points: DataFrame, centres: Sequence[Point], zones: int) -> list[Poin
         outposts = sorted((zone.farthest for zone in summaries if zone.points > 1), reverse=True)
         means = sorted(tuple(zone.mean) for zone in summaries)
         centres = (means + [(far.latitude, far.longitude) for far in outposts])[:zones]
+    raise RuntimeError(f"{zones} zones did not settle in {_MAX_SETTLING_STEPS} steps.")
 
 
 def assign_zones(requests: DataFrame, centres: Sequence[Point]) -> DataFrame:

@@ -44,24 +44,29 @@ def refresh_and_report(
     return suite.overview(suite.publish_reports(refreshed))
 
 
-def status_resolution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_resolution_audit(
+    spark: SparkSession, data_dir: str, *, percent_as_text: bool = False
+) -> DataFrame:
     """Count each agency's requests whose status contradicts the presence of a resolution date."""
     store = read_store(spark, data_dir)
     counts = status.status_counts(store.requests, (RESOLUTION_DATE,))
-    return status.resolution_audit(counts, store.agencies)
+    return _rendered(status.resolution_audit(counts, store.agencies), percent_as_text)
 
 
-def status_closed_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_closed_date_audit(
+    spark: SparkSession, data_dir: str, *, percent_as_text: bool = False
+) -> DataFrame:
     """Count each agency's requests whose status contradicts the presence of a closed date."""
     store = read_store(spark, data_dir)
     counts = status.status_counts(store.requests, (CLOSED_DATE,))
-    return status.closed_date_audit(counts, store.agencies)
+    return _rendered(status.closed_date_audit(counts, store.agencies), percent_as_text)
 
 
-def open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_backlog(spark: SparkSession, data_dir: str, *, percent_as_text: bool = False) -> DataFrame:
     """Count non-closed requests per agency and status, as a share of all the agency's requests."""
     store = read_store(spark, data_dir)
-    return status.open_backlog(status.status_counts(store.requests), store.agencies)
+    counts = status.status_counts(store.requests)
+    return _rendered(status.open_backlog(counts, store.agencies), percent_as_text)
 
 
 def time_to_close(
@@ -104,3 +109,7 @@ def query_store_with_sql(
         load.refresh_agency_totals()
         current = load.publish()
     return current.sql(query)
+
+
+def _rendered(report: DataFrame, percent_as_text: bool) -> DataFrame:
+    return status.with_percent_as_text(report) if percent_as_text else report

@@ -33,6 +33,8 @@ from civicdesk.storage.scratch import output_folder
 NO_LABEL = "none"
 _LISTINGS = "_versions"
 _LABEL = "part"
+_SUFFIX_DIGITS = 12
+_WRITTEN_FOLDERS = "[0-9]*-" + "[0-9a-f]" * _SUFFIX_DIGITS
 
 
 class ConcurrentPublishError(RuntimeError):
@@ -98,7 +100,7 @@ class Snapshot:
         return [
             f"{self.root}/{name}/{written}"
             for name in Folder(self.spark, self.root).names("[a-z]*")
-            for written in Folder(self.spark, f"{self.root}/{name}").names("[0-9]*-*")
+            for written in Folder(self.spark, f"{self.root}/{name}").names(_WRITTEN_FOLDERS)
             if written not in used and int(written.partition("-")[0]) <= self.version
         ]
 
@@ -192,7 +194,7 @@ class Draft(Snapshot):
         return Folder(self.spark, path).qualified()
 
     def _new_folder(self, name: str) -> str:
-        return f"{self.root}/{name}/{self.version}-{uuid4().hex[:12]}"
+        return f"{self.root}/{name}/{self.version}-{uuid4().hex[:_SUFFIX_DIGITS]}"
 
     def _write(
         self, name: str, rows: DataFrame, label: Column | None, rebalance: bool = True

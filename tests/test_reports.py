@@ -67,6 +67,8 @@ def test_status_reports_of_the_worked_example(spark, store):
     for report, rows in expected.items():
         assert_same_rows(written.read(report), rows)
         assert_same_rows(getattr(jobs, report)(spark, store), rows)
+        as_text = [(*row[:-1], row[-1] and "20.0") for row in rows]
+        assert_same_rows(getattr(jobs, report)(spark, store, percent_as_text=True), as_text)
 
 
 def test_time_to_close_of_the_worked_example(spark, store):
