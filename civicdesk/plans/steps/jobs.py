@@ -233,9 +233,14 @@ def filter_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_percentile(
     spark: SparkSession, data_dir: str, *, fraction: float = TAIL_PERCENTILE
 ) -> DataFrame:
-    """Give one exact percentile of all days to close."""
-    cut = percentiles.exact_percentile(durations(read_requests(spark, data_dir)), "days", fraction)
-    return spark.range(0, 1, 1, 1).select(F.lit(cut).cast("double").alias("percentile_days"))
+    """Give one exact percentile of all days to close, and how many of them lie below it."""
+    days = filter_non_negative(spark, data_dir)
+    cut = F.lit(percentiles.exact_percentile(days, "days", fraction)).cast("double")
+    return days.agg(
+        cut.alias("percentile_days"),
+        F.count("*").alias("durations"),
+        F.count_if(F.col("days") < cut).alias("below"),
+    )
 
 
 def trim_upper_percentile(

@@ -10,6 +10,7 @@ doubled quotes. A backslash, and a quote inside an unquoted field, are plain tex
 
 import csv
 import io
+import re
 import sys
 from collections.abc import Iterator, Sequence
 
@@ -63,7 +64,7 @@ def read_page(body: str | None, columns: Sequence[str]) -> tuple[list[list[str]]
     if body is None:
         raise UnreadablePageError("no_body")
     # The reader would end a line at a CR without LF, and accept a quote that is never closed.
-    text = body.replace("\r", _BARE_RETURN).replace(f"{_BARE_RETURN}\n", "\r\n")
+    text = re.sub("\r(?!\n)", _BARE_RETURN, body)
     csv.field_size_limit(2**31 - 1)
     *lines, last = filter(None, csv.reader(io.StringIO(f"{text}\n{_END}", newline="")))
     if last != [_END]:

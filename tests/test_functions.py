@@ -24,6 +24,7 @@ def test_only_exact_date_text_parses(spark):
 
 
 def test_no_small_corruption_of_the_usual_date_text_slips_through(spark):
+    # Made-up texts: one character of a valid date is dropped and another is put in somewhere.
     usual, marks = "2025-01-02T03:04:05.000", "09 +-T:.Z\t\x00\x7fé"
     shorter = [usual[:n] + usual[n + 1 :] for n in range(len(usual))]
     texts = sorted(
