@@ -1,7 +1,7 @@
 """Jobs that load the store or look at what a load would meet.
 
 ``store`` is the root folder of the store. Until something is published there, it starts as the
-data folder's ``stored_requests`` and ``stored_agencies``; first loads start it empty.
+data folder's ``stored_requests`` and ``stored_agencies``; first loads need a new one.
 """
 
 from datetime import date, datetime, timedelta
@@ -28,7 +28,7 @@ def initial_load(
     spark: SparkSession, data_dir: str, *, store: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Fill an empty store with the requests of the trailing 390 days, one row per key."""
-    empty = Store.open(spark, output_folder(spark, store, "store")).emptied()
+    empty = _new_store(spark, store)
     return loads.load_range(empty, _source(spark, data_dir), bootstrap_window(run_date)).requests
 
 
@@ -82,7 +82,7 @@ def calendar_window_load(
 ) -> DataFrame:
     """Fill an empty store with 13 calendar months, and compare that with the 390-day window."""
     source = _source(spark, data_dir)
-    empty = Store.open(spark, output_folder(spark, store, "store")).emptied()
+    empty = _new_store(spark, store)
     stored = loads.load_range(empty, source, calendar_window(run_date)).requests
     by_days = loads.first_versions(source(bootstrap_window(run_date)))
     month = month_of_text(CREATED_DATE).alias("month")
@@ -165,5 +165,12 @@ def reconcile_store_with_source(spark: SparkSession, data_dir: str) -> DataFrame
     return drift.reconcile(source, read_requests(spark, data_dir))
 
 
+def _new_store(spark: SparkSession, root: str | None) -> Store:
+    store = Store.open(spark, output_folder(spark, root, "store"))
+    if store.snapshot.version:
+        raise FileExistsError(f"{root} already holds a store; refresh it afresh to discard that.")
+    return store
+
+
 def _source(spark: SparkSession, data_dir: str) -> loads.Source:
     return loads.table_source(read_table(spark, data_dir, "source_requests"))

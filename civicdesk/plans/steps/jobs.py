@@ -38,9 +38,9 @@ from civicdesk.sources.tables import open_store, read_requests, read_store
 from civicdesk.storage.store import AGENCIES, REQUESTS, STAGING, TOTAL
 
 
-def read_table(spark: SparkSession, data_dir: str, *, name: str = "stored_requests") -> DataFrame:
-    """Read one table with its declared schema."""
-    return tables.read_table(spark, data_dir, name)
+def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the stored requests with their declared schema."""
+    return read_requests(spark, data_dir)
 
 
 def ensure_table(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:

@@ -5,12 +5,15 @@ be the root of a store, whose published tables then serve as ``stored_requests``
 ``stored_agencies``.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civicdesk.schema import INPUT_TABLES
 from civicdesk.storage.files import Folder
 from civicdesk.storage.scratch import output_folder
 from civicdesk.storage.store import Store
+from civicdesk.storage.versions import Snapshot
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -49,7 +52,10 @@ def open_store(spark: SparkSession, data_dir: str, root: str | None) -> Store:
     It starts as the data folder's stored tables, or empty if the folder has none.
     """
     seeds = [path if Folder(spark, path).exists() else None for path in _seeds(data_dir)]
-    return Store.open(spark, output_folder(spark, root, "store"), *seeds)
+    store = Store.open(spark, output_folder(spark, root, "store"), *seeds)
+    if store.snapshot.version == 0 and (published := Snapshot.latest(spark, data_dir).tables):
+        return Store(replace(store.snapshot, tables=published))
+    return store
 
 
 def _seeds(data_dir: str) -> list[str]:

@@ -137,6 +137,11 @@ def test_loading_afresh_discards_requests_and_agencies(spark, store):
     assert_same_rows(reopened(store).requests.select("unique_key"), [("9",)])
 
 
+def test_a_first_load_refuses_an_existing_store(spark, store, odd):
+    with pytest.raises(FileExistsError):
+        jobs.initial_load(spark, odd, store=store.snapshot.root)
+
+
 def test_a_store_can_be_copied_elsewhere(spark, store, tmp_path_factory):
     copy = shutil.copytree(store.snapshot.root, tmp_path_factory.mktemp("copy") / "store")
     requests = Store.open(spark, str(copy)).requests

@@ -88,6 +88,11 @@ def test_monthly_rates_of_the_worked_example(spark, store, tmp_path):
     assert_same_rows(matrix, rows)
 
 
+def test_sql_sees_a_store_that_is_given_as_the_data_folder(spark, store):
+    query = "SELECT count(*) FROM requests JOIN agencies USING (agency)"
+    assert tuples(jobs.query_store_with_sql(spark, store, query=query)) == [(10,)]
+
+
 def test_command_line_runs_jobs_and_sql_and_lists_tables(spark, store, tmp_path, capsys):
     saved = str(tmp_path / "oldest")
     main(["run", "oldest_open_requests", store, "--as-of", "2025-03-17", "--save", saved])

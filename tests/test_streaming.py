@@ -1,6 +1,7 @@
 """Streams must give the same result however their rows land and wherever they are stopped."""
 
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,8 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from civicdesk.schema import SOURCE_COLUMNS
+from civicdesk.sources.tables import stream_table
 from civicdesk.storage.versions import Draft, Snapshot
-from civicdesk.streaming import ingest, jobs, runner
+from civicdesk.streaming import alerts, ingest, jobs, runner
 from tests import plain_pages
 from tests.support import arrow_table, assert_matches_definition, assert_same_rows, table_rows
 
@@ -99,6 +101,29 @@ def test_pages_are_ingested_exactly_once(spark, odd, tmp_path, monkeypatch):
     assert_same_rows(published.read(ingest.QUARANTINE).select("response_id"), bad)
 
 
+def test_a_running_stream_flags_a_request_without_news_of_it(spark, tmp_path):
+    landing, root = tmp_path / "pulled_requests.parquet", str(tmp_path / "output")
+    landing.mkdir()
+    waiting = {"unique_key": "1", "status": "Open", "due_date": "2025-09-03T00:00:00"}
+    pulls = {2: waiting, 3: {}, 5: {}, 6: waiting | {"status": "Closed"}}
+    overdue = {}
+    stream = alerts.overdue_stream(stream_table(spark, str(tmp_path), "pulled_requests"), root)
+    query = stream.start(every="100 milliseconds")
+    try:
+        for day, row in pulls.items():
+            pull = [row | {"seq": day, "pulled_at": datetime(2025, 9, day)}]
+            pq.write_table(arrow_table("pulled_requests", pull), tmp_path / "next")
+            (tmp_path / "next").rename(landing / f"{day}.parquet")
+            # The first wait may be ended by a look at the folder that began before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            raised = Snapshot.latest(spark, root).read(alerts.OVERDUE_ALERTS).collect()
+            overdue[day] = [alert.days_overdue for alert in raised]
+    finally:
+        query.stop()
+    assert overdue == {2: [], 3: [], 5: [2.0], 6: []}
+
+
 def test_a_stream_with_nothing_landed_has_an_empty_result(spark, tmp_path):
     (tmp_path / "pulled_requests.parquet").mkdir()
     assert jobs.stream_overdue_alerts(spark, str(tmp_path)).collect() == []
