@@ -1,7 +1,7 @@
 """Loads of rows that have already landed, as raw downloads or as daily pulls.
 
-Many runs may be waiting. Applying them one by one would rewrite the store once for each, so they
-are folded into one merge with the same outcome: per key, the first row of the last run wins.
+Many runs may be waiting. Applying them one by one would pass over the store once for each, so they
+are combined into one merge with the same outcome: per key, the first row of the last run wins.
 """
 
 from pyspark.sql import DataFrame

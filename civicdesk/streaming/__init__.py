@@ -1,5 +1,5 @@
 """Structured Streaming versions of the load and of the live reports.
 
-No row is ever too late, so there are no watermarks. Results depend on neither the order of arrival
-nor repeated rows nor batch boundaries.
+No row is ever too late, so there are no watermarks. What the jobs return depends on neither the
+order of arrival nor repeated rows nor batch boundaries.
 """

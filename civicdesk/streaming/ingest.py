@@ -17,7 +17,11 @@ QUARANTINE = "quarantined_responses"
 
 
 def upsert_stream(pulls: DataFrame, store: Store) -> PublishedStream:
-    """Keep ``store`` current from a stream of pulled rows. Each batch is a load of its own."""
+    """Keep ``store`` current from a stream of pulled rows. Each batch is a load of its own.
+
+    Only an agency's name can depend on batch boundaries: if one pull has two names for it and
+    lands in pieces, the last piece decides.
+    """
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         draft.tables = store.snapshot.tables | draft.tables
