@@ -1,8 +1,9 @@
 """Combining rows and removing repeats."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from civicdesk.functions.columns import ColumnOrName
@@ -14,6 +15,22 @@ def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns).distinct()
 
 
+def distinct_stream(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like :func:`distinct_rows`, for a stream in which one combination may be very frequent.
+
+    Spark doesn't combine a stream's repeats on the map side, and would send all copies to the task
+    that holds their state. So each Arrow batch drops its own repeats first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    picked = df.select(*columns)
+    return picked.mapInArrow(thin_out, picked.schema).dropDuplicates()
+
+
 def dedup_first(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Keep the first row of each key, whole. ``dropDuplicates`` would keep an arbitrary one.
 

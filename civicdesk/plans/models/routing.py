@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from civicdesk.operators.aggregates import count_by, most_frequent
 from civicdesk.operators.filters import filter_not_null
+from civicdesk.operators.joins import salted_join
 from civicdesk.plans.models.features import category
+from civicdesk.schema import KEY
+from civicdesk.storage.scratch import materialize
 
 # From the most specific to the broadest. The last two always yield a rule.
 _CONTEXTS = (
@@ -42,18 +45,22 @@ def train_routes(requests: DataFrame) -> DataFrame:
 
 
 def route(rules: DataFrame, requests: DataFrame) -> DataFrame:
-    """Add ``predicted_agency`` by the written ``rules``; it is null only if there are none."""
+    """Add ``predicted_agency`` by the written ``rules``; it is null only if there are none.
+
+    The rules are looked up once per kind of request, and the requests are then joined to that.
+    """
     *specific, _ = _contexts()
-    routed, choices = requests, []
+    described = requests.withColumn("_kind", specific[0])
+    kinds, choices = described.select("_kind", *_CONTEXTS[0]).dropDuplicates(["_kind"]), []
     for level, context in enumerate(specific):
-        choice = f"_choice_{level}"
+        choices.append(f"_choice_{level}")
         known = rules.where(F.col("level") == level).select("context", "agency")
-        routed = routed.withColumn("_context", context).join(
-            known.toDF("_context", choice), "_context", "left"
+        kinds = kinds.withColumn("_context", context).join(
+            known.toDF("_context", choices[-1]), "_context", "left"
         )
-        choices.append(choice)
     overall = rules.where(F.col("level") == len(specific)).select("agency").scalar()
-    return routed.select(*requests.columns, F.coalesce(*choices, overall).alias("predicted_agency"))
+    routes = kinds.select("_kind", F.coalesce(*choices, overall).alias("predicted_agency"))
+    return salted_join(described, materialize(routes), ["_kind"], KEY, "left").drop("_kind")
 
 
 def _contexts() -> list[Column]:

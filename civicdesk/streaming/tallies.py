@@ -7,7 +7,7 @@ from civicdesk.functions.dates import days_between, month_label, parse_timestamp
 from civicdesk.functions.numbers import percent_of
 from civicdesk.functions.requests import has_borough, is_non_closed, recency
 from civicdesk.operators.aggregates import count_by
-from civicdesk.operators.dedup import distinct_rows
+from civicdesk.operators.dedup import distinct_rows, distinct_stream
 from civicdesk.operators.filters import filter_not_null
 from civicdesk.operators.joins import join_dimension
 from civicdesk.operators.projection import compute_once, fan_out
@@ -28,19 +28,16 @@ _STATUS_COUNTS = "status_counts"
 def daily_per_capita_stream(pulls: DataFrame, root: str) -> PublishedStream:
     """Count distinct requests per created day and borough, in ``daily_per_capita``."""
     placed = with_day(filter_not_null(pulls, [KEY]).where(has_borough()))
-    counts = count_by(placed.select(KEY, "day", "borough").dropDuplicates(), ["day", "borough"])
+    counts = count_by(distinct_stream(placed, [KEY, "day", "borough"]), ["day", "borough"])
     return _updating(DAILY_PER_CAPITA, with_rate(counts), root, "day", "borough")
 
 
 def rolling_time_to_close_stream(pulls: DataFrame, root: str, days: int = 7) -> PublishedStream:
     """Track each agency's distinct closings over windows of ``days`` that start every midnight."""
     dated = with_created_at(filter_not_null(pulls, [KEY, "agency", CLOSED_DATE]))
-    closings = (
-        compute_once(dated, closed_at=parse_timestamp(CLOSED_DATE))
-        .where(F.col("closed_at") >= F.col("created_at"))
-        .select(KEY, "agency", "created_at", "closed_at")
-        .dropDuplicates()
-    )
+    timed = compute_once(dated, closed_at=parse_timestamp(CLOSED_DATE))
+    closed = timed.where(F.col("closed_at") >= F.col("created_at"))
+    closings = distinct_stream(closed, [KEY, "agency", "created_at", "closed_at"])
     windows = closings.groupBy("agency", F.window("closed_at", f"{days} days", "1 day")).agg(
         F.count("*").alias("closings"),
         F.avg(days_between("created_at", "closed_at")).alias("avg_days_to_close"),
