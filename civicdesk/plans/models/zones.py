@@ -15,24 +15,31 @@ from civicdesk.storage.scratch import materialize
 
 Point = tuple[float, float]
 
-# Centres have settled once none is further than this from its zone's mean; some 20 metres.
-_TOLERANCE_DEGREES = 0.0002
+# Centres have settled once none is further than this from its zone's mean; some 100 metres.
+_TOLERANCE_DEGREES = 0.001
 _MAX_SETTLING_STEPS = 500
 
+# The grid for the first fit has this many cells per standard deviation of the points.
+_CELLS_PER_DEVIATION = 50
+
 
 def find_centres(requests: DataFrame, zones: int, seed: int = 0) -> list[Point]:
     """The centres of ``zones`` non-empty zones, or of one per point if there are fewer points.
 
-    Requests at one point are clustered as a single weighted point.
+    Requests at one point count as a single weighted point. The many steps of the search run on a
+    coarse grid of those, and only the last few on the points themselves.
     """
     points = materialize(count_by(requests.where(has_position()), COORDINATES, "weight"))
     some = sorted(tuple(row) for row in points.select(*COORDINATES).take(zones + 1))
     if len(some) <= zones:
         return some
-    kmeans = KMeans(
-        k=zones, weightCol="weight", seed=seed, tol=_TOLERANCE_DEGREES / 2, maxIter=50, solver="row"
+    spread = math.hypot(*points.agg(*map(F.stddev_pop, COORDINATES)).first())
+    side = F.lit(max(spread / _CELLS_PER_DEVIATION, 1e-9))
+    grid = points.groupBy(*[F.floor(F.col(name) / side) for name in COORDINATES]).agg(
+        array_to_vector(_mean_point()).alias("features"), F.sum("weight").alias("weight")
     )
-    model = kmeans.fit(points.withColumn("features", array_to_vector(F.array(*COORDINATES))))
+    kmeans = KMeans(k=zones, weightCol="weight", seed=seed, maxIter=100, solver="row")
+    model = kmeans.setTol(_TOLERANCE_DEGREES / 4).fit(grid)
     return settle(points, [tuple(centre.tolist()) for centre in model.clusterCenters()], zones)
 
 
@@ -41,17 +48,13 @@ def settle(points: DataFrame, centres: Sequence[Point], zones: int) -> list[Poin
 
     MLlib promises neither. A missing zone restarts at the point farthest from its own centre.
     """
-    latitude, longitude, weight = F.col("latitude"), F.col("longitude"), F.col("weight")
     for _ in range(_MAX_SETTLING_STEPS):
         summaries = (
             points.withColumn("nearest", _nearest(centres))
             .groupBy("nearest.zone")
             .agg(
-                F.struct(
-                    F.sum(latitude * weight) / F.sum(weight),
-                    F.sum(longitude * weight) / F.sum(weight),
-                ).alias("mean"),
-                F.max(F.struct("nearest.distance", latitude, longitude)).alias("farthest"),
+                _mean_point().alias("mean"),
+                F.max(F.struct("nearest.distance", *COORDINATES)).alias("farthest"),
                 F.count("*").alias("points"),
             )
             .collect()
@@ -80,6 +83,11 @@ def centre_array(centres: Sequence[Point]) -> Column:
     )
 
 
+def _mean_point() -> Column:
+    weight = F.col("weight")
+    return F.array(*[F.sum(F.col(name) * weight) / F.sum(weight) for name in COORDINATES])
+
+
 def _nearest(centres: Sequence[Point]) -> Column:
     def candidate(zone: int, centre: Point) -> Column:
         north, east = F.col("latitude") - centre[0], F.col("longitude") - centre[1]
