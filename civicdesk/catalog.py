@@ -7,7 +7,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-import civicdesk
+from civicdesk import plans, streaming
 
 # Takes a session, a data folder and optional keyword arguments.
 Job = Callable[..., DataFrame]
@@ -16,10 +16,11 @@ Job = Callable[..., DataFrame]
 def all_jobs() -> dict[str, Job]:
     """The public functions of every ``jobs`` module, subject by subject."""
     found = {}
-    for module in pkgutil.walk_packages(civicdesk.__path__, f"{civicdesk.__name__}."):
-        if module.name.endswith(".jobs"):
-            for name, value in vars(import_module(module.name)).items():
-                is_own = inspect.isfunction(value) and value.__module__ == module.name
-                if is_own and not name.startswith("_"):
-                    found[name] = value
+    subjects = [module.name for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
+    for subject in [*subjects, streaming.__name__]:
+        jobs = import_module(f"{subject}.jobs")
+        for name, value in vars(jobs).items():
+            is_own = inspect.isfunction(value) and value.__module__ == jobs.__name__
+            if is_own and not name.startswith("_"):
+                found[name] = value
     return found

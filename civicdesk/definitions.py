@@ -15,8 +15,8 @@ def sql_definitions() -> dict[str, str]:
     """One self-contained DuckDB statement per job that has a definition, by the job's name."""
     return {
         path.stem: with_shared_relations(path.read_text(encoding="utf-8"))
-        for path in sorted(_PACKAGE.rglob("*.sql"))
-        if path != _SHARED
+        for folder in ("plans", "streaming")
+        for path in sorted((_PACKAGE / folder).rglob("*.sql"))
     }
 
 
