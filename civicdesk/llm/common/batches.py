@@ -1,6 +1,6 @@
 """NumPy helpers for tasks that work on Arrow batches."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def schema_with(df: DataFrame, column: str, others: str) -> str:
     """The schema of a task's output that passes on ``column`` of ``df`` before the ``others``."""
@@ -52,7 +54,7 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([*starts, len(sizes)]))
 
 
-def by_bytes(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
+def by_bytes(batches: Batches, column: str, limit: int) -> Batches:
     """Cut batches so that each holds about ``limit`` bytes of ``column``."""
     for batch in batches:
         for part in portions(pc.binary_length(batch[column]).to_numpy(), limit):
@@ -60,7 +62,7 @@ def by_bytes(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iter
 
 
 def whole_groups(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+    batches: Batches, keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Re-cut batches sorted by ``keys`` so that no group straddles two; with the groups' bounds."""
     held = None

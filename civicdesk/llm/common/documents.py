@@ -15,7 +15,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``documents``, ``benchmark`` or ``pages`` of a data folder, with all its columns."""
+    """The table ``documents``, ``benchmark`` or ``pages`` of a data folder, as it is."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -86,7 +86,7 @@ def with_findings(
 
 
 def first_per_key(df: DataFrame, key: str) -> DataFrame:
-    """One row for each value of ``key``: the same one in every run, and chosen before the shuffle."""
+    """One row for each ``key``, the same in every run. Repeats are dropped before the shuffle."""
     place = spare_name(df, "place")
     others = [F.col(f"`{name.replace('`', '``')}`") for name in df.drop("text", key).columns]
     order = Window.partitionBy(key).orderBy(F.xxhash64(F.struct(*others).cast("string")))

@@ -63,7 +63,9 @@ def total_length(spans: Column) -> Column:
     return F.aggregate(spans, zero, lambda total, one: total + one["end"] - one["start"])
 
 
-def between_spans(spans: Column, length: Column, take: Callable[[Column, Column], Column]) -> Column:
+def between_spans(
+    spans: Column, length: Column, take: Callable[[Column, Column], Column]
+) -> Column:
     """``take(position, length)`` for each stretch around ordered, disjoint ``spans``.
 
     Positions count from 1, as ``substring`` and ``slice`` expect.
@@ -73,7 +75,7 @@ def between_spans(spans: Column, length: Column, take: Callable[[Column, Column]
 
 
 def cut_spans(data: Column, spans: Column, filler: str = "") -> Column:
-    """Text or bytes with each of the ordered, disjoint ``spans`` replaced by ``filler``, as text."""
+    """Text or bytes as text, with ``filler`` in place of the ordered, disjoint ``spans``."""
 
     def pieces(whole: Column) -> Column:
         return between_spans(

@@ -6,7 +6,7 @@ member, the pivot. That settles a crowd of near copies in linear work. Members t
 not reach then meet every other block in tiles of two blocks, so no link that matters is missed.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicdesk.llm.common.batches import whole_groups
+from civicdesk.llm.common.batches import Batches, whole_groups
 from civicdesk.llm.common.documents import settle
 from civicdesk.operators.components import connected_components
 from civicdesk.operators.joins import salted_join
@@ -25,6 +25,8 @@ from civicdesk.operators.joins import salted_join
 # above the diagonal is read.
 Similarity = Callable[[pa.Array], np.ndarray]
 
+_LINKS = "bucket long, node long, root long"
+
 
 @dataclass(frozen=True)
 class BucketLinker:
@@ -96,9 +98,7 @@ class BucketLinker:
             placed.repartition("bucket", "tile")
             .sortWithinPartitions("bucket", "tile", *order)
             .select("bucket", "tile", "node", "payload")
-            .mapInArrow(
-                partial(_span_tiles, similarity=self.similarity), "bucket long, node long, root long"
-            )
+            .mapInArrow(partial(_span_tiles, similarity=self.similarity), _LINKS)
         )
 
 
@@ -106,9 +106,7 @@ def _pick(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("bucket", "node"), blocks)
 
 
-def _span_tiles(
-    batches: Iterable[pa.RecordBatch], similarity: Similarity
-) -> Iterator[pa.RecordBatch]:
+def _span_tiles(batches: Batches, similarity: Similarity) -> Batches:
     for batch, bounds in whole_groups(batches, ["bucket", "tile"]):
         payloads, root = batch["payload"], np.arange(len(batch))
         for first, end in pairwise(bounds.tolist()):

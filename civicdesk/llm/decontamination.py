@@ -105,7 +105,8 @@ def _findings(
     windows = _benchmark_windows(benchmark, window_words)
     strings = F.concat("window", "item_ids")
     row_bytes = F.octet_length(F.array_join(strings, "")) + F.size(strings) * _ELEMENT_BYTES
-    lengths, size = windows.agg(F.collect_set(F.size("window")), F.sum(row_bytes + _ROW_BYTES)).head()
+    measured = windows.agg(F.collect_set(F.size("window")), F.sum(row_bytes + _ROW_BYTES))
+    lengths, size = measured.first()
     parts = math.ceil((size or 1) / broadcast_bytes)
     hits = [
         settle(_hits(docs, windows.where(F.pmod("hash", F.lit(parts)) == part), sorted(lengths)))

@@ -22,8 +22,8 @@ GIVEN_NAMES: Mapping[str, Sequence[str]] = {
     ).split(),
     "male, Latin": (
         "Ahmed Andreas Antonio Carlos Charles Daniel David François Hans Jacques James Javier John"
-        " José Joseph Juan Jürgen Klaus Luis Manuel Matthew Michael Miguel Mohammed Paul Peter Pierre"
-        " Richard Robert Stefan Thomas William"
+        " José Joseph Juan Jürgen Klaus Luis Manuel Matthew Michael Miguel Mohammed Paul Peter"
+        " Pierre Richard Robert Stefan Thomas William"
     ).split(),
     "female, Cyrillic": "Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна".split(),
     "male, Cyrillic": "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Сергей".split(),
@@ -69,9 +69,9 @@ def _as_drawn(drawn: Column, _seed: Column) -> Column:
 class Kind:
     """One kind of entity.
 
-    ``parts`` cuts a value into a head that stays, a middle that is drawn anew and a tail that stays.
-    ``finish`` then mends what the format demands. A ``grouped`` kind's value lacks the separators
-    of its mentions. Only values that pass ``check`` are entities.
+    ``parts`` cuts a value in three, of which only the middle is drawn anew. ``finish`` then mends
+    what the format demands. A ``grouped`` kind's value lacks the separators of its mentions.
+    Only values that pass ``check`` are entities.
     """
 
     name: str
@@ -83,7 +83,7 @@ class Kind:
     finish: Callable[[Column, Column], Column] = _as_drawn
 
     def value(self, mention: Column) -> Column:
-        """A mention in lower case. If grouped, without separators and with the implied calling code."""
+        """A mention in lower case; if grouped, without separators and with its calling code."""
         if not self.grouped:
             return F.lower(mention)
         dialled = F.regexp_replace(mention, r"^(?=\(?[0-9]{3}\W{1,2}[0-9]{3}\W[0-9]{4}$)", "1")
@@ -191,10 +191,15 @@ NAME = Kind("name", NAME_WORD, parts=f"^()(.{{2,}}?)((?:{_GENDERED_ENDINGS})?)$"
 SHAPED_KINDS = (
     Kind(
         "email",
-        rf"[{_ALNUM}][{_ALNUM}._%+-]{{0,63}}+@(?:[{_ALNUM}-]{{1,63}}+\.){{1,8}}[\p{{Ll}}\p{{Lu}}]{{2,63}}",
+        rf"[{_ALNUM}][{_ALNUM}._%+-]{{0,63}}+@"
+        rf"(?:[{_ALNUM}-]{{1,63}}+\.){{1,8}}[\p{{Ll}}\p{{Lu}}]{{2,63}}",
         parts=r"^()(.*)(\.[^.]+)$",
     ),
-    Kind("ipv4", rf"{_NUMBER_START}(?:{_OCTET}\.){{3}}{_OCTET}{_NUMBER_END}", finish=_unicast_address),
+    Kind(
+        "ipv4",
+        rf"{_NUMBER_START}(?:{_OCTET}\.){{3}}{_OCTET}{_NUMBER_END}",
+        finish=_unicast_address,
+    ),
     Kind(
         "ipv6",
         f"(?:(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}){_WORD_END}",

@@ -47,7 +47,8 @@ def _content() -> Column:
 def _hashed_rows(docs: DataFrame) -> DataFrame:
     # The row numbers tell repeated rows apart. Being written down, they survive any retry.
     row = F.monotonically_increasing_id().alias("row")
-    return settle(docs.select(document_key(), row, F.unhex(F.sha2(_content(), 256)).alias("sha256")))
+    sha256 = F.unhex(F.sha2(_content(), 256)).alias("sha256")
+    return settle(docs.select(document_key(), row, sha256))
 
 
 def _copies(docs: DataFrame, rows: DataFrame, hash_bytes: int) -> DataFrame:
@@ -67,5 +68,7 @@ def _copies(docs: DataFrame, rows: DataFrame, hash_bytes: int) -> DataFrame:
     groups = contents.groupBy("hash", "content").agg(
         F.min(F.struct("doc", "row")).alias("keeper"), F.count("*").alias("group_size")
     )
-    members = salted_join(contents.distinct(), groups, ["hash", "content"], "row", "inner", contents)
+    members = salted_join(
+        contents.distinct(), groups, ["hash", "content"], "row", measured_on=contents
+    )
     return settle(members.select("doc", "keeper", "group_size"))

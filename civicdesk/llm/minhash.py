@@ -85,7 +85,8 @@ class Words:
         edges = np.flatnonzero(np.diff(_IN_WORD.take(data), append=False)) + 1
         self._starts, self._ends = edges[::2], edges[1::2]
         self._lines = self._starts.searchsorted(np.flatnonzero(data == ord("\n")))
-        self._hashes = scramble(polynomial.stretches(_LOWER_CASE.take(data), edges[::2], edges[1::2]))
+        lowered = _LOWER_CASE.take(data)
+        self._hashes = scramble(polynomial.stretches(lowered, self._starts, self._ends))
         self._rules, self._polynomial = rules, polynomial
 
     def paragraphs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -42,7 +42,7 @@ class Mix:
     takes: DataFrame
 
     def usage(self) -> DataFrame:
-        """For every input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
+        """Each input row's ``size`` and words ``taken``, with its source's size and ``target``."""
         taken = self.takes.groupBy("row").agg(F.sum("size").alias("taken"))
         rows = salted_join(self.rows, self.sources, ["queue"], "row").join(taken, "row", "left")
         return rows.fillna({"taken": 0}).select(
@@ -91,7 +91,7 @@ def plan_mix(
     sizes = settle(rows.groupBy("queue").agg(F.sum("size").alias("source_size")))
     ranked = _with_running_sums(sizes, ["queue"], rank=F.lit(1), through=F.col("source_size"))
     sources = settle(ranked.withColumn("weight", _weight(weights)))
-    budget = round(budget_share * (sources.agg(F.sum("source_size")).head()[0] or 0))
+    budget = round(budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0))
     sources = sources.withColumn("target", _target(sources, budget, max_epochs))
     return Mix(docs, rows, sources, _serve(rows, sources, budget, max_epochs, seed))
 
@@ -123,7 +123,7 @@ def _target(sources: DataFrame, budget: int, max_epochs: int) -> Column:
     while True:
         n_full, full_words, open_weight = sources.agg(
             F.count_if(full), F.sum(F.when(full, limit)), F.sum(F.when(~full, weight))
-        ).head()
+        ).first()
         if not open_weight:
             return F.when(weight > 0, limit).otherwise(0).cast("double")
         share = weight * (budget - (full_words or 0)) / open_weight
@@ -132,7 +132,9 @@ def _target(sources: DataFrame, budget: int, max_epochs: int) -> Column:
         full, known_full = share > limit, n_full
 
 
-def _serve(rows: DataFrame, sources: DataFrame, budget: int, max_epochs: int, seed: int) -> DataFrame:
+def _serve(
+    rows: DataFrame, sources: DataFrame, budget: int, max_epochs: int, seed: int
+) -> DataFrame:
     """The rows and epochs that fair queueing serves within the budget."""
     size = F.col("size")
     entries = (
@@ -142,7 +144,8 @@ def _serve(rows: DataFrame, sources: DataFrame, budget: int, max_epochs: int, se
     )
     queued = _with_running_sums(entries, ["queue", "epoch", "draw", "doc", "row"], queued=size)
     served_by_source = F.col("queued") - (F.col("through") - F.col("source_size")) * max_epochs
-    timed = salted_join(queued, sources.where("target > 0"), ["queue"], "row", "inner", rows).select(
+    wanted = sources.where(F.col("target") > 0)
+    timed = salted_join(queued, wanted, ["queue"], "row", measured_on=rows).select(
         "doc", "row", "queue", "epoch", "size", (served_by_source / F.col("target")).alias("finish")
     )
     served = _with_running_sums(timed, ["finish", "queue"], served=size)

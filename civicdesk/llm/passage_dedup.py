@@ -6,7 +6,6 @@ that share a band are linked if their exact Jaccard similarity reaches the thres
 of these links keeps its first passage and loses the others.
 """
 
-from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -15,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicdesk.llm.common.batches import by_bytes, schema_with
+from civicdesk.llm.common.batches import Batches, by_bytes, schema_with
 from civicdesk.llm.common.documents import document_key, settle, text_bytes, with_findings
 from civicdesk.llm.common.expressions import (
     cut_spans,
@@ -41,14 +40,14 @@ _BYTES_PER_WEIGHT = 4096
 def remove_repeated_passages(
     docs: DataFrame, rules: PassageRules = DEFAULT_RULES, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """Cut from each row's ``text`` the passages that match an earlier one, and say which these were.
-
-    Earlier means a smaller id, or else nearer the start of the text. ``repeated_spans`` are the UTF-8
-    bytes of all passages that have a match, ``removed_spans`` those that went, and ``copied_from``
-    the ids of the documents that keep them. Of a copy that is no whole paragraph, up to
-    ``sure_words - min_words`` words may stay at either end. Null, empty and short texts stay as they
-    are. Repeated rows are one document, which doesn't match itself. A task compares about twice
-    ``block_size`` paragraphs at once; it has no effect on the result.
+    """Cut from each row's ``text`` the passages that match an earlier one, and say which.
+
+    Earlier means a smaller id, or else nearer the start of the text. ``repeated_spans`` are the
+    UTF-8 bytes of all passages that have a match, ``removed_spans`` those that went, and
+    ``copied_from`` the ids of the documents that keep them. Of a copy that is no whole paragraph,
+    up to ``sure_words - min_words`` words may stay at either end. Null, empty and short texts stay
+    as they are. Repeated rows are one document, which doesn't match itself. A task compares about
+    twice ``block_size`` paragraphs at once; it has no effect on the result.
     """
     passages = _colliding_passages(docs.select(document_key(), text_bytes().alias("text")), rules)
     wordings = settle(
@@ -61,14 +60,15 @@ def remove_repeated_passages(
         .where(F.col("leader").isNotNull() | (F.col("copies") > 1))
         .select("paragraph", "wording", F.coalesce("leader", "first").alias("leader"))
     )
-    goes, own = F.col("place") != F.col("leader"), F.col("place.span")
+    goes = F.col("place") != F.col("leader")
+    own, keeper = F.col("place.span"), F.col("leader.doc.doc_id")
     findings = (
         salted_join(passages, matched, ["paragraph", "wording"], "place")
         .groupBy(F.col("place.doc").alias("doc"))
         .agg(
             merge_spans(F.collect_set(own)).alias("repeated_spans"),
             merge_spans(F.collect_set(F.when(goes, own))).alias("removed_spans"),
-            F.sort_array(F.collect_set(F.when(goes, F.col("leader.doc.doc_id")))).alias("copied_from"),
+            F.sort_array(F.collect_set(F.when(goes, keeper))).alias("copied_from"),
         )
     )
 
@@ -81,7 +81,7 @@ def remove_repeated_passages(
 
 
 def _colliding_passages(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """The ``place`` and normalised ``wording`` of each passage that shares a bucket with another."""
+    """The ``place`` and normalised ``wording`` of each passage that isn't alone in a bucket."""
     hashed = texts.mapInArrow(
         partial(_bucket_batches, rules=rules),
         schema_with(texts, "doc", "start long, end long, paragraph boolean, bucket long, n long"),
@@ -114,7 +114,8 @@ def _leaders(paragraphs: DataFrame, rules: PassageRules, block_size: int) -> Dat
     weight = (1 + F.length("wording") / _BYTES_PER_WEIGHT).alias("weight")
     members = settle(
         paragraphs.select("node", "copies", weight, "wording").mapInArrow(
-            partial(_band_batches, rules=rules), "node long, copies long, weight double, bucket long"
+            partial(_band_batches, rules=rules),
+            "node long, copies long, weight double, bucket long",
         )
     )
     shared = members.groupBy("bucket").count().where(F.col("count") > 1).drop("count")
@@ -122,33 +123,34 @@ def _leaders(paragraphs: DataFrame, rules: PassageRules, block_size: int) -> Dat
     return settle(BucketLinker(rules.similar, block_size, payloads).leaders(colliding, paragraphs))
 
 
-def _bucket_batches(
-    batches: Iterable[pa.RecordBatch], rules: PassageRules
-) -> Iterator[pa.RecordBatch]:
-    """Each bucket's first passage with the number ``n`` of them; the others without a bucket."""
+def _bucket_batches(batches: Batches, rules: PassageRules) -> Batches:
     polynomial = Polynomial()
     for batch in by_bytes(batches, "text", _BYTES_AT_ONCE):
         words = Words(batch["text"], rules, polynomial)
-        for paragraph, (first, end, buckets) in (True, words.paragraphs()), (False, words.excerpts()):
-            code, distinct = pd.factorize(buckets.ravel())
-            opens = code > np.maximum.accumulate(np.append(-1, code))[:-1]
-            owner = np.arange(len(code)) // buckets.shape[1]
-            later = np.unique(owner[~opens])
-            chosen = np.append(owner[opens], later)
-            row, start, stop = words.locate(first[chosen], end[chosen])
+        for is_paragraph, cut in (True, words.paragraphs), (False, words.excerpts):
+            first, end, buckets = cut()
+            passage, bucket, n = _combined(buckets)
+            row, start, stop = words.locate(first[passage], end[passage])
             yield pa.record_batch(
-                {
-                    "doc": batch["doc"].take(row),
-                    "start": start,
-                    "end": stop,
-                    "paragraph": np.full(len(row), paragraph),
-                    "bucket": pa.concat_arrays([pa.array(distinct), pa.nulls(len(later), pa.int64())]),
-                    "n": np.append(np.bincount(code), np.full(len(later), 2)),
-                }
+                [batch["doc"].take(row), start, stop, np.full(len(row), is_paragraph), bucket, n],
+                ["doc", "start", "end", "paragraph", "bucket", "n"],
             )
 
 
-def _band_batches(batches: Iterable[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
+def _combined(buckets: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Each bucket's first passage with their number; then the others, without a bucket."""
+    code, distinct = pd.factorize(buckets.ravel())
+    opens = code > np.maximum.accumulate(np.append(-1, code))[:-1]
+    passage = np.arange(len(code)) // buckets.shape[1]
+    later = np.unique(passage[~opens])
+    return (
+        np.append(passage[opens], later),
+        pa.concat_arrays([pa.array(distinct), pa.nulls(len(later), pa.int64())]),
+        np.append(np.bincount(code), np.full(len(later), 2)),
+    )
+
+
+def _band_batches(batches: Batches, rules: PassageRules) -> Batches:
     polynomial = Polynomial()
     for batch in by_bytes(batches, "wording", _BYTES_AT_ONCE):
         _, _, buckets = Words(batch["wording"], rules, polynomial).paragraphs()

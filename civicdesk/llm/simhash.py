@@ -7,7 +7,6 @@ blocks, which keeps the buckets small and never changes the result. Equal finger
 collapsed first, so copies cost nothing.
 """
 
-from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import combinations, islice, pairwise
 
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicdesk.functions.columns import array_literal
-from civicdesk.llm.common.batches import schema_with
+from civicdesk.llm.common.batches import Batches, schema_with
 from civicdesk.llm.common.documents import (
     document_key,
     settle,
@@ -120,7 +119,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int, block_size:
     return salted_join(prints, led, ["node"], "doc")
 
 
-def _fingerprints(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+def _fingerprints(batches: Batches, shingle_words: int) -> Batches:
     for batch in batches:
         prints = [fingerprint(text.as_py(), shingle_words) for text in batch["text"]]
         yield batch.select(["doc"]).append_column("node", pa.array(prints, pa.int64()))

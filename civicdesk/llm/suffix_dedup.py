@@ -10,7 +10,6 @@ A bucket too large for one task is sorted in blocks. One suffix of each kind per
 another pass with longer anchors, which part all suffixes in the end except equal ones.
 """
 
-from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicdesk.llm.common.batches import (
+    Batches,
     flat_bytes,
     portions,
     run_starts,
@@ -75,7 +75,7 @@ def remove_repeated_strings(
 def _sort_pass(pieces: DataFrame, depth: int, gram: int, block_bytes: int) -> DataFrame:
     """Sort the suffixes of ``pieces``, which are the ``bytes`` of a ``doc`` from a ``start`` on.
 
-    Each result row is a stretch of a document: a repeat, or with ``bytes`` a piece for another pass.
+    Each result row is a stretch of a text: a repeat, or with ``bytes`` a piece for another pass.
     """
     piece = F.struct("doc", "start", F.length("bytes").alias("size")).alias("piece")
     keyed = pieces.where(F.length("bytes") >= depth).select(piece, "bytes")
@@ -126,9 +126,7 @@ def _cut_runs(pieces: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def _anchor_batches(
-    batches: Iterable[pa.RecordBatch], depth: int, gram: int
-) -> Iterator[pa.RecordBatch]:
+def _anchor_batches(batches: Batches, depth: int, gram: int) -> Batches:
     polynomial = Polynomial()
     for batch in batches:
         data, bounds = flat_bytes(batch["bytes"])
@@ -167,7 +165,7 @@ def _anchored_runs(
     return np.stack([row[run], offset, size, bucket[run], anchors])[:, fits[run]]
 
 
-def _sort_batches(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+def _sort_batches(batches: Batches, depth: int) -> Batches:
     polynomial = Polynomial()
     for batch, bounds in whole_groups(batches, ["bucket", "block"]):
         sizes = np.add.reduceat(pc.binary_length(batch["bytes"]).to_numpy(), bounds[:-1])
@@ -179,13 +177,13 @@ def _sort_batches(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.
 
 def _sort_blocks(
     runs: pa.RecordBatch, block: np.ndarray, depth: int, polynomial: Polynomial
-) -> Iterator[pa.RecordBatch]:
+) -> Batches:
     """The repeats within each block of ``runs``, and the pieces that split buckets pass on."""
-    wording = runs["bytes"].dictionary_encode().indices.to_numpy()
-    _, distinct, kind = np.unique(block * len(runs) + wording, return_index=True, return_inverse=True)
+    wording = block * len(runs) + runs["bytes"].dictionary_encode().indices.to_numpy()
+    _, distinct, kind = np.unique(wording, return_index=True, return_inverse=True)
     copied = np.bincount(kind, runs["rows"].to_numpy())[kind] > 1
-    whole = np.flatnonzero(copied)
-    yield _stretches(runs, whole, np.zeros_like(whole), np.diff(flat_bytes(runs["bytes"])[1])[whole])
+    whole, sizes = np.flatnonzero(copied), pc.binary_length(runs["bytes"]).to_numpy()
+    yield _stretches(runs, whole, np.zeros_like(whole), sizes[whole])
 
     split = runs["blocks"].to_numpy() > 1
     undecided = np.isin(block, block[split | ~copied])

@@ -7,7 +7,6 @@ and all mentions of one stay the same. Texts without personal data are only scan
 
 import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +27,7 @@ from civicdesk.llm.entities import (
     rotate_given_names,
     spell_like,
 )
+from civicdesk.operators.dedup import union_pages
 from civicdesk.operators.joins import salted_join
 
 DRAWS_IN_FORMAT = 8
@@ -47,7 +47,7 @@ def replace_personal_data(
     given_names: Mapping[str, Sequence[str]] = GIVEN_NAMES,
     draws_in_format: int = DRAWS_IN_FORMAT,
 ) -> DataFrame:
-    """Put surrogates into each row's ``text``, and list their ``kind`` and ``text`` in ``surrogates``.
+    """Put surrogates into each row's ``text``, and list them with their kinds in ``surrogates``.
 
     E-mail and IP addresses and phone, card, bank and social security numbers are found by their
     shape and check digits. A name is a listed given name with a surname, or follows a title; its
@@ -61,7 +61,8 @@ def replace_personal_data(
     if not key:
         raise ValueError("Surrogates need a secret key.")
     mentions = _mentions(docs, given_names)
-    table = _surrogates(mentions.select("kind", "value").distinct(), key, given_names, draws_in_format)
+    entities = mentions.select("kind", "value").distinct()
+    table = _surrogates(entities, key, given_names, draws_in_format)
     grouped = F.col("kind").isin([kind.name for kind in KINDS if kind.grouped])
     spelled = spell_like(F.col("mention"), F.col("value"), F.col("surrogate"), grouped)
     # Tokens alternate with the text between them, so a token's place among all parts is odd.
@@ -72,20 +73,20 @@ def replace_personal_data(
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set(edit)).alias("edits"))
     )
-    return with_findings(
-        docs,
-        settle(edits),
-        lambda found: {
-            "text": F.when(found.isNull(), F.col("text")).otherwise(_edited(found["edits"])),
-            "surrogates": or_empty(F.transform(found["edits"], lambda e: e.dropFields("start", "end"))),
-        },
-    )
+
+    def apply(found: Column) -> dict[str, Column]:
+        text = F.when(found.isNull(), F.col("text")).otherwise(_edited(found["edits"]))
+        listed = F.transform(found["edits"], lambda each: each.dropFields("start", "end"))
+        return {"text": text, "surrogates": or_empty(listed)}
+
+    return with_findings(docs, settle(edits), apply)
 
 
 def _mentions(docs: DataFrame, given_names: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Each ``mention`` with its ``doc``, its number among that text's tokens, ``kind`` and ``value``."""
+    """Each ``mention`` with its ``doc``, its ``token`` number there, ``kind`` and ``value``."""
     listed = "|".join(re.escape(name) for names in given_names.values() for name in names)
-    full_name = rf"(?:(?:{TITLES}) |(?=\p{{Lu}})(?=(?:{listed}) {NAME_WORD}))({NAME_WORD}(?: {NAME_WORD})?)"
+    announced = rf"(?:{TITLES}) |(?=\p{{Lu}})(?=(?:{listed}) {NAME_WORD})"
+    full_name = f"(?:{announced})({NAME_WORD}(?: {NAME_WORD})?)"
     full_names = F.regexp_extract_all("text", F.lit(WORD_START + full_name), 1)
     names = F.array_distinct(F.split(F.array_join(full_names, " "), " "))
     mention = F.col("mention")
@@ -126,27 +127,25 @@ def _edited(edits: Column) -> Column:
 def _surrogates(
     entities: DataFrame, key: str, given_names: Mapping[str, Sequence[str]], draws_in_format: int
 ) -> DataFrame:
-    """A different ``surrogate`` for each ``kind`` and ``value``, and for every listed given name."""
+    """A different ``surrogate`` for each ``kind`` and ``value``, and for each listed name."""
     successors = rotate_given_names(given_names, key)
-    pairs = F.map_from_arrays(*(array_literal(s, "string") for s in (successors, successors.values())))
-    listed = entities.sparkSession.range(1).select(
-        F.lit(NAME.name).alias("kind"), F.explode(pairs).alias("value", "surrogate")
-    )
+    old, new = array_literal(successors, "string"), array_literal(successors.values(), "string")
+    pairs = F.explode(F.map_from_arrays(old, new)).alias("value", "surrogate")
+    listed = entities.sparkSession.range(0, 1, 1, 1).select(F.lit(NAME.name).alias("kind"), pairs)
     is_listed = (F.col("kind") == NAME.name) & F.col("value").isin(list(successors))
     real = pending = settle(entities.where(~is_listed))
     assigned = [listed]
     for attempt in count():
         if pending.isEmpty():
             break
-        taken = [real, *(table.select("kind", "surrogate") for table in assigned)]
+        claim = ["kind", "surrogate"]
+        taken = union_pages(real.toDF(*claim), *[table.select(claim) for table in assigned])
         drawn = pending.withColumn("surrogate", _draw(key, attempt, attempt + 1 - draws_in_format))
-        free = drawn.join(
-            reduce(DataFrame.union, taken).toDF("kind", "surrogate"), ["kind", "surrogate"], "left_anti"
-        )
-        winners = settle(free.groupBy("kind", "surrogate").agg(F.min("value").alias("value")))
+        free = drawn.join(taken, claim, "left_anti")
+        winners = settle(free.groupBy(claim).agg(F.min("value").alias("value")))
         assigned.append(winners)
         pending = settle(pending.join(winners, ["kind", "value"], "left_anti"))
-    return reduce(DataFrame.unionByName, assigned)
+    return union_pages(*assigned)
 
 
 def _draw(key: str, attempt: int, extra_characters: int) -> Column:
@@ -157,4 +156,5 @@ def _draw(key: str, attempt: int, extra_characters: int) -> Column:
         extra = F.repeat(F.right(value, F.lit(1)), extra_characters)
         return F.concat(drawn, redraw(extra, F.reverse(seed)))
 
-    return let(F.sha2(F.concat_ws("\0", kind, value, F.lit(str(attempt)), F.lit(key)), 256), from_seed)
+    keyed = F.concat_ws("\0", kind, value, F.lit(str(attempt)), F.lit(key))
+    return let(F.sha2(keyed, 256), from_seed)

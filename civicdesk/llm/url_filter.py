@@ -48,12 +48,12 @@ class UrlRule:
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: Verdict = "allow") -> DataFrame:
-    """Add the ``host`` and ``path`` of each row's ``url``, the deciding ``rule`` and the ``verdict``.
+    """Add the ``host`` and ``path`` of each ``url``, the deciding ``rule`` and the ``verdict``.
 
-    The host follows the first ``://``, with A to Z lower-cased; the path ends before ``?`` or ``#``.
-    Both are empty for a null URL or one without ``://``. The longest fitting rule decides; at equal
-    length a blocking one, and then the first listed. If none fits, ``rule`` is null and the verdict
-    is ``default``. Every row is judged by itself, whatever its length or id.
+    The host follows the first ``://``, with A to Z lower-cased; the path ends before ``?`` or
+    ``#``. Both are empty for a null URL or one without ``://``. The longest fitting rule decides;
+    at equal length a blocking one, and then the first listed. If none fits, ``rule`` is null and
+    the verdict is ``default``. Every row is judged by itself, whatever its length or id.
     """
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block"))
     decisions = [{"rule": rule.name, "verdict": rule.verdict} for rule in ranked]
@@ -72,7 +72,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: Verdict = "a
     return with_fields(parsed, decide(canonical.cast("binary")))
 
 
-def allowed_pages(pages: DataFrame, rules: Sequence[UrlRule], default: Verdict = "allow") -> DataFrame:
+def allowed_pages(
+    pages: DataFrame, rules: Sequence[UrlRule], default: Verdict = "allow"
+) -> DataFrame:
     """The rows that :func:`judge_urls` allows, unchanged."""
     judged = judge_urls(pages.select(F.struct("*").alias("page"), "url"), rules, default)
     return judged.where(F.col("verdict") == "allow").select("page.*")

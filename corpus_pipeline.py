@@ -42,7 +42,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out rows to meet the source weights, and put them in reading order.
 
-    This adds or replaces ``epoch`` and ``word_offset``. Null is a source, and texts without words go.
+    This adds or replaces ``epoch`` and ``word_offset``. Null is a source, each repeated row counts,
+    and texts without words go.
     """
     return plan_mix(docs).documents()
 
