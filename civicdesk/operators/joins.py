@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from civicdesk.operators.skew import HotKeys
 
+# A lookup of up to so many bytes, as its rows measure when written as JSON, may be broadcast.
+MAX_LOOKUP_BYTES = 32 * 2**20
+
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Attach a lookup's attributes; rows with a null or unlisted key get nulls."""
@@ -49,3 +52,18 @@ def salted_join(
     spread = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), splits))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a written table measures at most ``MAX_LOOKUP_BYTES``."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= MAX_LOOKUP_BYTES
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, row_id: str, how: str = "inner"
+) -> DataFrame:
+    """Join a lookup without moving ``rows`` if it measures small, and else with a salt."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, [key], row_id, how)

@@ -12,6 +12,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +27,8 @@ DEFINITIONS = sql_definitions()
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 2)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -91,6 +94,11 @@ def assert_matches_definition(result: DataFrame, job: str, data_dir: str) -> Non
     assert_same_rows(actual, expected)
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def parse(text: str | None) -> datetime | None:
     """Date text as Python reads it, for brute-force versions of jobs."""
     if text is None or not re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?", text, re.A):
