@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicdesk.functions.columns import array_literal
-from civicdesk.llm.common.documents import document_key, settle, with_findings
+from civicdesk.llm.common.documents import document_key, settle, settle_rare, with_findings
 from civicdesk.llm.common.expressions import between_spans, let, or_empty
 from civicdesk.llm.entities import (
     GIVEN_NAMES,
@@ -79,7 +79,7 @@ def replace_personal_data(
         listed = F.transform(found["edits"], lambda each: each.dropFields("start", "end"))
         return {"text": text, "surrogates": or_empty(listed)}
 
-    return with_findings(docs, settle(edits), apply)
+    return with_findings(docs, settle_rare(edits), apply)
 
 
 def _mentions(docs: DataFrame, given_names: Mapping[str, Sequence[str]]) -> DataFrame:
