@@ -6,7 +6,6 @@ A benchmark too large for one broadcast is split by hash, and the corpus is scan
 """
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from civicdesk.llm.common.documents import (
     document_key,
     settle,
+    settle_rare,
     text_or_empty,
     with_findings,
     without_documents,
@@ -26,6 +26,7 @@ from civicdesk.llm.common.expressions import (
     or_empty,
     span,
 )
+from civicdesk.operators.dedup import union_pages
 
 WINDOW_WORDS = 10
 BROADCAST_BYTES = 256 * 2**20
@@ -113,8 +114,8 @@ def _findings(
         for part in range(parts)
     ]
     items = F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
-    return settle(
-        reduce(DataFrame.union, hits)
+    return settle_rare(
+        union_pages(*hits)
         .groupBy("doc")
         .agg(merge_spans(F.collect_set("span")).alias("spans"), items.alias("item_ids"))
     )
