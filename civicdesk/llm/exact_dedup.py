@@ -58,17 +58,16 @@ def _copies(docs: DataFrame, rows: DataFrame, hash_bytes: int) -> DataFrame:
     suspects = (
         salted_join(hashed, shared, ["hash"], "row")
         .groupBy("doc", "hash")
-        .agg(F.min("row").alias("row"))
+        .agg(F.min("row").alias("row"), F.count("*").alias("rows"))
     )
     contents = settle(
         docs.select(document_key(), "text")
-        .join(settle(suspects), "doc")
-        .select("doc", "row", "hash", _content().alias("content"))
+        .dropDuplicates(["doc"])
+        .join(suspects, "doc")
+        .select("doc", "row", "rows", "hash", _content().alias("content"))
     )
     groups = contents.groupBy("hash", "content").agg(
-        F.min(F.struct("doc", "row")).alias("keeper"), F.count("*").alias("group_size")
-    )
-    members = salted_join(
-        contents.distinct(), groups, ["hash", "content"], "row", measured_on=contents
+        F.min(F.struct("doc", "row")).alias("keeper"), F.sum("rows").alias("group_size")
     )
+    members = salted_join(contents, groups, ["hash", "content"], "row")
     return settle(members.select("doc", "keeper", "group_size"))
