@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicdesk.functions.columns import look_up
-from civicdesk.llm.common.batches import flat_bytes, overlapping, run_starts
+from civicdesk.llm.common.batches import Batches, flat_bytes, overlapping, run_starts
 from civicdesk.llm.common.documents import text_bytes, text_or_empty, with_fields
 
 UNDETERMINED = "und"
@@ -82,13 +82,15 @@ def keep_identified(
 ) -> DataFrame:
     """The unchanged rows in one of ``languages``, by default any learnt one, with ``min_score``.
 
-    A model that knows no language can't judge a text, and rejects only those without a letter.
+    A text that its best language doesn't even compress is in none of them, whatever its score. A
+    model that knows no language can't judge a text, and rejects only those without a letter.
     """
     if not model.languages:
         return docs.where(_has_letter())
     found = _identification(model)
     wanted = list(model.languages if languages is None else languages)
-    return docs.where(found["lang_pred"].isin(wanted) & (found["score"] >= min_score))
+    is_clear = (found["score"] >= min_score) & (found["bits_per_byte"] < 8)
+    return docs.where(found["lang_pred"].isin(wanted) & is_clear)
 
 
 @dataclass(frozen=True)
@@ -199,7 +201,7 @@ def _sample(texts: DataFrame, sample_bytes: int) -> tuple[list[str], DataFrame]:
     )
 
 
-def _count_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+def _count_grams(batches: Batches, order: int) -> Batches:
     for batch in batches:
         languages = batch["language"].to_numpy()
         for language in np.unique(languages):

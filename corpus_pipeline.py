@@ -18,8 +18,8 @@ from civicdesk.llm.simhash import drop_near_duplicates
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that are clearly in one of the languages learnt from the rows' own labels.
 
-    Texts without a letter go, and so do those on which languages tie. Unlabelled and repeated rows
-    are judged like any other. Without any label at all, every text with a letter stays.
+    Texts without a letter go, and so do those that fit no language or several equally. Unlabelled
+    and repeated rows are judged like any other. Without any label, every text with a letter stays.
     """
     return keep_identified(docs, train_language_model(docs))
 

@@ -78,14 +78,14 @@ def test_held_out_labels_are_never_learnt(spark, tmp_path):
 
 
 def test_odd_texts_and_ties(spark, model):
-    rows = [*odd_rows(), (1, "12 ?!"), (2, "abra"), (3, "zyzzy züzzy")]
+    rows = [*odd_rows(), (1, "12 ?!"), (2, "abra"), (3, "zyzzy züzzy"), (4, "abra 漢字漢字")]
     docs = corpora.with_clashing_columns(documents(spark, rows))
     found = corpora.without_clashing_columns(identify_languages(docs, model))
     assert corpora.same_multiset([row[:2] for row in found], rows)
     verdicts = {text: (language, round(score, 2)) for _, text, language, score, _ in found}
     assert {verdicts[text] for text in (None, "", " \t\r\n", "12 ?!")} == {("und", 0)}
     assert (verdicts["abra"], verdicts["zyzzy züzzy"]) == (("aa", 1), ("zz", 0.5))
-    kept = keep_identified(docs.where("doc_id in (1, 2, 3, 1001)"), model)
+    kept = keep_identified(docs.where("doc_id in (1, 2, 3, 4, 1001)"), model)
     assert_same_rows(corpora.without_clashing_columns(kept), [(2, "abra")])
 
 
