@@ -16,8 +16,8 @@ Job = Callable[..., DataFrame]
 def all_jobs() -> dict[str, Job]:
     """The public functions of every ``jobs`` module, subject by subject."""
     found = {}
-    subjects = [module.name for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
-    for subject in [*subjects, streaming.__name__]:
+    modules = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    for subject in [*(module.name for module in modules if module.ispkg), streaming.__name__]:
         jobs = import_module(f"{subject}.jobs")
         for name, value in vars(jobs).items():
             is_own = inspect.isfunction(value) and value.__module__ == jobs.__name__
