@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from civicdesk.operators.joins import salted_join
 from civicdesk.operators.projection import fan_out
-from civicdesk.storage.scratch import materialize
+from civicdesk.storage.scratch import materialize, materialized, release
 
 # The task code below travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -53,11 +53,14 @@ def connected_components(edges: DataFrame, edges_in_memory: int = _EDGES_IN_MEMO
         links = disputed.select("root", others).distinct()
         passes.append(_contract(links, len(passes), edges_in_memory))
 
-    roots = passes.pop().select("node", "root")
+    roots = passes.pop()
     for earlier in reversed(passes):
-        followed = salted_join(earlier, roots.toDF("root", "final"), ["root"], "node", "left")
+        finals = roots.select("node", "root").toDF("root", "final")
+        followed = salted_join(earlier, finals, ["root"], "node", "left")
+        later = roots
         roots = materialize(followed.select("node", F.coalesce("final", "root").alias("root")))
-    return roots
+        release(earlier, later)
+    return roots.select("node", "root")
 
 
 def _contract(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
@@ -69,8 +72,9 @@ def _contract(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
         partial(_merge_chunks, seed=seed, edges_in_memory=edges_in_memory), both_ways.schema
     )
     # A retried task may cut its chunks elsewhere, so its output is committed before it is shuffled.
-    claims = materialize(merged).groupBy("node").agg(F.collect_set("root").alias("roots"))
-    return materialize(claims.withColumn("root", F.array_min("roots")))
+    with materialized(merged, edges.sparkSession) as committed:
+        claims = committed.groupBy("node").agg(F.collect_set("root").alias("roots"))
+        return materialize(claims.withColumn("root", F.array_min("roots")))
 
 
 def _merge_chunks(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicdesk.operators.joins import join_null_safe
-from civicdesk.storage.scratch import materialize
+from civicdesk.storage.scratch import materialize, release
 
 # A double's logarithm is below 710, so there are at most 2 * 710 * 64 bands.
 _BANDS_PER_LOG = 64
@@ -62,7 +62,9 @@ def grouped_percentiles(
         one_range = [*keys, "_band", "count", "_below"]
         slices = _histogram(inside, [*one_range, _slice(F.col("_low"), F.col("_high"))])
         below = F.col("_below") + _sum_before(Window.partitionBy(*one_range))
-        ranges = materialize(slices.withColumn("_below", below).where(wanted).drop("_slice"))
+        narrowed = materialize(slices.withColumn("_below", below).where(wanted).drop("_slice"))
+        release(ranges)
+        ranges = narrowed
 
     def interpolated(rank: Column) -> Column:
         lower = F.max(F.when(_holds(F.floor(rank)), F.col("_low")))

@@ -4,11 +4,14 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from civicdesk.storage.files import TemporaryFolder
 
+_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -37,7 +40,16 @@ def materialize(df: DataFrame) -> DataFrame:
     planner the true size, so a later join broadcasts the table only if it really is small.
     """
     spark = df.sparkSession
-    return _copy(df, spark, TemporaryFolder(spark, shared_folder(spark)))
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    table = _copy(df, spark, folder)
+    _FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned, once nothing will read them again."""
+    for table in tables:
+        _FOLDERS.pop(table).remove()
 
 
 @contextmanager

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from civicdesk.storage.scratch import materialize, materialized, shared_folder
+from civicdesk.storage.scratch import materialize, materialized, release, shared_folder
 from civicdesk.storage.versions import ConcurrentPublishError, Snapshot, publish_table
 from tests.support import assert_same_rows, values
 
@@ -72,6 +72,15 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
     assert not written.exists()
 
 
+def test_only_scratch_tables_can_be_released(spark):
+    table = materialize(spark.range(3))
+    written = Path(table.inputFiles()[0].removeprefix("file:"))
+    release(table)
+    assert not written.exists()
+    with pytest.raises(KeyError):
+        release(spark.range(3))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
