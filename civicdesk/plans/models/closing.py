@@ -1,6 +1,6 @@
 """Predicting how long a request will take, and whether it will miss its due date.
 
-Both are generalised linear models on categorical features. Requests with equal features enter such
+Both are linear models on hashed categorical features. Requests with equal features enter such
 a model only through their number and mean outcome, so one aggregation reduces the training set to
 weighted cells without changing the fit. Scoring needs no shuffle.
 """
@@ -8,21 +8,24 @@ weighted cells without changing the fit. Scoring needs no shuffle.
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicdesk.functions.dates import days_between, parse_timestamp, wall_clock
+from civicdesk.operators.aggregates import count_by
 from civicdesk.operators.filters import filter_not_null
 from civicdesk.operators.projection import compute_once
 from civicdesk.plans.facts import with_created_at
-from civicdesk.plans.models.features import filing_tokens, token
+from civicdesk.plans.models.features import filing_tokens, hashed, slot_counter, token
 from civicdesk.schema import CLOSED_DATE, DUE_DATE, KEY
 from civicdesk.storage.scratch import materialize
 
-# The most common feature values get a coefficient; rarer and unseen ones have no effect.
-_MAX_COEFFICIENTS = 1024
+# Every feature value has the coefficient of the slot that it hashes to.
+_SLOTS = 2**20
+_TOLERANCE = 1e-5
 
 # The ridge penalty weighs as much as this many requests, so it fades as the data grows.
 _PRIOR_REQUESTS = 30
@@ -32,27 +35,35 @@ _MIN_PENALTY = 1e-6
 def train_days_model(requests: DataFrame) -> PipelineModel | None:
     """Fit ``ln(1 + days to close)`` on the requests that have a duration; ``None`` without any."""
     examples = filter_not_null(_days_examples(requests), ["actual_days"])
-    return _fit(examples, F.log1p("actual_days"), "gaussian")
+    cells = examples.groupBy("slots").agg(
+        F.avg(F.log1p("actual_days")).alias("label"), F.count("*").alias("weight")
+    )
+    return _fit(cells, LinearRegression(solver="l-bfgs"))
 
 
 def predict_days(model: PipelineModel | None, requests: DataFrame) -> DataFrame:
     """``predicted_days`` for each dated request, beside its ``actual_days`` if it has closed."""
-    log_days = F.col("prediction")
-    days = F.when(log_days < 0, 0.0).otherwise(F.expm1(log_days)).alias("predicted_days")
-    return _score(model, _days_examples(requests), None).select(KEY, "actual_days", days)
+    examples, days = _days_examples(requests), F.lit(None).cast("double")
+    if model is not None:
+        examples, days = model.transform(examples), F.expm1(F.greatest("prediction", F.lit(0.0)))
+    return examples.select(KEY, "actual_days", days.alias("predicted_days"))
 
 
 def train_risk_model(requests: DataFrame, as_of: datetime) -> PipelineModel | None:
     """Fit the odds of missing the due date on the requests that were due before ``as_of``."""
-    return _fit(_risk_examples(requests, as_of), F.col("missed").cast("double"), "binomial")
+    label = F.col("missed").cast("double").alias("label")
+    cells = count_by(_risk_examples(requests, as_of), ["slots", label], "weight")
+    return _fit(cells, LogisticRegression(family="binomial"))
 
 
 def predict_risk(
     model: PipelineModel | None, requests: DataFrame, due_before: datetime = datetime.max
 ) -> DataFrame:
     """The ``risk`` of each request with a due date, and whether it is ``missed`` so far."""
-    scored = _score(model, _risk_examples(requests, due_before), 0.5)
-    return scored.select(KEY, "missed", F.col("prediction").alias("risk"))
+    examples, risk = _risk_examples(requests, due_before), F.lit(0.5)
+    if model is not None:
+        examples, risk = model.transform(examples), vector_to_array(F.col("probability"))[1]
+    return examples.select(KEY, "missed", risk.alias("risk"))
 
 
 def _days_examples(requests: DataFrame) -> DataFrame:
@@ -60,7 +71,7 @@ def _days_examples(requests: DataFrame) -> DataFrame:
     return compute_once(with_created_at(requests), days=elapsed).select(
         KEY,
         F.when(F.col("days") >= 0, F.col("days")).alias("actual_days"),
-        filing_tokens().alias("tokens"),
+        hashed(filing_tokens(), _SLOTS),
     )
 
 
@@ -71,26 +82,18 @@ def _risk_examples(requests: DataFrame, due_before: datetime) -> DataFrame:
     due = parsed.where(due_at < wall_clock(due_before))
     in_time = F.coalesce(parse_timestamp(CLOSED_DATE) <= due_at, F.lit(False))
     allowance = token("allowance", F.floor(F.log2(days_between("created_at", due_at))))
-    return due.select(KEY, (~in_time).alias("missed"), filing_tokens(allowance).alias("tokens"))
+    return due.select(KEY, (~in_time).alias("missed"), hashed(filing_tokens(allowance), _SLOTS))
 
 
-def _fit(examples: DataFrame, outcome: Column, family: str) -> PipelineModel | None:
-    cells = materialize(
-        examples.groupBy("tokens").agg(F.avg(outcome).alias("label"), F.count("*").alias("weight"))
-    )
+def _fit(
+    cells: DataFrame, regression: LinearRegression | LogisticRegression
+) -> PipelineModel | None:
+    """Fit on cells with ``slots``, a ``label`` and the number of requests as ``weight``."""
+    cells = materialize(cells)
     requests = cells.agg(F.sum("weight")).first()[0]
     if not requests:
         return None
-    indicators = CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=_MAX_COEFFICIENTS, binary=True
-    )
-    regression = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=max(_PRIOR_REQUESTS / requests, _MIN_PENALTY)
+    regression.setParams(
+        weightCol="weight", regParam=max(_PRIOR_REQUESTS / requests, _MIN_PENALTY), tol=_TOLERANCE
     )
-    return Pipeline(stages=[indicators, regression]).fit(cells)
-
-
-def _score(model: PipelineModel | None, examples: DataFrame, untrained: float | None) -> DataFrame:
-    if model is None:
-        return examples.withColumn("prediction", F.lit(untrained).cast("double"))
-    return model.transform(examples)
+    return Pipeline(stages=[slot_counter(_SLOTS, "features"), regression]).fit(cells)

@@ -4,6 +4,7 @@ Models may use only these: the complaint, the place, the channel and the time. A
 closing and resolution are outcomes, and would leak the answer.
 """
 
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,3 +28,17 @@ def filing_tokens(*extra: Column) -> Column:
         token("weekday", F.weekday("created_at")),
         *extra,
     )
+
+
+def hashed(tokens: Column, slots: int) -> Column:
+    """The column ``slots``: each token as one of so many numbers, however many tokens there are."""
+
+    def slot(one: Column) -> Column:
+        return F.pmod(F.xxhash64(one), F.lit(slots)).cast("string")
+
+    return F.transform(tokens, slot).alias("slots")
+
+
+def slot_counter(slots: int, output: str) -> CountVectorizer:
+    """Turns :func:`hashed` tokens into vectors with a dimension for every slot that is in use."""
+    return CountVectorizer(inputCol="slots", outputCol=output, vocabSize=slots)

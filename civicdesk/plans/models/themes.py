@@ -2,41 +2,30 @@
 
 Descriptions are mostly made of stock sentences, so they reduce to far fewer distinct sets of words.
 Those are clustered by the cosine of their TF-IDF vectors, each weighing as much as the requests
-that use it. A theme is named after its strongest words, and cue phrases tell what it means for
-the person who complained.
+that use it. Words are hashed, so all take part however many there are. A theme is named after its
+strongest words, and cue phrases tell what it means for the person who complained.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (
-    CountVectorizerModel,
-    ElementwiseProduct,
-    Normalizer,
-    StopWordsRemover,
-)
+from pyspark.ml.feature import ElementwiseProduct, Normalizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicdesk.functions.columns import array_literal
 from civicdesk.functions.requests import is_closed
 from civicdesk.operators.filters import filter_not_null
+from civicdesk.operators.ordering import top_per_group
+from civicdesk.plans.models.features import hashed, slot_counter
+from civicdesk.plans.models.outcomes import DEFAULT_CUES, NEGATIONS, Cue, plain_text, with_outcome
 from civicdesk.storage.scratch import materialize
 
 DESCRIPTION = "resolution_description"
 
-# Phrases that show how a request ended. The first outcome with a match applies.
-OUTCOME_CUES = {
-    "nothing found": r"no (sign|evidence|violation)|not (find|found|observe)|unfounded",
-    "not reached": r"nobody opened|no access|gain (access|entry)|too vague|insufficient",
-    "duplicate": r"duplicate|earlier (report|complaint)|already (been )?reported",
-    "referred": r"another (office|agency)|passed along|referred|forwarded|jurisdiction",
-    "enforced": r"\b(a fine|fined|warning|summons|violations?)\b",
-    "fixed": r"put .{0,30} right|\b(fixed|repaired|corrected|cleaned|removed|restored)\b",
-    "pending": r"in the queue|will follow|scheduled|under review",
-}
-
-_VOCABULARY_WORDS = 2_000
+_SLOTS = 2**17
 _NAME_WORDS = 5
 
 # The opening sentence says what was done and later ones add formalities, so its words count more.
@@ -48,33 +37,29 @@ _CLUSTERS_PER_THEME = 3
 _SAME_THEME = 0.6
 
 
-def themes_by_agency(requests: DataFrame, themes: int = 12) -> DataFrame:
+def themes_by_agency(
+    requests: DataFrame, themes: int = 12, cues: Sequence[Cue] = DEFAULT_CUES
+) -> DataFrame:
     """Per agency and theme: its requests, their share, and how many were closed and fixed.
 
     There are at most ``themes`` themes. ``example`` is the group's most used description, and
-    ``outcome`` what that one says.
+    ``outcome`` what ``cues`` make of that one. ``fixed`` goes by each request's own description.
     """
     described = filter_not_null(requests, [DESCRIPTION]).groupBy("agency", DESCRIPTION)
-    texts = materialize(
-        described.agg(F.count("*").alias("requests"), F.count_if(is_closed()).alias("closed"))
-        .withColumn("words", _words())
-        .withColumn("outcome", _outcome())
-    )
+    counted = described.agg(F.count("*").alias("requests"), F.count_if(is_closed()).alias("closed"))
+    worded = with_outcome(counted, DESCRIPTION, cues).withColumn("words", _words())
+    texts = _with_theme_id(materialize(worded.select("*", hashed(F.col("words"), _SLOTS))), themes)
     fixed = F.when(F.col("outcome") == "fixed", F.col("requests")).otherwise(0)
-    groups = (
-        _with_theme(texts, themes)
-        .groupBy("agency", "theme_id", "theme")
-        .agg(
-            F.max(F.struct("requests", DESCRIPTION, "outcome")).alias("most_used"),
-            F.sum("requests").alias("requests"),
-            F.sum("closed").alias("closed"),
-            F.sum(fixed).alias("fixed"),
-        )
+    groups = texts.groupBy("agency", "theme_id").agg(
+        F.max(F.struct("requests", DESCRIPTION, "outcome")).alias("most_used"),
+        F.sum("requests").alias("requests"),
+        F.sum("closed").alias("closed"),
+        F.sum(fixed).alias("fixed"),
     )
     return groups.select(
         "agency",
         "theme_id",
-        "theme",
+        F.get(array_literal(_names(texts, themes), "string"), "theme_id").alias("theme"),
         "most_used.outcome",
         "requests",
         (F.col("requests") / F.sum("requests").over(Window.partitionBy("agency"))).alias("share"),
@@ -85,48 +70,70 @@ def themes_by_agency(requests: DataFrame, themes: int = 12) -> DataFrame:
 
 
 def _words() -> Column:
-    """The distinct words of the whole description, with those of its opening sentence repeated."""
+    """The distinct words of the whole description, with its opening's telling ones repeated."""
 
     def words_of(text: Column) -> Column:
-        return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), 0))
+        return F.array_distinct(F.regexp_extract_all(plain_text(text), F.lit(r"\p{L}+"), 0))
 
-    opening = words_of(F.split(DESCRIPTION, r"[.!?]\s", 2)[0])
+    opening = F.array_except(words_of(F.split(DESCRIPTION, r"[.!?]\s", 2)[0]), _filler_words())
     repeats = F.flatten(F.array_repeat(opening, _OPENING_WEIGHT - 1))
     return F.sort_array(F.concat(words_of(F.col(DESCRIPTION)), repeats))
 
 
-def _outcome() -> Column:
-    text = F.col(DESCRIPTION)
-    cued = [F.when(text.rlike(f"(?i){cues}"), name) for name, cues in OUTCOME_CUES.items()]
-    return F.coalesce(*cued, F.lit("unclear"))
+def _filler_words() -> Column:
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    return array_literal([word for word in stop_words if word not in NEGATIONS], "string")
 
 
-def _with_theme(texts: DataFrame, themes: int) -> DataFrame:
-    """Add ``theme_id`` and the name ``theme``."""
-    rarity = _vocabulary(texts)
+def _rarity(texts: DataFrame, terms: str) -> DataFrame:
+    """The inverse document frequency of each ``term`` in an array column, counted in requests."""
+    uses = texts.select(F.explode(F.array_distinct(terms)).alias("term"), "requests")
+    counted = uses.groupBy("term").agg(F.sum("requests").alias("uses"))
+    all_requests = texts.agg(F.sum("requests")).scalar()
+    return counted.select("term", F.log((all_requests + 1) / F.col("uses")).alias("rarity"))
+
+
+def _with_theme_id(texts: DataFrame, themes: int) -> DataFrame:
+    rarity = dict(_rarity(texts, "slots").collect())
     if not rarity:
-        return texts.withColumns({"theme_id": F.lit(0), "theme": F.lit("")})
-    words, weights = list(rarity), list(rarity.values())
+        return texts.withColumn("theme_id", F.lit(0))
+    counter = slot_counter(_SLOTS, "counts").fit(texts)
+    weights = [rarity[slot] for slot in counter.vocabulary]
     vectoriser = PipelineModel(
         [
-            CountVectorizerModel.from_vocabulary(words, "words", "counts"),
+            counter,
             ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="weighted"),
             Normalizer(inputCol="weighted", outputCol="features"),
         ]
     )
-    wordings = texts.groupBy("words").agg(F.sum("requests").alias("weight"))
+    wordings = texts.groupBy("slots").agg(F.sum("requests").alias("weight"))
     # Unlike the block solver, the row solver copes with fewer wordings than clusters.
     kmeans = KMeans(k=_CLUSTERS_PER_THEME * themes, weightCol="weight", solver="row", seed=0)
     model = kmeans.fit(materialize(vectoriser.transform(wordings).select("features", "weight")))
-
-    centres = np.array(model.clusterCenters())
-    theme_of = _merge_alike(centres, themes)
-    names = [_name(profile, words) for profile in _profiles(centres, theme_of)]
-    return (
-        model.transform(vectoriser.transform(texts))
-        .withColumn("theme_id", F.get(array_literal(theme_of.tolist(), "int"), "prediction"))
-        .withColumn("theme", F.get(array_literal(names, "string"), "theme_id"))
+    theme_of = array_literal(_merge_alike(np.array(model.clusterCenters()), themes).tolist(), "int")
+    clustered = model.transform(vectoriser.transform(texts))
+    return clustered.withColumn("theme_id", F.get(theme_of, "prediction"))
+
+
+def _names(texts: DataFrame, themes: int) -> list[str]:
+    """Each theme's strongest words, without those that weigh far less than its first."""
+    share = F.col("requests") / F.size("words")
+    strengths = (
+        texts.withColumn("term", F.explode("words"))
+        .groupBy("theme_id", "term")
+        .agg(F.sum(share).alias("use"))
+        .where(~F.array_contains(_filler_words(), F.col("term")))
+        .join(_rarity(texts, "words"), "term")
+        .withColumn("strength", F.col("use") * F.col("rarity"))
     )
+    order = [F.desc("strength"), "term"]
+    strongest = top_per_group(strengths, ["theme_id"], order, _NAME_WORDS, "place").collect()
+
+    def name(theme: int) -> str:
+        own = sorted((row for row in strongest if row.theme_id == theme), key=lambda row: row.place)
+        return " ".join(row.term for row in own if row.strength > own[0].strength / 3)
+
+    return [name(theme) for theme in range(themes)]
 
 
 def _merge_alike(centres: np.ndarray, themes: int) -> np.ndarray:
@@ -147,24 +154,3 @@ def _merge_alike(centres: np.ndarray, themes: int) -> np.ndarray:
 def _profiles(centres: np.ndarray, theme_of: np.ndarray) -> np.ndarray:
     """Per theme, the summed word weights of its clusters."""
     return np.eye(theme_of.max() + 1)[theme_of].T @ centres
-
-
-def _name(profile: np.ndarray, words: list[str]) -> str:
-    """A theme's strongest words, without those that weigh far less than its first."""
-    strongest = np.argsort(-profile, kind="stable")[:_NAME_WORDS]
-    return " ".join(words[index] for index in strongest if profile[index] > profile.max() / 3)
-
-
-def _vocabulary(texts: DataFrame) -> dict[str, float]:
-    """The words that most requests use, with the inverse document frequency of each."""
-    stop_words = array_literal(StopWordsRemover.loadDefaultStopWords("english"), "string")
-    uses = (
-        texts.select(F.explode(F.array_distinct("words")).alias("word"), "requests")
-        .where(~F.array_contains(stop_words, F.col("word")))
-        .groupBy("word")
-        .agg(F.sum("requests").alias("uses"))
-        .orderBy(F.desc("uses"), "word")
-        .limit(_VOCABULARY_WORDS)
-    )
-    all_requests = texts.agg(F.sum("requests")).scalar()
-    return dict(uses.select("word", F.log((all_requests + 1) / F.col("uses"))).collect())

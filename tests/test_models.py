@@ -1,6 +1,7 @@
 """Models are judged on held-out requests, and must cope with odd and tiny training sets."""
 
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -9,10 +10,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from civicdesk.definitions import with_shared_relations
-from civicdesk.plans.models import closing, forecast, jobs, routing, themes, zones
+from civicdesk.plans.models import closing, forecast, jobs, outcomes, routing, themes, zones
 from civicdesk.sources.tables import read_requests
 from civicdesk.storage.versions import Snapshot
 from tests.support import assert_same_rows, frame, run_sql, sample_dir, tuples, values
+from tests.worked_cases import taking
 
 
 @pytest.fixture(scope="module")
@@ -44,8 +46,8 @@ def test_the_saved_days_model_scores_odd_requests_without_seeing_outcomes(spark,
     assert all(0 <= predicted < np.inf for *_, predicted in scored)
 
     (saved,) = Snapshot.latest(spark, str(tmp_path)).parts("days_model")
-    outcomes = ("agency", "status", "closed_date", "due_date", "resolution_action_updated_date")
-    blinded = read_requests(spark, odd).withColumns(dict.fromkeys(outcomes, F.lit("?")))
+    hidden = ("agency", "status", "closed_date", "due_date", "resolution_action_updated_date")
+    blinded = read_requests(spark, odd).withColumns(dict.fromkeys(hidden, F.lit("?")))
     rescored = tuples(closing.predict_days(PipelineModel.load(saved.path), blinded))
     assert {(key, days) for key, _, days in scored} < {(key, days) for key, _, days in rescored}
 
@@ -193,3 +195,53 @@ def test_themes_recover_planted_wordings(spark):
         assert (row.outcome, row.requests) == (row.agency, 4)
         assert row.fixed == (4 if row.agency == "fixed" else 0)
         assert all(word in planted[row.agency].lower() for word in row.theme.split())
+
+
+def test_rare_wordings_stay_apart_beside_thousands_of_commoner_words(spark):
+    common = " ".join("".join(letters) for letters in product("bcdfghjk", repeat=4))
+    rare = ["Crew repaired broken pipe.", "Complaint forwarded state officials."]
+    rows = [{"resolution_description": text} for text in [common] * 3 + rare]
+    groups = themes.themes_by_agency(frame(spark, "stored_requests", rows))
+    found = {row.example: row for row in groups.collect()}
+    assert len({row.theme_id for row in found.values()}) == 3
+    assert all(set(found[text].theme.split()) == set(text[:-1].lower().split()) for text in rare)
+
+
+def test_outcomes_heed_negation_and_tense(spark):
+    # Made-up resolutions.
+    expected = {
+        "The condition was not fixed.": "not fixed",
+        "The pipe could not be repaired.": "not fixed",
+        "Nothing was removed.": "not fixed",
+        "We couldn't fix the lamp.": "not fixed",
+        "The drain was cleaned, but the smell persists.": "not fixed",
+        "The leak will be repaired next month.": "pending",
+        "The sign will be inspected and replaced.": "pending",
+        "The fence is being repaired.": "pending",
+        "The violation was corrected.": "fixed",
+        "The crew found no leak and replaced the valve.": "fixed",
+        "The owner has removed the debris without delay. No further action will be taken.": "fixed",
+        "Officers found no evidence of a violation.": "nothing found",
+        "The inspector was unable to gain access.": "not reached",
+        "A summons was issued.": "enforced",
+        "No summons was issued.": "unclear",
+        "This is not within our jurisdiction.": "referred",
+    }
+    texts = values(spark, "text string", [(text,) for text in expected])
+    assert dict(tuples(outcomes.with_outcome(texts, "text"))) == expected
+    own = outcomes.with_outcome(texts, "text", [outcomes.Cue("court", "done", "summons")])
+    assert tuples(own.where("outcome = 'court'")) == [("A summons was issued.", "court")]
+
+
+def test_thousands_of_decisive_descriptors_all_count(spark):
+    days = np.expm1(np.random.default_rng(0).uniform(0, 5, 4000))
+    due = {"due_date": "2025-01-12T00:00:00"}
+    rows = [taking(d, descriptor=f"kind {n}") | due for n, d in enumerate(days)] * 2
+    requests = frame(spark, "stored_requests", rows)
+    scored = as_pandas(closing.predict_days(closing.train_days_model(requests), requests))
+    actual = np.log1p(scored.actual_days)
+    error = (np.log1p(scored.predicted_days) - actual).abs().mean()
+    assert error <= 0.1 * (actual.median() - actual).abs().mean()
+    model = closing.train_risk_model(requests, datetime.max)
+    risks = as_pandas(closing.predict_risk(model, requests))
+    assert ((risks.risk > 0.5) == risks.missed).mean() > 0.99
