@@ -10,18 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicdesk.defaults import CATCH_UP_BREAK, RUN_DATE
+from civicdesk.functions.columns import label_when
 from civicdesk.functions.dates import month_of_text, trailing_bounds, wall_clock
 from civicdesk.operators.dedup import union_pages
 from civicdesk.operators.merge import UNCHANGED
 from civicdesk.plans.loads import drift, landed
 from civicdesk.plans.loads import refresh as loads
-from civicdesk.schema import CREATED_DATE, KEY
-from civicdesk.sources.downloads import Downloads, decode_responses, inspect_responses, succeeded
+from civicdesk.schema import CREATED_DATE, KEY, RECORD_SCHEMA
+from civicdesk.sources.csv_text import is_record
+from civicdesk.sources.downloads import (
+    Downloads,
+    inspect_responses,
+    parse_responses,
+    succeeded,
+    summaries,
+)
 from civicdesk.sources.fetch import bootstrap_window, calendar_window
 from civicdesk.sources.tables import open_store, read_requests, read_table
 from civicdesk.storage.scratch import output_folder
 from civicdesk.storage.store import STAGING, Store, tracked_requests
-from civicdesk.storage.versions import publish_table
+from civicdesk.storage.versions import start_draft
 
 
 def initial_load(
@@ -117,7 +125,7 @@ def load_daily_pulls(spark: SparkSession, data_dir: str, *, store: str | None =
     """Apply the landed daily pulls that the store doesn't hold yet."""
     pulls = read_table(spark, data_dir, "pulled_requests")
     current = landed.catch_up(open_store(spark, data_dir, store), pulls)
-    return tracked_requests(current.snapshot).drop("last_seq")
+    return tracked_requests(current.snapshot).drop("last_seq", "last_fetch_id")
 
 
 def resume_daily_loads(
@@ -141,15 +149,21 @@ def resume_daily_loads(
 
 def decode_csv_pages(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Decode all successful responses into the 41 columns, and record the unreadable ones."""
-    responses = read_table(spark, data_dir, "csv_pages")
-    unreadable = inspect_responses(responses.where(succeeded())).where(F.col("problem").isNotNull())
-    publish_table(unreadable.drop("records"), "unreadable_responses", output)
-    return decode_responses(responses, ["response_id"])
+    parsed = parse_responses(read_table(spark, data_dir, "csv_pages").where(succeeded()))
+    reasons = summaries(parsed).drop("records").schema
+    draft = start_draft(spark, output, "decoded_pages")
+    draft.split(
+        "pages",
+        parsed.where(is_record() | F.col("problem").isNotNull()).drop("body"),
+        label_when(is_record(), "records", "unreadable_responses"),
+        {"records": RECORD_SCHEMA, "unreadable_responses": reasons},
+    )
+    return draft.publish().read("records")
 
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each download whether it reached its end, where it stopped and what it brought."""
-    outcomes = Downloads(read_table(spark, data_dir, "csv_pages")).outcomes()
+    outcomes = Downloads(inspect_responses(read_table(spark, data_dir, "csv_pages"))).outcomes()
     return outcomes.select("fetch_id", "outcome", "stop_page", "rows_read", "failed_responses")
 
 

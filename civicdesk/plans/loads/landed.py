@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from civicdesk.functions.dates import wall_clock
 from civicdesk.functions.requests import recency
-from civicdesk.operators.dedup import dedup_first
+from civicdesk.operators.dedup import dedup_first, distinct_rows
 from civicdesk.operators.filters import filter_not_null
 from civicdesk.operators.merge import newest_attributes, upsert
 from civicdesk.schema import KEY
-from civicdesk.sources.downloads import COMPLETE, Downloads
+from civicdesk.sources.downloads import COMPLETE, Downloads, parse_responses, summaries
 from civicdesk.sources.pulls import latest_sightings, unrecorded_pulls
-from civicdesk.storage.scratch import materialize
+from civicdesk.storage.scratch import materialize, materialized
 from civicdesk.storage.store import AGENCIES, Load, Store, tracked_requests
 
 DOWNLOADS = "downloads"
@@ -29,22 +29,20 @@ def load_downloads(store: Store, responses: DataFrame) -> Store:
     """Apply the complete downloads among ``responses`` in the order of their ids, and publish.
 
     The table ``downloads`` records each one's outcome, with the reason if it was rejected. A
-    download that was loaded before is skipped; a rejected one is looked at again. If there is no
-    news of any download, nothing is published.
+    download that was loaded before is skipped. A rejected one is looked at again, and once complete
+    replaces no row or name that a later download wrote. If there is no news of any download,
+    nothing is published.
     """
     recorded = store.snapshot.find(DOWNLOADS)
     if recorded is not None:
         loaded = recorded.where(F.col("outcome") == COMPLETE)
         responses = responses.join(loaded, "fetch_id", "left_anti")
-    downloads = Downloads(responses)
-    if recorded is not None and downloads.stops.subtract(recorded).isEmpty():
-        return store
-    records = materialize(downloads.complete_records())
-
-    order = ["page_no", "record_no"]
-    winners = dedup_first(filter_not_null(records, [KEY]), [KEY], [F.desc("fetch_id"), *order])
-    load = store.start_load()
-    load.merge(load.write_staging(records, winners), _last_run_names(records, "fetch_id", order))
+    with materialized(parse_responses(responses), responses.sparkSession) as parsed:
+        downloads = Downloads(summaries(parsed))
+        if recorded is not None and downloads.stops.subtract(recorded).isEmpty():
+            return store
+        load = store.start_load()
+        _merge_downloads(load, downloads.complete_records(parsed))
     load.draft.replace(DOWNLOADS, upsert(recorded, downloads.stops, ["fetch_id"]))
     return load.publish()
 
@@ -79,19 +77,43 @@ def merge_pulls(load: Load, pulls: DataFrame) -> None:
         .where(F.col("named_at").isNull() | (F.col("pulled_at") >= F.col("named_at")))
         .withColumn("named_at", F.col("pulled_at"))
     )
-    load.merge(stage_pulls(load, pulls).withColumnsRenamed(_TRACKED), names)
+    staged = stage_pulls(load, pulls)
+    replaced = filter_not_null(staged, ["stored"]).select("stored.agency")
+    load.merge(staged.withColumnsRenamed(_TRACKED), names, replaced=replaced)
 
 
 def stage_pulls(load: Load, pulls: DataFrame) -> DataFrame:
-    """Stage each request's latest pulled row, unless the store holds that one or a later one."""
-    stored = tracked_requests(load.draft).where(F.col("last_pulled_at").isNotNull())
-    newer = (
-        latest_sightings(pulls)
-        .join(stored.select(KEY, recency(*_TRACKED.values()).alias("_stored")), KEY, "left")
-        .where(F.col("_stored").isNull() | (recency() > F.col("_stored")))
-        .drop("_stored")
-    )
-    return load.write_staging(pulls, newer)
+    """Stage each request's latest pulled row, unless the store holds that one or a later one.
+
+    This is a run's only look at the stored requests, so it also notes what is ``stored`` for each
+    key. While the pulled keys are few enough to broadcast, only the rows they name are shuffled.
+    """
+    keys = materialize(distinct_rows(pulls, [KEY]))
+    state = F.struct("agency", recency(*_TRACKED.values()).alias("recency")).alias("stored")
+    stored = tracked_requests(load.draft).join(keys, KEY, "left_semi").select(KEY, state)
+    is_newer = F.col("stored.recency.pull").isNull() | (recency() > F.col("stored.recency"))
+    compared = latest_sightings(pulls).join(stored, KEY, "left")
+    return load.write_staging(pulls, compared.where(is_newer))
+
+
+def _merge_downloads(load: Load, records: DataFrame) -> None:
+    order, origin = ["page_no", "record_no"], {"fetch_id": "last_fetch_id"}
+    winners = dedup_first(filter_not_null(records, [KEY]), [KEY], [F.desc("fetch_id"), *order])
+    names = _last_run_names(records, "fetch_id", order)
+    if DOWNLOADS in load.draft.tables:
+        # Downloads mostly land in order, and then this filter leaves no stored row to compare.
+        may_be_later = F.col("last_fetch_id") > F.lit(records.agg(F.min("fetch_id")).first()[0])
+        winners = _unless_later(winners, tracked_requests(load.draft).where(may_be_later), KEY)
+        names = _unless_later(names, load.draft.read(AGENCIES), "agency")
+    staged = load.write_staging(records, winners)
+    load.merge(staged.withColumnsRenamed(origin), names.withColumnsRenamed(origin))
+
+
+def _unless_later(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` for whose key no later download is ``stored``."""
+    later = stored.select(F.col(key).alias("_key"), "last_fetch_id")
+    is_later = (F.col(key) == F.col("_key")) & (F.col("last_fetch_id") > F.col("fetch_id"))
+    return rows.join(later, is_later, "left_anti")
 
 
 def _last_run_names(rows: DataFrame, run: str, order: list[str]) -> DataFrame:

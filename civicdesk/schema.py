@@ -91,12 +91,24 @@ RESPONSE_SCHEMA = StructType(
         body=StringType(),
     )
 )
+RECORD_SCHEMA = StructType(
+    _fields(response_id=LongType(), record_no=LongType()) + SOURCE_SCHEMA.fields
+)
 
-# Stored rows that came from a pull remember it, so that a late, older pull can't overwrite them.
+# Stored rows and names remember the pull or download that they came from, so that an older one
+# which lands late can't overwrite them.
 TRACKED_STORE_SCHEMA = StructType(
-    STORE_SCHEMA.fields + _fields(last_pulled_at=TimestampNTZType(), last_seq=LongType())
+    STORE_SCHEMA.fields
+    + _fields(last_pulled_at=TimestampNTZType(), last_seq=LongType(), last_fetch_id=LongType())
+)
+TRACKED_AGENCY_SCHEMA = StructType(
+    AGENCY_SCHEMA.fields + _fields(named_at=TimestampNTZType(), last_fetch_id=LongType())
+)
+# Rows without a key that came from a pull are told apart by it, so that none is set aside twice.
+KEYLESS_SCHEMA = StructType(
+    _fields(store_version=IntegerType(), pulled_at=TimestampNTZType(), seq=LongType())
+    + SOURCE_SCHEMA.fields
 )
-TRACKED_AGENCY_SCHEMA = StructType(AGENCY_SCHEMA.fields + _fields(named_at=TimestampNTZType()))
 
 INPUT_TABLES = {
     "source_requests": StructType(_fields(seq=LongType()) + SOURCE_SCHEMA.fields),

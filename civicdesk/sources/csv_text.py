@@ -13,12 +13,14 @@ import io
 import re
 import sys
 from collections.abc import Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from civicdesk.operators.projection import conform
@@ -49,7 +51,10 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
-_RECORDS_PER_BATCH = 5_000
+# A page's records, and the place of each wanted column in them.
+Page = tuple[list[list[str]], list[int]]
+
+_BYTES_PER_BATCH = 2**21
 
 # Lone surrogates can't occur in Spark's UTF-8 text, so they are safe as markers.
 _BARE_RETURN, _END = "\ud800", "\ud801"
@@ -59,7 +64,7 @@ class UnreadablePageError(ValueError):
     """The message is the problem: no_body, open_quote, field_count or missing_column."""
 
 
-def read_page(body: str | None, columns: Sequence[str]) -> tuple[list[list[str]], list[int]]:
+def read_page(body: str | None, columns: Sequence[str]) -> Page:
     """The records of one page, and the first place of each of ``columns`` in its header."""
     if body is None:
         raise UnreadablePageError("no_body")
@@ -78,11 +83,17 @@ def read_page(body: str | None, columns: Sequence[str]) -> tuple[list[list[str]]
     return lines[1:], [lines[0].index(name) for name in columns]
 
 
-def text_columns(fields: list[str], width: int, missing_tokens: Sequence[str]) -> list[pa.Array]:
-    """Fields that are listed record by record, as ``width`` columns with nulls where missing."""
+def text_columns(pages: Sequence[Page], missing_tokens: Sequence[str]) -> list[pa.Array]:
+    """The wanted columns of all records of ``pages``, with nulls where a field is missing."""
+    fields: list[str] = []
+    places = []
+    for records, layout in pages:
+        width = len(records[0]) if records else 0
+        places.append(np.add.outer(layout, len(fields) + width * np.arange(len(records))))
+        fields.extend(chain.from_iterable(records))
     texts = pa.array(fields, pa.string())
     texts = pc.if_else(pc.is_in(texts, pa.array(["", *missing_tokens])), None, texts)
-    return [texts.take(np.arange(column, len(texts), width)) for column in range(width)]
+    return [texts.take(column) for column in np.concatenate(places, axis=1)]
 
 
 def check_pages(pages: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
@@ -107,6 +118,42 @@ def check_pages(pages: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> Da
     return pages.mapInArrow(check_batches, StructType([*pages.drop("body").schema, *findings]))
 
 
+def parse_pages(
+    pages: DataFrame,
+    schema: StructType = SOURCE_SCHEMA,
+    missing_tokens: Sequence[str] = MISSING_TOKENS,
+    strict: bool = False,
+) -> DataFrame:
+    """Read each ``body`` once, into a summary row for the page and a row for each of its records.
+
+    All rows have the page's other columns. A record has its ``record_no`` and the schema's columns.
+    A summary has no ``record_no`` but the number of ``records``, and if the page is unreadable its
+    ``problem`` and ``body``. A page that comes with a ``problem`` isn't read at all. With
+    ``strict``, any problem fails the job.
+    """
+    columns = schema.names
+    if "problem" not in pages.columns:
+        pages = pages.withColumn("problem", F.lit(None).cast("string"))
+    layout = StructType(list(pages.schema)).add("records", "long").add("record_no", "long")
+    own_columns = list(layout.names)
+    for name in columns:
+        layout.add(name, "string")
+
+    def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.binary_length(batch["body"]).fill_null(0).to_numpy()
+            _, firsts = np.unique((np.cumsum(sizes) - sizes) // _BYTES_PER_BATCH, return_index=True)
+            for first, end in pairwise([*firsts, len(batch)]):
+                yield _parse_batch(batch[first:end], columns, missing_tokens, strict)
+
+    return conform(pages.mapInArrow(parse_batches, layout), schema, own_columns)
+
+
+def is_record() -> Column:
+    """True for the records among the rows of :func:`parse_pages`, false for the summaries."""
+    return F.col("record_no").isNotNull()
+
+
 def decode_pages(
     pages: DataFrame,
     keep: Sequence[str],
@@ -119,31 +166,37 @@ def decode_pages(
     Empty fields and ``missing_tokens`` become null; other text stays exactly as written. An
     unreadable page gives no rows, or with ``strict`` fails the job.
     """
-    columns = schema.names
-
-    def as_batch(origins: pa.RecordBatch, places: list[int], fields: list[str]) -> pa.RecordBatch:
-        texts = text_columns(fields, len(columns), missing_tokens)
-        arrays = [*origins.columns, pa.array(places, pa.int64()), *texts]
-        return pa.record_batch(arrays, [*keep, "record_no", *columns])
-
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            origins, owners, places, fields = batch.drop_columns("body"), [], [], []
-            for index, body in enumerate(batch["body"]):
-                try:
-                    records, layout = read_page(body.as_py(), columns)
-                except UnreadablePageError as problem:
-                    if strict:
-                        raise ValueError(f"{problem} in {origins.to_pylist()[index]}") from None
-                else:
-                    owners += [index] * len(records)
-                    places += range(len(records))
-                    fields += [record[place] for record in records for place in layout]
-                if owners and (len(owners) >= _RECORDS_PER_BATCH or index == len(batch) - 1):
-                    yield as_batch(origins.take(owners), places, fields)
-                    owners, places, fields = [], [], []
-
-    pages = pages.select(*keep, "body")
-    as_text = [StructField(name, StringType()) for name in columns]
-    decoded = StructType([*pages.schema[:-1], StructField("record_no", LongType()), *as_text])
-    return conform(pages.mapInArrow(decode_batches, decoded), schema, [*keep, "record_no"])
+    parsed = parse_pages(pages.select(*keep, "body"), schema, missing_tokens, strict)
+    return parsed.where(is_record()).select(*keep, "record_no", *schema.names)
+
+
+def _parse_batch(
+    batch: pa.RecordBatch, columns: Sequence[str], missing_tokens: Sequence[str], strict: bool
+) -> pa.RecordBatch:
+    # A summary takes the place of a record whose fields are all missing.
+    summary: Page = [[""]], [0] * len(columns)
+    pages, problems, counts = [], batch["problem"].to_pylist(), np.zeros(len(batch), np.int64)
+    for index, body in enumerate(batch["body"]):
+        pages.append(summary)
+        try:
+            if problems[index] is None:
+                pages.append(read_page(body.as_py(), columns))
+                counts[index] = len(pages[-1][0])
+        except UnreadablePageError as problem:
+            problems[index] = str(problem)
+        if strict and problems[index]:
+            origin = batch.drop_columns(["body", "problem"]).to_pylist()[index]
+            raise ValueError(f"{problems[index]} in {origin}")
+
+    page = np.repeat(np.arange(len(batch)), counts + 1)
+    record_no = np.arange(len(page)) - np.searchsorted(page, page) - 1
+    is_readable = np.array([problem is None for problem in problems])[page]
+    rows = {name: batch[name].take(page) for name in batch.drop_columns("body").schema.names}
+    rows |= {
+        "body": batch["body"].take(pa.array(page, mask=is_readable)),
+        "problem": pa.array(problems, pa.string()).take(page),
+        "records": pa.array(counts[page], mask=record_no >= 0),
+        "record_no": pa.array(record_no, mask=record_no < 0),
+    }
+    rows |= zip(columns, text_columns(pages, missing_tokens), strict=True)
+    return pa.record_batch(rows).select([*batch.schema.names, "records", "record_no", *columns])

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from civicdesk.operators.dedup import dedup_first
 from civicdesk.operators.joins import salted_join
 from civicdesk.operators.projection import fan_out
-from civicdesk.sources.csv_text import check_pages, decode_pages
+from civicdesk.schema import SOURCE_COLUMNS
+from civicdesk.sources.csv_text import check_pages, is_record, parse_pages
 from civicdesk.storage.scratch import materialize
 
 HTTP_OK = 200
@@ -26,25 +27,31 @@ def succeeded() -> Column:
 def inspect_responses(responses: DataFrame) -> DataFrame:
     """The responses without their bodies, but with ``problem`` and the number of ``records``."""
     checked = check_pages(responses.withColumn("body", F.when(succeeded(), F.col("body"))))
-    problem = F.when(succeeded(), F.col("problem")).otherwise("request_failed")
-    return checked.withColumn("problem", problem)
+    return checked.withColumn("problem", F.coalesce(_failure(), "problem"))
 
 
-def decode_responses(responses: DataFrame, keep: list[str]) -> DataFrame:
-    """The records of all successful, readable responses, with their ``keep`` columns."""
-    return decode_pages(responses.where(succeeded()), keep)
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """A summary of every response, and the records of the successful, readable ones."""
+    return parse_pages(responses.withColumn("problem", _failure()))
+
+
+def summaries(parsed: DataFrame) -> DataFrame:
+    """What :func:`inspect_responses` gives, taken from the rows of :func:`parse_responses`."""
+    return parsed.where(~is_record()).drop("body", "record_no", *SOURCE_COLUMNS)
+
+
+def _failure() -> Column:
+    return F.when(~succeeded(), "request_failed")
 
 
 class Downloads:
-    """The downloads in a table of raw responses.
+    """The downloads in a table of responses, judged from one small, written row per response.
 
-    Bodies are checked once, where they lie; the downloads are judged from one small row per
-    response. ``stops`` tells for each download its ``outcome``, ``stop_page`` and ``reason``.
+    ``stops`` tells for each download its ``outcome``, ``stop_page`` and ``reason``.
     """
 
-    def __init__(self, responses: DataFrame) -> None:
-        self._responses = responses
-        self._inspected = materialize(inspect_responses(responses))
+    def __init__(self, inspected: DataFrame) -> None:
+        self._inspected = materialize(inspected)
         usable = self._inspected.where(succeeded() & (F.col("page_no") >= 0))
         self._pages = dedup_first(usable, ["fetch_id", "page_no"], ["response_id"])
         self.stops = materialize(self._find_stops())
@@ -54,11 +61,11 @@ class Downloads:
         rows_read = self._pages_read().groupBy("fetch_id").agg(F.sum("records").alias("rows_read"))
         return self.stops.join(rows_read, "fetch_id", "left").fillna(0, ["rows_read"])
 
-    def complete_records(self) -> DataFrame:
+    def complete_records(self, parsed: DataFrame) -> DataFrame:
         """The records of complete downloads, with ``fetch_id``, ``page_no`` and ``record_no``."""
         accepted = self._pages_read().where(F.col("outcome") == COMPLETE).select("response_id")
-        responses = self._responses.join(materialize(accepted), "response_id", "left_semi")
-        return decode_responses(responses, ["fetch_id", "page_no"])
+        records = parsed.where(is_record()).join(materialize(accepted), "response_id", "left_semi")
+        return records.select("fetch_id", "page_no", "record_no", *SOURCE_COLUMNS)
 
     def _pages_read(self) -> DataFrame:
         pages = salted_join(

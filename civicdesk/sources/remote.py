@@ -133,9 +133,8 @@ def _landed_rows(body: str, offset: int) -> pa.RecordBatch:
     records, layout = read_page(body, SOURCE_COLUMNS)
     if not records:
         return _stop_row(offset, _END)
-    fields = [record[place] for record in records for place in layout]
     positions, stops = range(offset, offset + len(records)), pa.nulls(len(records), pa.string())
-    texts = text_columns(fields, len(layout), MISSING_TOKENS)
+    texts = text_columns([(records, layout)], MISSING_TOKENS)
     return pa.record_batch([pa.array(positions), stops, *texts], schema=_LANDED)
 
 

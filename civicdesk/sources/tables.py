@@ -5,8 +5,6 @@ be the root of a store, whose published tables then serve as ``stored_requests``
 ``stored_agencies``.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from civicdesk.schema import INPUT_TABLES
@@ -53,8 +51,8 @@ def open_store(spark: SparkSession, data_dir: str, root: str | None) -> Store:
     """
     seeds = [path if Folder(spark, path).exists() else None for path in _seeds(data_dir)]
     store = Store.open(spark, output_folder(spark, root, "store"), *seeds)
-    if store.snapshot.version == 0 and (published := Snapshot.latest(spark, data_dir).tables):
-        return Store(replace(store.snapshot, tables=published))
+    if store.snapshot.version == 0 and (published := Snapshot.latest(spark, data_dir)).tables:
+        return store.seeded_from(published)
     return store
 
 

@@ -1,8 +1,9 @@
 """The request store: requests, the agency lookup and agency totals, always published together.
 
-A day's changes are few, but they fall all over the store. A load therefore only adds them to a
-small table of recent changes, which readers lay over the main table. Now and then that table is
-folded in. The main table is laid out by created month, and only months with changes are rewritten.
+The main table is laid out by created month, and a load rewrites only the months with changes. Even
+a few changes fall all over the store, though. A small load therefore only adds them to a table of
+recent changes, which readers lay over the main table. That table is folded in before its keys
+outgrow a broadcast, so reading the store never shuffles it.
 """
 
 from __future__ import annotations
@@ -17,11 +18,13 @@ from pyspark.sql.types import StructType
 
 from civicdesk.functions.dates import month_of_text
 from civicdesk.operators.aggregates import count_loaded
+from civicdesk.operators.dedup import union_pages
 from civicdesk.operators.joins import join_dimension
 from civicdesk.operators.merge import replace_keys, upsert, upsert_small
 from civicdesk.schema import (
     CREATED_DATE,
     KEY,
+    KEYLESS_SCHEMA,
     SOURCE_COLUMNS,
     TRACKED_AGENCY_SCHEMA,
     TRACKED_STORE_SCHEMA,
@@ -39,19 +42,37 @@ STAGING = "staging"
 KEYLESS = "keyless_rows"
 TOTAL = "total_count_by_agency"
 
+# The most that the keys of the recent changes may take in a hash table, and an entry's overhead.
+MAX_RECENT_KEY_BYTES = 128 * 2**20
+_ENTRY_BYTES = 64
+
 _WRITTEN_SINCE_FOLD = "rows_written_since_fold"
+_MAIN_ROWS = "main_rows"
+_RECENT_KEY_BYTES = "recent_key_bytes"
+_SIZE_NOTES = (_WRITTEN_SINCE_FOLD, _MAIN_ROWS, _RECENT_KEY_BYTES)
+
+_LAYOUTS = {
+    REQUESTS: TRACKED_STORE_SCHEMA,
+    RECENT_CHANGES: StructType(list(TRACKED_STORE_SCHEMA)).add("is_deleted", "boolean"),
+    AGENCIES: TRACKED_AGENCY_SCHEMA,
+    KEYLESS: KEYLESS_SCHEMA,
+}
 
 
 def agency_totals(requests: DataFrame, agencies: DataFrame) -> DataFrame:
     """Requests per agency code, the null code included, with the agency's name."""
     counts = requests.groupBy("agency").agg(F.count("*").cast("double").alias(TOTAL))
-    return join_dimension(counts, agencies, "agency").select("agency", "agency_name", TOTAL)
+    return _named(counts, agencies)
 
 
 def tracked_requests(version: Snapshot) -> DataFrame:
-    """The requests in force, with ``last_pulled_at`` and ``last_seq`` if they came from a pull."""
+    """The requests in force, with the pull or the download that each came from, if any."""
     main, recent = version.read(REQUESTS), version.find(RECENT_CHANGES)
-    return main if recent is None else replace_keys(main, *_keys_and_rows(recent))
+    if recent is None:
+        return main
+    keys, rows = _keys_and_rows(recent)
+    is_measured = _RECENT_KEY_BYTES in version.notes
+    return replace_keys(main, F.broadcast(keys) if is_measured else keys, rows)
 
 
 @dataclass(frozen=True)
@@ -80,12 +101,12 @@ class Store:
     @property
     def requests(self) -> DataFrame:
         """One row per request, with the 40 store columns."""
-        return tracked_requests(self.snapshot).drop("last_pulled_at", "last_seq")
+        return tracked_requests(self.snapshot).drop("last_pulled_at", "last_seq", "last_fetch_id")
 
     @property
     def agencies(self) -> DataFrame:
         """The name in force for each agency code."""
-        return self.snapshot.read(AGENCIES).drop("named_at")
+        return self.snapshot.read(AGENCIES).drop("named_at", "last_fetch_id")
 
     @property
     def agency_totals(self) -> DataFrame:
@@ -94,6 +115,11 @@ class Store:
             return self.snapshot.read(AGENCY_TOTALS)
         return agency_totals(self.requests, self.agencies)
 
+    def seeded_from(self, other: Snapshot) -> Store:
+        """This store with the content of another, which is used where it lies."""
+        sizes = {name: other.notes[name] for name in _SIZE_NOTES if name in other.notes}
+        return Store(replace(self.snapshot, tables=other.tables, notes=sizes))
+
     def emptied(self) -> Store:
         """This store without any content. Readers keep the old one until a load publishes."""
         return Store(replace(self.snapshot, tables=_first_tables(None, None), notes={}))
@@ -125,6 +151,11 @@ class Load:
 
     draft: Draft
 
+    def __post_init__(self) -> None:
+        # Columns that a table's files predate are read as null.
+        for name in _LAYOUTS.keys() & self.draft.tables.keys():
+            self.draft.tables[name] = self.draft.tables[name]._replace(schema=_LAYOUTS[name])
+
     def write_staging(self, fetched: DataFrame, winners: DataFrame) -> DataFrame:
         """Replace staging with the run's ``winners``, one per key, and read them back.
 
@@ -138,8 +169,17 @@ class Load:
         )
         return staged
 
-    def merge(self, rows: DataFrame, names: DataFrame, deleted: DataFrame | None = None) -> None:
-        """Upsert ``rows`` and agency ``names``, drop ``deleted`` keys and recount the totals."""
+    def merge(
+        self,
+        rows: DataFrame,
+        names: DataFrame,
+        deleted: DataFrame | None = None,
+        replaced: DataFrame | None = None,
+    ) -> None:
+        """Upsert ``rows`` and agency ``names``, drop ``deleted`` keys and renew the totals.
+
+        A caller that knows the ``agency`` of each stored row that is ``replaced`` spares a recount.
+        """
         changes = _in_layout(rows, TRACKED_STORE_SCHEMA).withColumn("is_deleted", F.lit(False))
         if deleted is not None:
             removals = deleted.select(KEY, F.lit(True).alias("is_deleted"))
@@ -151,13 +191,17 @@ class Load:
             lambda: self._write_changes(changes),
             lambda: self.draft.replace(AGENCIES, agencies),
         )
-        self.refresh_agency_totals()
+        if replaced is None or AGENCY_TOTALS not in self.draft.tables:
+            self.refresh_agency_totals()
+        else:
+            self._adjust_agency_totals(rows, replaced)
 
     def fold_in(self, recent: DataFrame) -> None:
         """Apply all ``recent`` changes to the main table."""
         self.draft.replace_keys(REQUESTS, *_keys_and_rows(recent), month_of_text(CREATED_DATE))
         self.draft.tables.pop(RECENT_CHANGES, None)
-        self.draft.notes.pop(_WRITTEN_SINCE_FOLD, None)
+        for note in _SIZE_NOTES:
+            self.draft.notes.pop(note, None)
 
     def refresh_agency_totals(self) -> None:
         """Recount the totals over the whole store."""
@@ -168,27 +212,53 @@ class Load:
         """Make the run's changes visible, all at once."""
         return Store(self.draft.publish())
 
+    def _adjust_agency_totals(self, gained: DataFrame, lost: DataFrame) -> None:
+        entries = union_pages(
+            self.draft.read(AGENCY_TOTALS).select("agency", TOTAL),
+            gained.select("agency", F.lit(1.0).alias(TOTAL)),
+            lost.select("agency", F.lit(-1.0).alias(TOTAL)),
+        )
+        counts = entries.groupBy("agency").agg(F.sum(TOTAL).alias(TOTAL)).where(F.col(TOTAL) > 0)
+        self.draft.replace(AGENCY_TOTALS, _named(counts, self.draft.read(AGENCIES)))
+
     def _write_changes(self, changes: DataFrame) -> None:
-        """Fold once rewriting the recent changes has cost as much as rewriting the main table."""
+        """Fold once the recent changes are too many, or have cost as much as a rewrite would."""
         draft, earlier = self.draft, self.draft.find(RECENT_CHANGES)
-        sized = [draft.read(REQUESTS), changes] + ([] if earlier is None else [earlier])
-        main_rows, *recent_rows = in_parallel(draft.spark, *[rows.count for rows in sized])
-        written = draft.notes.get(_WRITTEN_SINCE_FOLD, 0) + sum(recent_rows)
+        keys = union_pages(*[rows.select(KEY) for rows in (changes, earlier) if rows is not None])
+        sizes = keys.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(KEY) + _ENTRY_BYTES)))
+        main_rows, (recent_rows, key_bytes) = in_parallel(
+            draft.spark,
+            lambda: draft.notes.get(_MAIN_ROWS) or draft.read(REQUESTS).count(),
+            sizes.first,
+        )
+        written = draft.notes.get(_WRITTEN_SINCE_FOLD, 0) + recent_rows
         recent = upsert(earlier, changes, [KEY])
-        if written >= main_rows:
+        if written >= main_rows or key_bytes > MAX_RECENT_KEY_BYTES:
             self.fold_in(recent)
         else:
             draft.replace(RECENT_CHANGES, recent)
-            draft.notes[_WRITTEN_SINCE_FOLD] = written
+            draft.notes.update(zip(_SIZE_NOTES, (written, main_rows, key_bytes), strict=True))
 
     def _account_for(self, fetched: DataFrame) -> None:
         counts = count_loaded(fetched, KEY).first()
         self.draft.notes["last_load"] = counts.asDict()
         logger.info("Fetched %d rows, %d of them without a key.", counts.fetched, counts.keyless)
         if counts.keyless:
-            version = F.lit(self.draft.version).alias("store_version")
-            keyless = fetched.where(F.col(KEY).isNull()).select(version, *SOURCE_COLUMNS)
-            self.draft.append(KEYLESS, keyless)
+            self._set_aside(fetched.where(F.col(KEY).isNull()))
+
+    def _set_aside(self, keyless: DataFrame) -> None:
+        if "pulled_at" in keyless.columns:
+            self.draft.ensure_table(KEYLESS, KEYLESS_SCHEMA)
+            origin = ["pulled_at", "seq"]
+            keyless = keyless.dropDuplicates(origin).join(self.draft.read(KEYLESS), origin, "anti")
+        else:
+            keyless = keyless.select(*SOURCE_COLUMNS)
+        versioned = keyless.withColumn("store_version", F.lit(self.draft.version))
+        self.draft.append(KEYLESS, _in_layout(versioned, KEYLESS_SCHEMA))
+
+
+def _named(counts: DataFrame, agencies: DataFrame) -> DataFrame:
+    return join_dimension(counts, agencies, "agency").select("agency", "agency_name", TOTAL)
 
 
 def _first_tables(requests: str | None, agencies: str | None) -> dict[str, Table]:

@@ -126,13 +126,19 @@ class Draft(Snapshot):
         return self.read(name)
 
     def split(
-        self, folder: str, rows: DataFrame, table: Column, schemas: Mapping[str, StructType]
+        self,
+        folder: str,
+        rows: DataFrame,
+        table: Column,
+        schemas: Mapping[str, StructType],
+        append: bool = False,
     ) -> None:
-        """Replace several tables in one pass, sending each row to the one that ``table`` names."""
+        """Replace or extend several tables in one pass; ``table`` names the one for each row."""
         written = self._write(folder, rows, table, rebalance=False)
         for name, schema in schemas.items():
-            parts = tuple(Part(part.path) for part in written if part.label == name)
-            self.tables[name] = Table(schema, parts)
+            earlier = self.parts(name) if append and name in self.tables else []
+            added = [Part(part.path) for part in written if part.label == name]
+            self.tables[name] = Table(schema, (*earlier, *added))
 
     def replace_files(self, name: str, schema: StructType, write: Callable[[str], None]) -> str:
         """Replace a table with the files that ``write`` puts in a new folder; return the folder."""
@@ -163,13 +169,16 @@ class Draft(Snapshot):
         move to another label.
         """
         self.ensure_table(name, rows.schema)
-        touched = {None}
+        touched: set[str] = set()
         if labelled := self.parts(name, lambda value: value is not None):
             hit = self.read(name, labelled).join(keys, keys.columns, "left_semi")
-            touched.update(row[0] for row in hit.select(_or_no_label(label)).distinct().collect())
-        outdated = self.parts(name, lambda value: value in touched)
-        merged = replace_keys(self.read(name, outdated), keys, rows) if outdated else rows
-        self.replace_parts(name, outdated, merged, label)
+            touched = _labels(hit, label)
+        self._rewrite(name, touched, keys, rows, label)
+
+    def revise(self, name: str, keys: DataFrame, rows: DataFrame, label: Column) -> None:
+        """Like :meth:`replace_keys`, for ``keys`` that tell their label: no other part is read."""
+        self.ensure_table(name, rows.schema)
+        self._rewrite(name, _labels(keys, label) if self.parts(name) else set(), keys, rows, label)
 
     def publish(self) -> Snapshot:
         """Make all changes visible at once."""
@@ -187,6 +196,13 @@ class Draft(Snapshot):
             ) from taken
         return _from_listing(self.spark, self.root, listing)
 
+    def _rewrite(
+        self, name: str, touched: set[str], keys: DataFrame, rows: DataFrame, label: Column
+    ) -> None:
+        outdated = self.parts(name, lambda value: value is None or value in touched)
+        merged = replace_keys(self.read(name, outdated), keys, rows) if outdated else rows
+        self.replace_parts(name, outdated, merged, label)
+
     def _portable(self, path: str) -> str:
         """Own folders are listed relative to the root, so that it can be moved or copied."""
         if path.startswith(f"{self.root}/"):
@@ -241,5 +257,9 @@ def _from_listing(spark: SparkSession, root: str, text: str) -> Snapshot:
     return Snapshot(spark, root, listing["version"], tables, listing["notes"])
 
 
+def _labels(rows: DataFrame, label: Column) -> set[str]:
+    return {row[0] for row in rows.select(_or_no_label(label)).distinct().collect()}
+
+
 def _or_no_label(label: Column) -> Column:
     return F.coalesce(label, F.lit(NO_LABEL))

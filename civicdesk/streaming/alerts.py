@@ -7,34 +7,33 @@ from pyspark.sql import functions as F
 
 from civicdesk.functions.dates import days_between, month_label, parse_timestamp, wall_clock
 from civicdesk.functions.requests import contradicts_status, is_non_closed, recency
-from civicdesk.operators.dedup import distinct_rows
+from civicdesk.operators.dedup import union_pages
 from civicdesk.operators.filters import filter_not_null
 from civicdesk.schema import CLOSED_DATE, DUE_DATE, KEY
-from civicdesk.sources.pulls import sightings
-from civicdesk.storage.versions import Draft
-from civicdesk.streaming.runner import PublishedStream, append_to_log
+from civicdesk.storage.versions import Draft, Snapshot
+from civicdesk.streaming.runner import PublishedStream
+from civicdesk.streaming.sightings import AFTER, BEFORE, revised_sightings
 
 MISMATCH_SPELLS = "mismatch_spells"
-OVERDUE_ALERTS = "overdue_alerts"
-_SIGHTINGS = "sightings"
+ALERT_EVENTS = "alert_events"
 _DEADLINES = "open_deadlines"
 
 
 def mismatch_stream(pulls: DataFrame, root: str) -> PublishedStream:
     """Keep in ``mismatch_spells`` each stretch in which a status contradicted the closed date.
 
-    A late row can split, extend or end any earlier spell, so a batch works out the spells of the
-    requests it mentions afresh from their logged sightings. Other requests' spells stay.
+    A late row can split, extend or end any earlier spell, so a batch works out the old and new
+    spells of the requests it changes. Only months with an outdated spell are rewritten.
     """
 
-    def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        keys = distinct_rows(append_to_log(draft, _SIGHTINGS, sightings(batch), sightings), [KEY])
-        histories = sightings(draft.read(_SIGHTINGS).join(keys, KEY, "left_semi"))
-        draft.replace_keys(MISMATCH_SPELLS, keys, spells(histories), month_label("raised_at"))
+    def apply_batch(draft: Draft, revised: DataFrame) -> None:
+        old, new = (spells(revised.where(F.col("sign") == side)) for side in (BEFORE, AFTER))
+        outdated = old.subtract(new).select(KEY, "raised_at")
+        draft.revise(MISMATCH_SPELLS, outdated, new.subtract(old), month_label("raised_at"))
 
     contradictory = contradicts_status(CLOSED_DATE).eqNullSafe(True).alias("contradictory")
     rows = pulls.select(KEY, "pulled_at", "seq", "agency", "status", contradictory)
-    return PublishedStream(MISMATCH_SPELLS, rows, root, apply_batch)
+    return PublishedStream(MISMATCH_SPELLS, revised_sightings(rows), root, apply_batch)
 
 
 def spells(sighted: DataFrame) -> DataFrame:
@@ -57,23 +56,31 @@ def spells(sighted: DataFrame) -> DataFrame:
 
 
 def overdue_stream(pulls: DataFrame, root: str) -> PublishedStream:
-    """Keep in ``overdue_alerts`` the non-closed requests whose due date the pulls have passed.
+    """Write to ``alert_events`` when a non-closed request falls overdue, and when it no longer is.
 
     The clock is the time of the latest pull. Open deadlines are kept by due month, and each batch
-    reads only the months up to the clock, so a request falls due even without news of it.
+    looks at the months that the clock went through, so a request falls due even without news of it.
     """
 
     def apply_batch(draft: Draft, changed: DataFrame) -> None:
-        latest = changed.agg(F.max("last_pulled_at")).first()[0] or datetime.min
-        draft.notes["clock"] = max(latest.isoformat(), draft.notes.get("clock", ""))
-        clock = wall_clock(datetime.fromisoformat(draft.notes["clock"]))
-
+        earlier = _clock(draft)
+        clock = max(earlier, changed.agg(F.max("last_pulled_at")).first()[0] or earlier)
+        keys = changed.select(KEY)
         deadlines = filter_not_null(changed, [KEY, "due_at"]).where(is_non_closed())
-        draft.replace_keys(_DEADLINES, changed.select(KEY), deadlines, month_label("due_at"))
-        reached = draft.parts(_DEADLINES, lambda month: month <= draft.notes["clock"])
-        overdue = draft.read(_DEADLINES, reached).where(F.col("due_at") < clock)
-        alerts = overdue.withColumn("days_overdue", days_between("due_at", clock))
-        draft.replace(OVERDUE_ALERTS, alerts)
+        draft.ensure_table(_DEADLINES, deadlines.schema)
+
+        lapsed = _due_between(draft, earlier, clock).join(keys, KEY, "left_anti")
+        were_overdue = _due_between(draft, datetime.min, earlier).join(keys, KEY, "left_semi")
+        are_overdue = deadlines.where(F.col("due_at") < wall_clock(clock))
+        raised = union_pages(lapsed, are_overdue.join(were_overdue, KEY, "left_anti"))
+        withdrawn = were_overdue.join(are_overdue, KEY, "left_anti")
+        events = union_pages(
+            raised.withColumn("event", F.lit("raised")),
+            withdrawn.withColumn("event", F.lit("withdrawn")),
+        )
+        draft.append(ALERT_EVENTS, events.withColumn("clock", wall_clock(clock)))
+        draft.replace_keys(_DEADLINES, keys, deadlines, month_label("due_at"))
+        draft.notes["clock"] = clock.isoformat()
 
     # Keyless rows stay in as one group: they raise no alert, but they advance the clock.
     state = F.max_by(F.struct("agency", "status", DUE_DATE, "pulled_at"), recency()).alias("state")
@@ -85,4 +92,23 @@ def overdue_stream(pulls: DataFrame, root: str) -> PublishedStream:
         parse_timestamp(DUE_DATE).alias("due_at"),
         F.col("pulled_at").alias("last_pulled_at"),
     )
-    return PublishedStream(OVERDUE_ALERTS, rows, root, apply_batch, output_mode="update")
+    return PublishedStream("overdue_alerts", rows, root, apply_batch, output_mode="update")
+
+
+def overdue_alerts(published: Snapshot) -> DataFrame:
+    """The alerts in force, with ``days_overdue`` by the published clock."""
+    clock = _clock(published)
+    overdue = _due_between(published, datetime.min, clock)
+    return overdue.withColumn("days_overdue", days_between("due_at", wall_clock(clock)))
+
+
+def _clock(version: Snapshot) -> datetime:
+    return datetime.fromisoformat(version.notes.get("clock", datetime.min.isoformat()))
+
+
+def _due_between(version: Snapshot, start: datetime, end: datetime) -> DataFrame:
+    """The open deadlines from ``start`` up to but not including ``end``."""
+    first, last = start.isoformat()[:7], end.isoformat()[:7]
+    deadlines = version.read(_DEADLINES, version.parts(_DEADLINES, lambda m: first <= m <= last))
+    due_at = F.col("due_at")
+    return deadlines.where((due_at >= wall_clock(start)) & (due_at < wall_clock(end)))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicdesk.plans.loads.landed import merge_pulls
-from civicdesk.schema import KEY
-from civicdesk.session import in_parallel
-from civicdesk.sources.downloads import decode_responses, inspect_responses, succeeded
+from civicdesk.schema import KEY, RECORD_SCHEMA
+from civicdesk.sources.csv_text import is_record
+from civicdesk.sources.downloads import parse_responses, succeeded, summaries
 from civicdesk.storage.store import Load, Store
 from civicdesk.storage.versions import Draft, Snapshot
 from civicdesk.streaming.runner import PublishedStream
@@ -24,7 +24,8 @@ def upsert_stream(pulls: DataFrame, store: Store) -> PublishedStream:
     """
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        draft.tables = store.snapshot.tables | draft.tables
+        if draft.version == 1:
+            draft.tables, draft.notes = dict(store.snapshot.tables), dict(store.snapshot.notes)
         merge_pulls(Load(draft), batch)
 
     return PublishedStream("upsert_requests", pulls, store.snapshot.root, apply_batch)
@@ -38,15 +39,22 @@ def page_stream(responses: DataFrame, root: str) -> PublishedStream:
     """
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        def note_responses() -> None:
-            noted = draft.append(RESPONSES, inspect_responses(batch))
-            problems = noted.where(F.col("problem").isNotNull()).select("response_id", "problem")
-            draft.append(QUARANTINE, batch.join(problems, "response_id"))
-
-        records = decode_responses(batch, ["response_id"])
-        in_parallel(draft.spark, note_responses, lambda: draft.append(RAW_RECORDS, records))
-
-    return PublishedStream("ingest_pages", responses, root, apply_batch)
+        parsed, table = parse_responses(batch), F.col("table")
+        tables = (
+            F.when(is_record(), F.lit([RAW_RECORDS]))
+            .when(F.col("problem").isNull(), F.lit([RESPONSES]))
+            .otherwise(F.lit([RESPONSES, QUARANTINE]))
+        )
+        routed = parsed.withColumn("table", F.explode(tables))
+        layouts = {
+            RAW_RECORDS: RECORD_SCHEMA,
+            RESPONSES: summaries(parsed).schema,
+            QUARANTINE: parsed.select(*batch.columns, "problem").schema,
+        }
+        body = F.when(table == QUARANTINE, F.col("body"))
+        draft.split("pages", routed.withColumn("body", body), table, layouts, append=True)
+
+    return PublishedStream("ingest_pages", responses, root, apply_batch, reads_once=True)
 
 
 def ingest_report(published: Snapshot) -> DataFrame:

@@ -27,7 +27,7 @@ def stream_upsert_requests(
     """Keep the store current by upserting pulled rows, even when they land late or twice."""
     stream = ingest.upsert_stream(_pulls(spark, data_dir), open_store(spark, data_dir, store))
     requests = tracked_requests(stream.catch_up())
-    return requests.drop("last_pulled_at").withColumnRenamed("last_seq", "seq")
+    return requests.drop("last_pulled_at", "last_fetch_id").withColumnRenamed("last_seq", "seq")
 
 
 def stream_open_backlog(
@@ -70,7 +70,7 @@ def stream_overdue_alerts(
 ) -> DataFrame:
     """Flag requests as they pass their due date unclosed, even if no new row mentions them."""
     stream = alerts.overdue_stream(_pulls(spark, data_dir), output_folder(spark, output, "overdue"))
-    return stream.catch_up().read(alerts.OVERDUE_ALERTS)
+    return alerts.overdue_alerts(stream.catch_up())
 
 
 def _pulls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +15,6 @@ from civicdesk.storage.versions import Draft, Snapshot
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# A log is compacted once it has been appended to this many times.
-_MAX_LOG_PARTS = 32
-
 
 @dataclass(frozen=True)
 class PublishedStream:
@@ -32,6 +29,8 @@ class PublishedStream:
     root: str
     apply_batch: Callable[[Draft, DataFrame], None]
     output_mode: str = "append"
+    # A stream without state whose batches are read only once needs no copy of them.
+    reads_once: bool = False
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume: a batch ``every`` interval, or else only until all that landed is in."""
@@ -59,7 +58,7 @@ class PublishedStream:
         """Apply and publish one batch, unless that was done before."""
         spark = self.rows.sparkSession
         # Writing the batch down runs its stateful operators once and to the end, also on a replay.
-        with materialized(batch, spark) as rows:
+        with nullcontext(batch) if self.reads_once else materialized(batch, spark) as rows:
             draft = Snapshot.latest(spark, self.root).draft()
             if batch_id > draft.notes.get(self._progress, -math.inf):
                 self.apply_batch(draft, rows)
@@ -71,18 +70,6 @@ class PublishedStream:
         return f"last_batch:{self.name}"
 
 
-def append_to_log(
-    draft: Draft, name: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Append ``rows`` to a table of state and read them back; now and then ``compact`` it first.
-
-    A batch touches keys all over such a table, so updating it in place would rewrite all of it.
-    """
-    if name in draft.tables and len(draft.parts(name)) >= _MAX_LOG_PARTS:
-        draft.replace(name, compact(draft.read(name)))
-    return draft.append(name, rows)
-
-
 @contextmanager
 def _state_off_heap(spark: SparkSession) -> Iterator[None]:
     """Start queries with RocksDB state unless the session has chosen: this state only grows."""

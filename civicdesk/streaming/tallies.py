@@ -5,23 +5,22 @@ from pyspark.sql import functions as F
 
 from civicdesk.functions.dates import days_between, month_label, parse_timestamp
 from civicdesk.functions.numbers import percent_of
-from civicdesk.functions.requests import has_borough, is_non_closed, recency
+from civicdesk.functions.requests import has_borough, is_non_closed
 from civicdesk.operators.aggregates import count_by
-from civicdesk.operators.dedup import distinct_rows, distinct_stream
+from civicdesk.operators.dedup import distinct_stream
 from civicdesk.operators.filters import filter_not_null
 from civicdesk.operators.joins import join_dimension
-from civicdesk.operators.projection import compute_once, fan_out
+from civicdesk.operators.projection import compute_once
 from civicdesk.plans.facts import with_created_at, with_day
 from civicdesk.plans.reports.monthly import with_rate
 from civicdesk.schema import CLOSED_DATE, KEY
-from civicdesk.sources.pulls import latest_sightings
 from civicdesk.storage.versions import Draft
-from civicdesk.streaming.runner import PublishedStream, append_to_log
+from civicdesk.streaming.runner import PublishedStream
+from civicdesk.streaming.sightings import revised_sightings
 
 DAILY_PER_CAPITA = "daily_per_capita"
 ROLLING_TIME_TO_CLOSE = "rolling_time_to_close"
 LIVE_BACKLOG = "live_backlog"
-_STATES = "request_states"
 _STATUS_COUNTS = "status_counts"
 
 
@@ -51,40 +50,22 @@ def backlog_stream(pulls: DataFrame, agencies: DataFrame, root: str) -> Publishe
     """Keep the non-closed requests per agency and status current, in ``live_backlog``.
 
     A request's new state adds one to its group and takes one from the group it was in, so a batch
-    writes only the states it changes and the small table of counts.
+    touches only the states that it changes and the small table of counts.
     """
 
-    def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        moves = append_to_log(draft, _STATES, _moves(batch, draft.find(_STATES)), latest_sightings)
-        steps = moves.select(
-            fan_out(
-                {"state": F.col("state"), "requests": F.lit(1)},
-                {"state": F.col("previous"), "requests": F.lit(-1)},
-            )
-        )
-        entries = filter_not_null(steps, ["state"]).select("state.*", "requests")
+    def apply_batch(draft: Draft, revised: DataFrame) -> None:
+        entries = revised.select("agency", "status", F.col("sign").alias("requests"))
         if _STATUS_COUNTS in draft.tables:
             entries = entries.unionByName(draft.read(_STATUS_COUNTS))
         summed = entries.groupBy("agency", "status").agg(F.sum("requests").alias("requests"))
         counts = draft.replace(_STATUS_COUNTS, summed.where(F.col("requests") > 0))
         draft.replace(LIVE_BACKLOG, _backlog(counts, agencies))
 
-    states = pulls.select(KEY, "pulled_at", "seq", F.struct("agency", "status").alias("state"))
+    rows = pulls.select(KEY, "pulled_at", "seq", "agency", "status")
+    states = revised_sightings(rows, only_latest=True)
     return PublishedStream(LIVE_BACKLOG, states, root, apply_batch)
 
 
-def _moves(batch: DataFrame, log: DataFrame | None) -> DataFrame:
-    """The batch's states that supersede the logged ones, each with the ``previous`` state."""
-    keys = distinct_rows(batch, [KEY])
-    logged = batch.limit(0) if log is None else log.join(keys, KEY, "left_semi")
-    before = latest_sightings(logged).select(
-        KEY, recency().alias("_recency"), F.col("state").alias("previous")
-    )
-    compared = latest_sightings(batch).join(before, KEY, "left")
-    is_newer = F.col("_recency").isNull() | (recency() > F.col("_recency"))
-    return compared.where(is_newer).drop("_recency")
-
-
 def _backlog(counts: DataFrame, agencies: DataFrame) -> DataFrame:
     total = F.sum("requests").over(Window.partitionBy("agency"))
     waiting = counts.withColumn("agency_total", total).where(is_non_closed())
@@ -102,6 +83,6 @@ def _updating(name: str, aggregated: DataFrame, root: str, day: str, group: str)
     """Upsert the rows that each batch changes in a streaming aggregate, month by month."""
 
     def apply_batch(draft: Draft, changed: DataFrame) -> None:
-        draft.replace_keys(name, changed.select(day, group), changed, month_label(day))
+        draft.revise(name, changed.select(day, group), changed, month_label(day))
 
     return PublishedStream(name, aggregated, root, apply_batch, output_mode="update")

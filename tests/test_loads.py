@@ -16,12 +16,21 @@ from civicdesk.plans.loads.refresh import (
     resync,
     table_source,
 )
+from civicdesk.plans.reports.jobs import open_backlog
 from civicdesk.schema import SOURCE_COLUMNS, STORE_COLUMNS
 from civicdesk.sources.remote import PagedSource, PageFetchError
 from civicdesk.sources.tables import open_store, read_table
-from civicdesk.storage.store import KEYLESS, RECENT_CHANGES, STAGING, Load, Store
+from civicdesk.storage.store import KEYLESS, RECENT_CHANGES, STAGING, Load, Store, agency_totals
 from tests import plain_pages
-from tests.support import assert_matches_definition, assert_same_rows, frame, table_rows
+from tests.odd_tables import csv_page
+from tests.support import (
+    assert_matches_definition,
+    assert_same_rows,
+    configured,
+    frame,
+    plan_of,
+    table_rows,
+)
 
 RUN_DATE = date(2025, 10, 1)
 
@@ -242,3 +251,37 @@ def test_late_rows_of_old_pulls_are_applied_without_undoing_newer_ones(spark, od
     landed.catch_up(open_store(spark, odd, str(tmp_path)), punctual)
     result = jobs.load_daily_pulls(spark, odd, store=str(tmp_path))
     assert_matches_definition(result, "resume_daily_loads", odd)
+
+    store = Store.open(spark, str(tmp_path))
+    assert_same_rows(store.agency_totals, agency_totals(store.requests, store.agencies))
+    keyless = {(r["seq"],) for r in table_rows(odd, "pulled_requests") if r["unique_key"] is None}
+    assert_same_rows(store.snapshot.read(KEYLESS).select("seq"), keyless)
+
+
+def test_a_download_completed_late_yields_to_those_after_it(spark, tmp_path):
+    def page(response_id: int, fetch_id: int, page_no: int, *rows: dict) -> dict:
+        ids = {"response_id": response_id, "fetch_id": fetch_id, "page_no": page_no}
+        return ids | {"http_status": 200, "body": csv_page(list(rows))}
+
+    def load(root: str, pages: list[dict]) -> Store:
+        store = Store.open(spark, str(tmp_path / root))
+        return landed.load_downloads(store, frame(spark, "csv_pages", pages))
+
+    old = request("k", "2025-01-01", name="Old"), request("only old", "2025-01-01", agency="B")
+    new = request("k", "2025-01-01", name="New", status="Closed")
+    pages = [page(1, 1, 0, *old), page(2, 2, 0, new), page(3, 2, 1), page(4, 1, 1)]
+    load("in two runs", pages[:-1])
+    for store in (load("in two runs", pages), load("at once", pages)):
+        statuses = store.requests.select("unique_key", "status")
+        assert_same_rows(statuses, [("k", "Closed"), ("only old", "Open")])
+        assert_same_rows(store.agency_totals, [("A", "New", 1.0), ("B", "Alpha", 1.0)])
+
+
+@pytest.mark.parametrize("fits", [True, False], ids=["small load", "beyond a broadcast"])
+def test_a_refreshed_store_is_read_without_shuffling_it(spark, sample, tmp_path, monkeypatch, fits):
+    monkeypatch.setattr("civicdesk.storage.store.MAX_RECENT_KEY_BYTES", 2**20 if fits else 100)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        requests = jobs.incremental_load(spark, sample, store=str(tmp_path))
+        plan = plan_of(open_backlog(spark, str(tmp_path)))
+    assert "hashpartitioning(unique_key" not in plan and ("LeftAnti" in plan) == fits
+    assert_matches_definition(requests, "incremental_load", sample)

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from civicdesk.schema import SOURCE_COLUMNS
 from civicdesk.sources.tables import stream_table
 from civicdesk.storage.versions import Draft, Snapshot
-from civicdesk.streaming import alerts, ingest, jobs, runner
+from civicdesk.streaming import alerts, ingest, jobs
 from tests import plain_pages
 from tests.support import arrow_table, assert_matches_definition, assert_same_rows, table_rows
 
@@ -40,7 +40,6 @@ def run_with_stops(spark, job, table: str, data_dir: str, folder: Path, monkeypa
     def stop_after(draft):
         stop_before(publish(draft))
 
-    monkeypatch.setattr(runner, "_MAX_LOG_PARTS", 2)
     land(0)
     run()
     land(1)
@@ -105,7 +104,7 @@ def test_a_running_stream_flags_a_request_without_news_of_it(spark, tmp_path):
     landing, root = tmp_path / "pulled_requests.parquet", str(tmp_path / "output")
     landing.mkdir()
     waiting = {"unique_key": "1", "status": "Open", "due_date": "2025-09-03T00:00:00"}
-    pulls = {2: waiting, 3: {}, 5: {}, 6: waiting | {"status": "Closed"}}
+    pulls = {2: waiting, 3: {}, 5: {}, 6: waiting, 7: waiting | {"status": "Closed"}}
     overdue = {}
     stream = alerts.overdue_stream(stream_table(spark, str(tmp_path), "pulled_requests"), root)
     query = stream.start(every="100 milliseconds")
@@ -117,11 +116,13 @@ def test_a_running_stream_flags_a_request_without_news_of_it(spark, tmp_path):
             # The first wait may be ended by a look at the folder that began before the file landed.
             query.processAllAvailable()
             query.processAllAvailable()
-            raised = Snapshot.latest(spark, root).read(alerts.OVERDUE_ALERTS).collect()
+            raised = alerts.overdue_alerts(Snapshot.latest(spark, root)).collect()
             overdue[day] = [alert.days_overdue for alert in raised]
     finally:
         query.stop()
-    assert overdue == {2: [], 3: [], 5: [2.0], 6: []}
+    assert overdue == {2: [], 3: [], 5: [2.0], 6: [3.0], 7: []}
+    events = Snapshot.latest(spark, root).read(alerts.ALERT_EVENTS).select("event", "clock")
+    assert {clock.day: event for event, clock in events.collect()} == {5: "raised", 7: "withdrawn"}
 
 
 def test_a_stream_with_nothing_landed_has_an_empty_result(spark, tmp_path):
