@@ -1,21 +1,19 @@
 """Which durations are left out of averages, and why."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicdesk.defaults import TAIL_PERCENTILE
 from civicdesk.functions.requests import elapsed_days
 from civicdesk.operators.aggregates import count_by
+from civicdesk.operators.dedup import union_pages
 from civicdesk.operators.filters import filter_not_null
-from civicdesk.operators.joins import join_dimension
+from civicdesk.operators.joins import join_dimension, join_lookup
 from civicdesk.operators.percentiles import exact_percentile
 from civicdesk.operators.projection import compute_once
 from civicdesk.plans.facts import durations, named_durations
 from civicdesk.schema import CLOSED_DATE, CREATED_DATE
-from civicdesk.storage.scratch import materialize
-
-# Up to this many agencies, their statistics (some 100 bytes each) are broadcast.
-_MAX_BROADCAST_AGENCIES = 100_000
+from civicdesk.storage.scratch import materialize, release
 
 
 def exclusions(
@@ -40,9 +38,11 @@ def sigma_clipped(requests: DataFrame, deviations: float = 3.0, max_passes: int
     """Per agency: its durations after repeatedly dropping those far from the mean of the rest.
 
     What remains of an agency is always an interval, so no pass writes or shuffles durations. It
-    scans the same two columns and narrows one row of statistics per agency.
+    scans the same narrow table and narrows one row of statistics per agency. An agency leaves the
+    passes as soon as its extremes show that another would drop nothing.
     """
-    values = materialize(durations(filter_not_null(requests, ["agency"])).select("agency", "days"))
+    timed = durations(filter_not_null(requests, ["agency"]))
+    values = materialize(timed.select("agency", "days", F.hash(CREATED_DATE).alias("salt")))
     days = F.col("days")
     statistics = [
         F.count("*").alias("kept"),
@@ -56,22 +56,23 @@ def sigma_clipped(requests: DataFrame, deviations: float = 3.0, max_passes: int
             *statistics, F.count("*").alias("total"), F.lit(0).alias("rounds")
         )
     )
-    is_small = remaining.count() <= _MAX_BROADCAST_AGENCIES
 
-    is_near = F.abs(days - F.col("avg_days")) <= deviations * F.col("std_days")
-    all_equal = F.col("min_days") == F.col("max_days")
-    stays = days.between(F.col("min_days"), F.col("max_days")) & (is_near | all_equal)
-    dropped_any = (F.count("*") < F.max("kept")).cast("int")
-    for _ in range(max_passes):
-        bounded = values.join(F.broadcast(remaining) if is_small else remaining, "agency")
-        remaining = (
-            bounded.where(stays)
+    def is_near(value: Column) -> Column:
+        return F.abs(value - F.col("avg_days")) <= deviations * F.col("std_days")
+
+    lowest, highest = F.col("min_days"), F.col("max_days")
+    is_settled = (lowest == highest) | (is_near(lowest) & is_near(highest))
+    settled = []
+    while len(settled) < max_passes and not remaining.where(~is_settled).isEmpty():
+        settled.append(remaining.where(is_settled))
+        remaining = materialize(
+            join_lookup(values, remaining.where(~is_settled), "agency", "salt")
+            .where(days.between(lowest, highest) & is_near(days))
             .groupBy("agency")
-            .agg(
-                *statistics,
-                F.max("total").alias("total"),
-                (F.max("rounds") + dropped_any).alias("rounds"),
-            )
+            .agg(*statistics, F.max("total").alias("total"), F.lit(len(settled)).alias("rounds"))
         )
+    release(values)
     dropped = (F.col("total") - F.col("kept")).alias("dropped")
-    return remaining.select("agency", "rounds", "kept", dropped, "avg_days", "std_days", "max_days")
+    return union_pages(*settled, remaining).select(
+        "agency", "rounds", "kept", dropped, "avg_days", "std_days", "max_days"
+    )

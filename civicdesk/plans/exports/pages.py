@@ -1,29 +1,54 @@
 """The store as offset-and-limit CSV pages, in the source's own layout."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator, Sequence
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from civicdesk.defaults import PAGE_SIZE
-from civicdesk.operators.joins import join_dimension
+from civicdesk.functions.columns import array_literal
+from civicdesk.operators.joins import join_lookup
 from civicdesk.operators.ordering import with_position
 from civicdesk.schema import KEY, SOURCE_COLUMNS, SOURCE_SCHEMA
 from civicdesk.sources.csv_files import read_csv, write_csv
 
 PAGED_SCHEMA = StructType([*SOURCE_SCHEMA, StructField("page_offset", LongType())])
 
+# The first keys of so many pages go into one plan; a larger export takes several.
+_PAGES_PER_WRITE = 200_000
+
 
 def write_pages(
     requests: DataFrame, agencies: DataFrame, folder: str, page_size: int = PAGE_SIZE
 ) -> None:
     """Write the requests in key order, as one CSV file per ``page_offset=<n>`` subfolder."""
-    position = F.col("position")
-    offsets = with_position(requests.select(KEY), [KEY]).select(
-        KEY, (position - position % page_size).alias("page_offset")
-    )
-    paged = join_dimension(requests.join(offsets, KEY), agencies, "agency")
-    in_order = paged.repartition("page_offset").sortWithinPartitions("page_offset", KEY)
-    write_csv(in_order.select(*SOURCE_COLUMNS, "page_offset"), folder, ["page_offset"])
+    for rows in paged_ranges(requests, agencies, page_size):
+        write_csv(rows, folder, ["page_offset"], mode="append")
+
+
+def paged_ranges(requests: DataFrame, agencies: DataFrame, page_size: int) -> Iterator[DataFrame]:
+    """Consecutive ranges of the requests, with each page sorted and in one partition.
+
+    Sorting the keys alone gives each page's first key. Every row finds its page among these, so
+    whole rows are shuffled only once.
+    """
+    position, key = F.col("position"), F.col(KEY)
+    openings = with_position(requests.select(KEY), [KEY]).where(position % page_size == 0)
+    named = join_lookup(requests, agencies, "agency", KEY, "left")
+    span = _PAGES_PER_WRITE * page_size
+    for start in count(0, span):
+        in_range = openings.where(position.between(start, start + span))
+        firsts = sorted(row[KEY] for row in in_range.collect())
+        is_last = len(firsts) <= _PAGES_PER_WRITE
+        rows = named.where(key >= firsts[0]) if start else named
+        rows = rows if is_last else rows.where(key < firsts[-1])
+        offset = (start + _page_of(key, firsts) * page_size).alias("page_offset")
+        paged = rows.select(*SOURCE_COLUMNS, offset)
+        yield paged.repartition("page_offset").sortWithinPartitions("page_offset", KEY)
+        if is_last:
+            return
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,3 +59,14 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
     place = F.row_number().over(Window.partitionBy("page_offset").orderBy("record_no")) - 1
     return records.withColumn("record_no", place.cast("bigint"))
+
+
+def _page_of(key: Column, firsts: Sequence[str]) -> Column:
+    """The place of the last of the sorted ``firsts`` that isn't above ``key``, by binary search."""
+    bounds = array_literal(firsts, "string")
+    steps = [2**power for power in reversed(range(len(firsts).bit_length()))]
+
+    def advance(page: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, page + step) <= key, page + step).otherwise(page)
+
+    return F.aggregate(array_literal(steps, "int"), F.lit(0), advance).cast("bigint")

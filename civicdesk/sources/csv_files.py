@@ -1,6 +1,7 @@
 """Reading and writing CSV files."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,19 +26,25 @@ def read_request_csv(
 ) -> DataFrame:
     """Read saved pages of the source, one page per file: ``file``, ``record_no`` and 41 columns.
 
-    Each file's columns are bound by its own header. An unreadable file fails the read.
+    Each file's columns are bound by its own header, which may follow a byte-order mark. An
+    unreadable file fails the read.
     """
     files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").alias("body")
+        F.col("_metadata.file_path").alias("file"),
+        F.regexp_replace("value", r"\A\uFEFF", "").alias("body"),
     )
     return decode_pages(files, ["file"], missing_tokens=missing_tokens, strict=True)
 
 
 def write_csv(
-    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), records_per_file: int = 0
+    rows: DataFrame,
+    folder: str,
+    partition_by: Sequence[str] = (),
+    records_per_file: int = 0,
+    mode: Literal["error", "append"] = "error",
 ) -> None:
-    """Write headered CSV files into a new ``folder``; by default, of any number of records."""
-    writer = rows.write.options(**_VERBATIM, maxRecordsPerFile=records_per_file)
+    """Write headered CSV files; by default into a new ``folder``, and of any number of records."""
+    writer = rows.write.mode(mode).options(**_VERBATIM, maxRecordsPerFile=records_per_file)
     writer.partitionBy(*partition_by).csv(folder)
 
 

@@ -8,9 +8,11 @@ from pyspark.sql.types import StructType
 
 from civicdesk.plans.loads import jobs
 from civicdesk.schema import SOURCE_COLUMNS
+from civicdesk.sources import csv_text
 from civicdesk.sources.csv_files import read_request_csv
 from civicdesk.sources.csv_text import check_pages, decode_pages
 from civicdesk.storage.versions import Snapshot
+from civicdesk.streaming.jobs import stream_ingest_csv_pages
 from tests import plain_pages
 from tests.odd_tables import csv_page
 from tests.support import assert_same_rows, table_rows, tuples, values
@@ -96,9 +98,9 @@ def test_download_outcomes_equal_brute_force(spark, data_dir):
     assert_same_rows(jobs.fetch_outcomes(spark, data_dir), expected)
 
 
-def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
+def test_each_file_is_bound_by_its_own_header_after_any_byte_order_mark(spark, tmp_path):
     row = {"unique_key": "1", "incident_zip": "00083", "latitude": "north", "city": "N/A"}
-    (tmp_path / "0.csv").write_text(csv_page([row]), newline="")
+    (tmp_path / "0.csv").write_text("\ufeff" + csv_page([row]), "utf-8", newline="")
     (tmp_path / "1.csv").write_text(csv_page([row], ("x", *SOURCE_COLUMNS[::-1])), newline="")
     rows = read_request_csv(spark, str(tmp_path)).select(*row)
     assert tuples(rows) == [("1", "00083", None, None)] * 2
@@ -106,3 +108,18 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     (tmp_path / "2.csv").write_text(csv_page([row], SOURCE_COLUMNS[1:]), newline="")
     with pytest.raises(PySparkException, match="missing_column in .*2.csv"):
         read_request_csv(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.decode_csv_pages, jobs.load_csv_pages, stream_ingest_csv_pages]
+)
+def test_each_successful_response_is_parsed_once(spark, odd, monkeypatch, job):
+    parses, read_page = spark.sparkContext.accumulator(0), csv_text.read_page
+
+    def counted(*arguments):
+        parses.add(1)
+        return read_page(*arguments)
+
+    monkeypatch.setattr(csv_text, "read_page", counted)
+    job(spark, odd).collect()
+    assert parses.value == sum(row["http_status"] == 200 for row in table_rows(odd, "csv_pages"))

@@ -32,7 +32,11 @@ def assert_rendered(text: str | None, number: float | None) -> None:
         assert float(text) == pytest.approx(number, rel=1e-14)
 
 
-def test_pages_are_standard_csv_files_in_key_order(spark, odd, tmp_path):
+@pytest.mark.parametrize("pages_per_write", [3, 1000])
+def test_pages_are_standard_csv_files_in_key_order(
+    spark, odd, tmp_path, monkeypatch, pages_per_write
+):
+    monkeypatch.setattr("civicdesk.plans.exports.pages._PAGES_PER_WRITE", pages_per_write)
     result = jobs.export_csv_pages(spark, odd, output=str(tmp_path), page_size=100)
     stored = sorted(table_rows(odd, "stored_requests"), key=lambda row: row["unique_key"])
     places = [(row["unique_key"] or None, n - n % 100, n % 100) for n, row in enumerate(stored)]

@@ -1,11 +1,16 @@
 """Properties of the query plans that decide whether a job holds up on large tables."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from civicdesk.catalog import all_jobs
-from tests.support import assert_matches_definition, configured, write_tables
+from civicdesk.plans.durations import outliers
+from civicdesk.plans.exports.pages import paged_ranges
+from civicdesk.sources.tables import read_store
+from tests.support import assert_matches_definition, configured, frame, plan_of, write_tables
+from tests.worked_cases import taking
 
 JOBS = all_jobs()
 
@@ -86,3 +91,23 @@ def test_a_basket_of_many_types_is_counted_whole_across_strips(spark, tmp_path):
     ]
     data_dir = write_tables(tmp_path, stored_requests=rows)
     assert_matches_definition(JOBS["complaint_pairs"](spark, data_dir), "complaint_pairs", data_dir)
+
+
+@pytest.mark.parametrize(("durations", "passes"), [([1, 2, 3], 0), ([1] * 11 + [13], 1)])
+def test_clipping_scans_again_only_to_drop_something(spark, monkeypatch, durations, passes):
+    monkeypatch.setattr(outliers, "join_lookup", scans := Mock(wraps=outliers.join_lookup))
+    requests = frame(spark, "stored_requests", [taking(days, agency="A") for days in durations])
+    assert outliers.sigma_clipped(requests).first().rounds == scans.call_count == passes
+
+
+@pytest.mark.parametrize("job", ["clipped_time_to_close", "export_csv_pages"])
+def test_lookups_too_large_to_broadcast_give_the_same_result(spark, odd, monkeypatch, job):
+    monkeypatch.setattr("civicdesk.operators.joins.MAX_LOOKUP_BYTES", 0)
+    assert_matches_definition(JOBS[job](spark, odd), job, odd)
+
+
+def test_the_export_shuffles_whole_rows_once(spark, sample):
+    store = read_store(spark, sample)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        (rows,) = paged_ranges(store.requests, store.agencies, 1000)
+        assert re.findall(r"Exchange \w+partitioning\(([a-z_]+)", plan_of(rows)) == ["page_offset"]
