@@ -22,16 +22,16 @@ def request_history(
     data_dir: str,
     *,
     output: str | None = None,
-    first_step_until: datetime = CATCH_UP_BREAK,
+    first_step_until: datetime | None = CATCH_UP_BREAK,
 ) -> DataFrame:
     """Keep the versions that loads overwrite, as a history table with validity intervals.
 
     A new history is first built from the pulls before ``first_step_until``. The other pulls are
-    then merged into it, as they are on every later run.
+    then merged into it, as they are on every later run. With ``None`` it is built in one step.
     """
     pulls = read_table(spark, data_dir, "pulled_requests")
     published = Snapshot.latest(spark, output_folder(spark, output, HISTORY))
-    if HISTORY not in published.tables:
+    if first_step_until is not None and HISTORY not in published.tables:
         early = pulls.where(F.col("pulled_at") < wall_clock(first_step_until))
         published = extend_history(published, early)
     history = extend_history(published, pulls).read(HISTORY)

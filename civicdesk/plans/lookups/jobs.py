@@ -9,17 +9,24 @@ from civicdesk.operators.merge import upsert_dimension
 from civicdesk.plans.loads.refresh import first_versions, unstored_requests
 from civicdesk.plans.lookups.agencies import name_changes, with_change
 from civicdesk.plans.lookups.normalise import COMPLAINT, LOCATION, normalise
+from civicdesk.schema import AGENCY_SCHEMA
 from civicdesk.sources.tables import read_requests, read_store, read_table
 from civicdesk.storage.store import AGENCIES, AGENCY_TOTALS, agency_totals
 from civicdesk.storage.versions import publish_table, start_draft
 
 
 def upsert_agencies(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Update the agency lookup from the source: add new codes, overwrite names, keep the rest."""
-    stored = read_store(spark, data_dir).agencies
+    """Update the agency lookup from the source: add new codes, overwrite names, keep the rest.
+
+    The lookup is the one published under ``output``, or else the data folder's.
+    """
+    draft = start_draft(spark, output, AGENCIES)
+    published = draft.find(AGENCIES)
+    stored = read_store(spark, data_dir).agencies if published is None else published
+    stored = stored.select(*AGENCY_SCHEMA.names)
     staged = first_versions(read_table(spark, data_dir, "source_requests"))
-    updated = upsert_dimension(stored, staged, "agency", ["agency_name"], ["seq"])
-    return with_change(publish_table(updated, AGENCIES, output), stored)
+    draft.replace(AGENCIES, upsert_dimension(stored, staged, "agency", ["agency_name"], ["seq"]))
+    return with_change(draft.publish().read(AGENCIES), stored)
 
 
 def refresh_agency_totals(

@@ -3,7 +3,8 @@ from civicdesk.plans.lookups import jobs
 from civicdesk.plans.lookups.normalise import COMPLAINT, LOCATION
 from civicdesk.schema import KEY, STORE_COLUMNS
 from civicdesk.storage.versions import Snapshot
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, run_sql, tuples, write_tables
+from tests.worked_cases import agencies, row, served
 
 STORED_AND_NEW = with_shared_relations(
     """
@@ -54,3 +55,15 @@ def test_a_later_run_only_adds_to_the_lookup(spark, sample, odd, tmp_path):
         entries.append(tuples(Snapshot.latest(spark, str(tmp_path)).read("complaints")))
     assert set(entries[0]) < set(entries[1])
     assert len({entry[:2] for entry in entries[1]}) == len(entries[1])
+
+
+def test_the_agency_lookup_builds_on_what_was_published(spark, tmp_path):
+    def run(code: str):
+        tables = agencies(S="Stored") | served(row(key="1", agency=code, name=code * 2))
+        data_dir = write_tables(tmp_path / code, **tables)
+        return jobs.upsert_agencies(spark, data_dir, output=str(tmp_path / "output"))
+
+    run("X")
+    earlier = [("S", "Stored", "unchanged"), ("X", "XX", "unchanged")]
+    assert_same_rows(run("Y"), [*earlier, ("Y", "YY", "inserted")])
+    assert_same_rows(run("Y"), [*earlier, ("Y", "YY", "unchanged")])
