@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civicdesk.catalog import Job, all_jobs
 from civicdesk.defaults import PAGE_SIZE, PAUSE_SECONDS
 from civicdesk.plans.loads.refresh import Source, csv_source, refresh, remote_source, table_source
-from civicdesk.plans.reports.suite import REPORTS, publish_reports
+from civicdesk.plans.reports.suite import MATRIX, REPORTS, publish_reports
 from civicdesk.session import build_session
 from civicdesk.sources.remote import HttpFetcher, PagedSource
 from civicdesk.storage.store import Store
@@ -31,10 +31,10 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     store = Store.open(spark, args.store)
     store = refresh(store.emptied() if args.afresh else store, _source(spark, args), args.run_date)
     reports = publish_reports(store)
-    for name in REPORTS:
+    for name in (*REPORTS, MATRIX):
         print(name)
         report = reports.read(name)
-        _show(report.orderBy(*report.columns[:2]), args)
+        _show(report.orderBy(*report.columns[: 1 if name == MATRIX else 2]), args)
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Source:

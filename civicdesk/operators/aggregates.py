@@ -83,13 +83,18 @@ def pivot_counts(
     """A matrix with one row per ``row`` and one column per value, with 0 in empty cells.
 
     Column names ignore case in Spark, so a value that would repeat an earlier name gets a number:
-    'QUEENS' is followed by 'Queens (2)'.
+    'QUEENS' is followed by 'Queens (2)'. The exact value is in the metadata, under ``column``.
     """
     if not values:
         return cells.select(row).distinct()
     matrix = cells.groupBy(row).pivot(column, list(values)).agg(F.sum(measure))
     numbered = matrix.toDF(row, *[f"_{index}" for index in range(len(values))])
-    return numbered.fillna(0, numbered.columns[1:]).toDF(*_distinct_names([row, *values]))
+    names = _distinct_names([row, *values])[1:]
+    filled = [
+        F.zeroifnull(f"_{index}").alias(names[index], metadata={column: value})
+        for index, value in enumerate(values)
+    ]
+    return numbered.select(row, *filled)
 
 
 def _distinct_names(wanted: Sequence[str]) -> list[str]:

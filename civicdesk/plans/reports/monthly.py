@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicdesk.defaults import BOROUGH_POPULATIONS
+from civicdesk.functions.columns import array_literal
 from civicdesk.functions.numbers import per_capita
 from civicdesk.functions.requests import has_borough
 from civicdesk.operators.aggregates import count_by, fill_axis, pivot_counts, pivot_values
@@ -36,13 +37,29 @@ def rate_series(counts: DataFrame, populations: Populations = BOROUGH_POPULATION
 
 
 def rate_matrix(counts: DataFrame, populations: Populations = BOROUGH_POPULATIONS) -> DataFrame:
-    """One row per month and one column per observed borough, both in order."""
+    """One row per month and one column per observed borough, both in order.
+
+    A column's name may have a number added, so its metadata gives the exact ``borough``.
+    """
     boroughs = pivot_values(counts, "borough")
     rates = with_rate(counts, populations)
     matrix = pivot_counts(rates, "month", "borough", "requests_per_capita", boroughs)
     return sort_by_keys(matrix, ["month"])
 
 
+def matrix_cells(matrix: DataFrame) -> DataFrame:
+    """One row per cell of a :func:`rate_matrix`, with its borough and ``column_no`` from 1."""
+    boroughs = [column.metadata["borough"] for column in matrix.schema[1:]]
+    numbered = matrix.toDF("month", *[f"_{place}" for place in range(len(boroughs))])
+    rates = F.array(*numbered.columns[1:]).cast("array<double>")
+    return numbered.select("month", F.posexplode(rates).alias("place", "rate")).select(
+        "month",
+        F.get(array_literal(boroughs, "string"), "place").alias("borough"),
+        (F.col("place") + 1).alias("column_no"),
+        F.col("rate").alias("requests_per_capita"),
+    )
+
+
 def listed_rates(counts: DataFrame, populations: Populations = BOROUGH_POPULATIONS) -> DataFrame:
     """The matrix with fixed columns: a rate per listed borough and a count for all others.
 

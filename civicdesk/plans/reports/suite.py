@@ -1,19 +1,21 @@
 """All five reports on one version of the store."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicdesk.operators.dedup import union_pages
+from civicdesk.plans.loads.refresh import csv_source, refresh
 from civicdesk.plans.reports import closing, monthly, status
-from civicdesk.schema import CLOSED_DATE, CREATED_DATE, RESOLUTION_DATE
+from civicdesk.schema import CLOSED_DATE, RESOLUTION_DATE
 from civicdesk.session import in_parallel
 from civicdesk.storage.scratch import materialize
-from civicdesk.storage.store import RECENT_CHANGES, Store
+from civicdesk.storage.store import Store
 from civicdesk.storage.versions import Snapshot
 
-_REPORTED_COLUMNS = ("agency", "status", "borough", CREATED_DATE, CLOSED_DATE, RESOLUTION_DATE)
+MATRIX = "monthly_per_capita"
 
 # Where each report keeps the columns of the combined listing; None where it has no such column.
 _OVERVIEW_COLUMNS = ("subject", "label", "requests", "measure", "spread")
@@ -40,11 +42,11 @@ def status_reports(
 
 
 def publish_reports(store: Store) -> Snapshot:
-    """Write each report as a table under ``<store>/reports``, and publish them together."""
+    """Write each report as a table under ``<store>/reports``, and publish them together.
+
+    Requests per resident are written twice: as a series, and as the month-by-borough matrix.
+    """
     spark, requests, agencies = store.snapshot.spark, store.requests, store.agencies
-    if RECENT_CHANGES in store.snapshot.tables:
-        # Lay the recent changes over the main table once, not in each of the reports' scans.
-        requests = materialize(requests.select(*_REPORTED_COLUMNS))
     draft = Snapshot.latest(spark, f"{store.snapshot.root}/reports").draft()
 
     def write_status_reports() -> None:
@@ -54,15 +56,25 @@ def publish_reports(store: Store) -> Snapshot:
     def write_time_to_close() -> None:
         draft.replace("time_to_close", closing.time_to_close(requests, agencies))
 
-    def write_series() -> None:
+    def write_rates() -> None:
         counts = materialize(monthly.monthly_counts(requests))
-        draft.replace("monthly_per_capita_series", monthly.rate_series(counts))
+        in_parallel(
+            spark,
+            lambda: draft.replace("monthly_per_capita_series", monthly.rate_series(counts)),
+            lambda: draft.replace(MATRIX, monthly.rate_matrix(counts)),
+        )
 
-    in_parallel(spark, write_status_reports, write_time_to_close, write_series)
+    in_parallel(spark, write_status_reports, write_time_to_close, write_rates)
     draft.notes["store_version"] = store.snapshot.version
     return draft.publish()
 
 
+def matrix_from_files(store: Store, path: str, run_date: date) -> DataFrame:
+    """Refresh from the CSV files at ``path``, publish all reports and list the matrix's cells."""
+    refreshed = refresh(store, csv_source(store.snapshot.spark, path), run_date)
+    return monthly.matrix_cells(publish_reports(refreshed).read(MATRIX))
+
+
 def overview(reports: Snapshot) -> DataFrame:
     """The rows of all published reports in one listing with common columns."""
 

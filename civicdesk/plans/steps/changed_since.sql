@@ -1 +1 @@
-SELECT * FROM source_requests SEMI JOIN since_marks USING (seq)
+SELECT * FROM source_requests SEMI JOIN next_load USING (seq)

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicdesk.defaults import BOROUGH_POPULATIONS, PAGE_SIZE, RUN_DATE, TAIL_PERCENTILE
+from civicdesk.defaults import PAGE_SIZE, RUN_DATE, TAIL_PERCENTILE
 from civicdesk.functions import columns, dates, numbers
 from civicdesk.functions.requests import CLOSED, elapsed_days, is_closed, is_non_closed
 from civicdesk.operators import (
@@ -22,7 +22,7 @@ from civicdesk.operators import (
     projection,
 )
 from civicdesk.plans.facts import durations, with_created_at
-from civicdesk.plans.loads.refresh import first_versions
+from civicdesk.plans.loads.refresh import first_versions, next_fetch
 from civicdesk.plans.reports import monthly, status
 from civicdesk.schema import (
     CLOSED_DATE,
@@ -35,6 +35,7 @@ from civicdesk.schema import (
 )
 from civicdesk.sources import fetch, tables
 from civicdesk.sources.tables import open_store, read_requests, read_store
+from civicdesk.storage.scratch import materialize
 from civicdesk.storage.store import AGENCIES, REQUESTS, STAGING, TOTAL
 
 
@@ -84,10 +85,12 @@ def bootstrap_window(spark: SparkSession, data_dir: str, *, run_date: date = RUN
     return fetch.bootstrap_window(run_date).apply(_source(spark, data_dir))
 
 
-def changed_since(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the source rows created or resolved at or after the store's marks."""
-    marks = fetch.read_marks(read_requests(spark, data_dir))
-    return fetch.changed_since(marks).apply(_source(spark, data_dir))
+def changed_since(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+    """List the source rows created or resolved at or after the store's marks.
+
+    A store without any mark gets the trailing window of a first load instead.
+    """
+    return next_fetch(read_requests(spark, data_dir), run_date).apply(_source(spark, data_dir))
 
 
 def conform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,11 +270,10 @@ def per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the raw counts of the five boroughs as a matrix with one row per month."""
-    counts = monthly.monthly_counts(read_requests(spark, data_dir))
-    boroughs = list(BOROUGH_POPULATIONS)
-    matrix = aggregates.pivot_counts(counts, "month", "borough", "requests", boroughs)
-    return matrix.toDF("month", *map(monthly.column_name, boroughs))
+    """Give the raw counts as a matrix, with a row per observed month and a column per borough."""
+    counts = materialize(monthly.monthly_counts(read_requests(spark, data_dir)))
+    boroughs = aggregates.pivot_values(counts, "borough")
+    return aggregates.pivot_counts(counts, "month", "borough", "requests", boroughs)
 
 
 def sort_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ import pytest
 
 from civicdesk.cli import main
 from civicdesk.plans.reports import jobs
-from civicdesk.plans.reports.suite import REPORTS
+from civicdesk.plans.reports.monthly import matrix_cells
+from civicdesk.plans.reports.suite import MATRIX, REPORTS
 from civicdesk.storage.store import Store
 from civicdesk.storage.versions import Snapshot
 from tests.odd_tables import csv_page
@@ -87,6 +88,11 @@ def test_monthly_rates_of_the_worked_example(spark, store, tmp_path):
     rows = [("2025-01", bronx, 0.0, queens, island), ("2025-03", bronx, 2.0, queens, 0.0)]
     assert_same_rows(matrix, rows)
 
+    of_the_refresh = Snapshot.latest(spark, f"{store}/reports").read(MATRIX)
+    assert (of_the_refresh.columns, tuples(of_the_refresh)) == (matrix.columns, rows)
+    cells = tuples(matrix_cells(of_the_refresh))
+    assert len(cells) == 8 and ("2025-03", "OTHER", 2, 2.0) in cells
+
 
 def test_sql_sees_a_store_that_is_given_as_the_data_folder(spark, store):
     query = "SELECT count(*) FROM requests JOIN agencies USING (agency)"
