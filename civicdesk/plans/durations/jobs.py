@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from civicdesk.defaults import SNAPSHOT_AT, TAIL_PERCENTILE
-from civicdesk.plans.durations import outliers, spread, survival
+from civicdesk.plans.durations import fairness, outliers, spread, survival
 from civicdesk.sources.tables import read_requests, read_store
 
 
@@ -38,3 +38,11 @@ def closure_survival(
 ) -> DataFrame:
     """Estimate how long each agency's requests stay open, counting those that still are."""
     return survival.kaplan_meier(read_requests(spark, data_dir), as_of)
+
+
+def borough_service_gap(
+    spark: SparkSession, data_dir: str, *, tail: float = TAIL_PERCENTILE
+) -> DataFrame:
+    """Tell whether an agency keeps a borough waiting longer than its mix of complaints explains."""
+    store = read_store(spark, data_dir)
+    return fairness.service_gaps(store.requests, store.agencies, tail)

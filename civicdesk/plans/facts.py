@@ -34,10 +34,11 @@ def durations(requests: DataFrame) -> DataFrame:
     return filter_non_negative(compute_once(dated, days=elapsed_days()), "days")
 
 
-def named_durations(requests: DataFrame, agencies: DataFrame) -> DataFrame:
-    """``agency_name`` and ``days`` of the requests whose agency has a name."""
-    named = join_dimension(durations(requests).select("agency", "days"), agencies, "agency")
-    return filter_not_null(named, ["agency_name"]).select("agency_name", "days")
+def named_durations(requests: DataFrame, agencies: DataFrame, *others: str) -> DataFrame:
+    """``agency_name``, ``days`` and any ``others`` of the requests whose agency has a name."""
+    timed = durations(requests).select("agency", "days", *others)
+    named = join_dimension(timed, agencies, "agency")
+    return filter_not_null(named, ["agency_name"]).select("agency_name", "days", *others)
 
 
 def _dated(requests: DataFrame, name: str, value: Column) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicdesk.functions.columns import label_when
-from civicdesk.plans.quality import audits, profiles, source_rows
+from civicdesk.plans.quality import audits, profiles, repairs, source_rows
 from civicdesk.schema import KEY, TEXT_COLUMNS
+from civicdesk.session import in_parallel
 from civicdesk.sources.tables import read_requests, read_store, read_table
 from civicdesk.storage.versions import start_draft
 
@@ -56,3 +57,17 @@ def audit_review_sample(
 ) -> DataFrame:
     """Draw a repeatable sample of contradictory requests from every agency, to check by hand."""
     return audits.sample_contradictions(read_requests(spark, data_dir), per_agency, seed)
+
+
+def repair_contradictions(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Write a repaired copy of the store and a log of the changes, and restate each agency."""
+    requests, draft = read_requests(spark, data_dir), start_draft(spark, output, "repairs")
+    copy, log = in_parallel(
+        spark,
+        lambda: draft.replace("repaired_requests", repairs.repaired(requests)),
+        lambda: draft.replace("change_log", repairs.change_log(requests)),
+    )
+    draft.publish()
+    return repairs.restatement(copy, log)

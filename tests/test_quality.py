@@ -1,10 +1,10 @@
 from collections import Counter
 
-from civicdesk.plans.quality import jobs
+from civicdesk.plans.quality import jobs, repairs
 from civicdesk.plans.quality.audits import sample_contradictions
 from civicdesk.sources.tables import read_requests, read_table
 from civicdesk.storage.versions import Snapshot
-from tests.support import DEFINITIONS, assert_same_rows, frame, run_sql, tuples
+from tests.support import DEFINITIONS, assert_same_rows, frame, run_sql, table_rows, tuples
 
 
 def test_clean_and_quarantined_rows_make_up_the_source(spark, odd, tmp_path):
@@ -42,3 +42,16 @@ def test_the_draw_favours_no_range_of_keys(spark):
     drawn = sample_contradictions(frame(spark, "stored_requests", rows), 25, seed=0).collect()
     per_quarter = Counter(int(row.unique_key) // 2000 for row in drawn)
     assert all(200 < per_quarter[quarter] < 300 for quarter in range(4))
+
+
+def test_repairs_are_logged_and_need_no_repeating(spark, odd, tmp_path):
+    jobs.repair_contradictions(spark, odd, output=str(tmp_path))
+    published = Snapshot.latest(spark, str(tmp_path))
+    requests = {row["unique_key"]: row for row in table_rows(odd, "stored_requests")}
+    log = published.read("change_log").collect()
+    for change in log:
+        assert requests[change.unique_key][change.column] == change.old_value != change.new_value
+        requests[change.unique_key][change.column] = change.new_value
+    copy = published.read("repaired_requests")
+    assert_same_rows(copy, [row.values() for row in requests.values()])
+    assert log and repairs.change_log(copy).isEmpty()
