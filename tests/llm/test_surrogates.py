@@ -10,7 +10,7 @@ from civicdesk.llm.entities import GIVEN_NAMES
 from civicdesk.llm.surrogates import replace_personal_data
 from tests.llm import corpora
 from tests.llm.corpora import documents, odd_rows, prose
-from tests.support import plan_of
+from tests.support import configured, plan_of
 
 TEXTS = {
     "email": "Write to Jo.Doe+1@Mail3.example.com, or to jo.doe+1@mail3.example.com.",
@@ -97,11 +97,15 @@ def test_surrogates_depend_on_the_key_alone(spark, new):
     assert replaced(spark, [TEXTS["email"]], key="another") != [new["email"]]
 
 
-def test_odd_rows_and_other_columns_come_through(spark):
+@pytest.mark.parametrize("limit", [0, 2**20], ids=["shuffled", "broadcast"])
+def test_odd_rows_and_other_columns_come_through(spark, monkeypatch, limit):
+    monkeypatch.setattr("civicdesk.operators.joins.MAX_LOOKUP_BYTES", limit)
     rows = odd_rows() + [(None, "203.0.113.7"), (7, "203.0.113.7"), (7, "203.0.113.7")]
-    found = replace_personal_data(corpora.with_clashing_columns(documents(spark, rows)), "test key")
-    assert not re.search("Python|Pandas|Arrow", plan_of(found))
-    results = corpora.without_clashing_columns(found)
+    docs = corpora.with_clashing_columns(documents(spark, rows))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = replace_personal_data(docs, "test key")
+        plan, results = plan_of(found), corpora.without_clashing_columns(found)
+    assert ("Broadcast" in plan) == bool(limit) and not re.search("Python|Pandas|Arrow", plan)
     assert corpora.same_multiset([row[:2] for row in results if not row[2]], odd_rows())
     (text,) = {text for _, text, surrogates in results if surrogates}
     assert [row[2] for row in results if row[2]] == [[{"kind": "ipv4", "text": text}]] * 3
