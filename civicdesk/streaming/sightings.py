@@ -1,5 +1,11 @@
-"""Each request's sightings in Spark's keyed state, so that a batch reads only those it changes."""
+"""Each request's sightings in Spark's keyed state, so that a batch never reads the whole history.
 
+Calling Python for a state entry costs far more than updating it. Requests whose keys differ only in
+their last two digits, 111 at most, therefore share an entry. They were filed at about the same
+time, and tend to change in the same batches.
+"""
+
+import json
 import sys
 from collections.abc import Iterator
 from functools import partial
@@ -19,8 +25,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BEFORE, AFTER = -1, 1
 
-_COLUMNS = pd.Index([KEY, "sign", "pull", "details"])
-
 
 def revised_sightings(pulls: DataFrame, only_latest: bool = False) -> DataFrame:
     """For each request that a batch changes: all its sightings, or its latest, before and after.
@@ -37,11 +41,12 @@ def revised_sightings(pulls: DataFrame, only_latest: bool = False) -> DataFrame:
     )
     revised = (
         packed.mapInArrow(_first_rows, packed.schema)
-        .groupBy(KEY)
+        .withColumn("stem", F.regexp_replace(KEY, r"[0-9]{1,2}\z", ""))
+        .groupBy("stem")
         .applyInPandasWithState(
             partial(_revise, only_latest=only_latest),
             f"{KEY} string, sign int, pull string, details string",
-            "sightings array<struct<pull: string, seq: long, details: string>>",
+            "sightings_by_key string",
             "append",
             GroupStateTimeout.NoTimeout,
         )
@@ -60,19 +65,24 @@ def _first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _revise(
-    key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState, only_latest: bool
+    _stem: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState, only_latest: bool
 ) -> Iterator[pd.DataFrame]:
-    before = [tuple(sighting) for sighting in state.get[0]] if state.exists else []
-    by_pull = {sighting[0]: sighting for sighting in before}
+    """The state maps each key to its pulls, and each pull to its first row's seq and details."""
+    known = json.loads(state.get[0]) if state.exists else {}
+    before = {}
     for batch in batches:
-        for row in zip(batch["pull"], batch["seq"], batch["details"], strict=True):
-            by_pull[row[0]] = min(row, by_pull.get(row[0], row))
-    after = [max(by_pull.values())] if only_latest else sorted(by_pull.values())
-    if after != before:
-        state.update((after,))
-        sides = (BEFORE, before), (AFTER, after)
-        yield pd.DataFrame(
-            [(*key, sign, pull, details) for sign, side in sides for pull, _, details in side],
-            columns=_COLUMNS,
-            dtype=object,
-        )
+        for key, pull, *row in zip(*[batch[name] for name in (KEY, "pull", "seq", "details")]):
+            old = known.get(key, {})
+            new = old | {pull: min(row, old.get(pull, row))}
+            known[key] = dict([max(new.items())]) if only_latest else new
+            before.setdefault(key, old)
+    revisions = [
+        (key, sign, pull, details)
+        for key, old in before.items()
+        if known[key] != old
+        for sign, side in ((BEFORE, old), (AFTER, known[key]))
+        for pull, (_, details) in side.items()
+    ]
+    if revisions:
+        state.update((json.dumps(known),))
+        yield pd.DataFrame(revisions, columns=[KEY, "sign", "pull", "details"])
