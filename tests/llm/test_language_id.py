@@ -78,7 +78,7 @@ def test_held_out_labels_are_never_learnt(spark, tmp_path):
 
 
 def test_odd_texts_and_ties(spark, model):
-    rows = [*odd_rows(), (1, "12 ?!"), (2, "abra"), (3, "zyzzy züzzy"), (4, "abra 漢字漢字")]
+    rows = [*odd_rows(), (1, "12 ?!"), (2, "abra"), (3, "zyzzy züzzy"), (4, "abra" + "漢字" * 9)]
     docs = corpora.with_clashing_columns(documents(spark, rows))
     found = corpora.without_clashing_columns(identify_languages(docs, model))
     assert corpora.same_multiset([row[:2] for row in found], rows)

@@ -41,6 +41,10 @@ def shape(text: str) -> str:
     return re.sub(r"\d", "9", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", text)))
 
 
+def is_card(digits: str) -> bool:
+    return sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(digits)) % 10 == 0
+
+
 def test_formats_stay(new):
     for name in ("email", "card", "bank"):
         assert new[name] != TEXTS[name] and shape(new[name]) == shape(TEXTS[name])
@@ -52,7 +56,7 @@ def test_formats_stay(new):
 
 def test_check_digits_are_valid(new):
     card = new["card"][:19].replace(" ", "")
-    assert sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(card)) % 10 == 0
+    assert is_card(card)
     assert new["card"][19:] == f" is {card}, not 4111111111111112" and card != "4111111111111111"
     iban = new["bank"][:27].replace(" ", "")
     assert int("".join(str(int(char, 36)) for char in iban[4:] + iban[:4])) % 97 == 1
@@ -112,11 +116,15 @@ def test_odd_rows_and_other_columns_come_through(spark, monkeypatch, limit):
 
 
 def test_no_personal_data_of_the_sample_is_left(spark, sample):
-    personal = re.compile(r"[\w.]+@[\w.]+\w|\b\d+\.\d+\.\d+\.\d+|\+1 \(\d+\) [\d-]+|\b4\d{15}\b")
+    shaped = re.compile(r"[\w.]+@[\w.]+\w|\b\d+\.\d+\.\d+\.\d+|\+1 \(\d+\) [\d-]+|\b[2-6]\d{15}\b")
+
+    def personal(text: str) -> list[str]:
+        return [each for each in shaped.findall(text) if not each.isdigit() or is_card(each)]
+
     before = dict(corpora.stored_rows(sample))
-    real = {entity for text in before.values() for entity in personal.findall(text)}
+    real = {entity for text in before.values() for entity in personal(text)}
     assert len(real) > 20
     for row in queries.personal_data_surrogates(spark, sample).collect():
-        assert personal.split(row.text) == personal.split(before[row.doc_id])
-        assert real.isdisjoint(personal.findall(row.text))
-        assert row.n_replaced == len(personal.findall(row.text))
+        assert shaped.split(row.text) == shaped.split(before[row.doc_id])
+        assert real.isdisjoint(personal(row.text))
+        assert row.n_replaced == len(personal(row.text)) == len(personal(before[row.doc_id]))
