@@ -12,6 +12,10 @@ from civicdesk.operators.joins import fits_broadcast
 from civicdesk.sources.tables import table_path
 from civicdesk.storage.scratch import materialize
 
+# Struct keys are cast to the nullable type that they have once written. Otherwise a join to a
+# written table casts them itself, and then shuffles rows that were already in place.
+KEY_TYPE = "struct<unnumbered: boolean, doc_id: bigint, digest: bigint>"
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -22,12 +26,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def document_key() -> Column:
     """The column ``doc``: it identifies a row's document, is never null, and sorts by id."""
-    doc_id = F.col("doc_id").cast("bigint")
-    return F.struct(
-        doc_id.isNull().alias("unnumbered"),
-        doc_id.alias("doc_id"),
-        F.xxhash64("text").alias("digest"),
-    ).alias("doc")
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(KEY_TYPE).alias("doc")
 
 
 def text_or_empty() -> Column:
