@@ -118,8 +118,15 @@ def _leaders(paragraphs: DataFrame, rules: PassageRules, block_size: int) -> Dat
             "node long, copies long, weight double, bucket long",
         )
     )
-    shared = members.groupBy("bucket").count().where(F.col("count") > 1).drop("count")
-    colliding = settle(salted_join(members, shared, ["bucket"], "node"))
+    # Similar paragraphs meet in most of their bands. Of buckets with equal members, one will do.
+    shared = (
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("digest"))
+        .where(F.col("size") > 1)
+        .groupBy("size", "digest")
+        .agg(F.min("bucket").alias("bucket"))
+    )
+    colliding = settle(salted_join(members, shared.select("bucket"), ["bucket"], "node"))
     return settle(BucketLinker(rules.similar, block_size, payloads).leaders(colliding, paragraphs))
 
 
