@@ -13,6 +13,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from civicdesk.llm.common.batches import flat_bytes, run_starts, spread
 from civicdesk.llm.common.hashing import Polynomial, minimizers, scramble
@@ -125,5 +126,12 @@ class Words:
         return row, self._starts[first] - self._bounds[row] - 1, stop - self._bounds[row] - 1
 
 
+def normalised(passages: pa.Array) -> pa.Array:
+    """The words of binary ``passages`` as :class:`Words` sees them, joined by single spaces."""
+    texts = pc.ascii_lower(passages.cast(pa.string(), safe=False))
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
+    return pc.binary_join(words, " ").cast(pa.binary())
+
+
 def _bit_set(bits: np.ndarray) -> int:
     return int.from_bytes(np.packbits(np.bincount(bits), bitorder="little").tobytes(), "little")

@@ -16,17 +16,10 @@ from pyspark.sql import functions as F
 
 from civicdesk.llm.common.batches import Batches, by_bytes, schema_with
 from civicdesk.llm.common.documents import document_key, settle, text_bytes, with_findings
-from civicdesk.llm.common.expressions import (
-    cut_spans,
-    lower_ascii,
-    merge_spans,
-    or_empty,
-    span,
-    squeeze_whitespace,
-)
+from civicdesk.llm.common.expressions import cut_spans, merge_spans, or_empty, span
 from civicdesk.llm.common.hashing import Polynomial
 from civicdesk.llm.common.linking import BucketLinker
-from civicdesk.llm.minhash import PassageRules, Words
+from civicdesk.llm.minhash import PassageRules, Words, normalised
 from civicdesk.operators.joins import salted_join
 
 DEFAULT_RULES = PassageRules()
@@ -95,17 +88,17 @@ def _colliding_passages(texts: DataFrame, rules: PassageRules) -> DataFrame:
         .agg(F.collect_set(F.struct("start", "end", "paragraph")).alias("passages"))
     )
     start, end = F.col("start"), F.col("end")
-    words = F.substring("text", start + 1, end - start).cast("string")
-    return settle(
+    passages = (
         texts.dropDuplicates(["doc"])
         .join(settle(wanted), "doc")
         .select("doc", "text", F.inline("passages"))
         .select(
             F.struct("doc", span(start, end).alias("span")).alias("place"),
             "paragraph",
-            F.rtrim(squeeze_whitespace(lower_ascii(words))).cast("binary").alias("wording"),
+            F.substring("text", start + 1, end - start).alias("wording"),
         )
     )
+    return settle(passages.mapInArrow(_normalise_batches, passages.schema))
 
 
 def _leaders(paragraphs: DataFrame, rules: PassageRules, block_size: int) -> DataFrame:
@@ -157,6 +150,11 @@ def _combined(buckets: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     )
 
 
+def _normalise_batches(batches: Batches) -> Batches:
+    for batch in batches:
+        yield batch.drop_columns("wording").append_column("wording", normalised(batch["wording"]))
+
+
 def _band_batches(batches: Batches, rules: PassageRules) -> Batches:
     polynomial = Polynomial()
     for batch in by_bytes(batches, "wording", _BYTES_AT_ONCE):
