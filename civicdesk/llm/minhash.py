@@ -15,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from civicdesk.llm.common.batches import flat_bytes, run_starts, spread
+from civicdesk.llm.common.batches import flat_bytes, portions, run_starts, spread
 from civicdesk.llm.common.hashing import Polynomial, minimizers, scramble
 
+_BYTES_AT_ONCE = 2**16
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
@@ -83,11 +84,15 @@ class Words:
 
     def __init__(self, texts: pa.Array, rules: PassageRules, polynomial: Polynomial) -> None:
         data, self._bounds = flat_bytes(texts, b"\n")
-        edges = np.flatnonzero(np.diff(_IN_WORD.take(data), append=False)) + 1
+        edges = np.flatnonzero(np.diff(_IN_WORD[data], append=False)) + 1
         self._starts, self._ends = edges[::2], edges[1::2]
         self._lines = self._starts.searchsorted(np.flatnonzero(data == ord("\n")))
-        lowered = _LOWER_CASE.take(data)
-        self._hashes = scramble(polynomial.stretches(lowered, self._starts, self._ends))
+        self._hashes = np.empty(len(self._starts), np.uint64)
+        for part in portions(np.diff(self._starts, append=len(data)), _BYTES_AT_ONCE):
+            starts, ends = self._starts[part], self._ends[part]
+            lowered = _LOWER_CASE[data[starts[0] : ends[-1]]]
+            hashes = polynomial.stretches(lowered, starts - starts[0], ends - starts[0])
+            self._hashes[part] = scramble(hashes)
         self._rules, self._polynomial = rules, polynomial
 
     def paragraphs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
