@@ -35,3 +35,9 @@ def test_carried_totals_equal_a_recount(spark, odd, tmp_path):
     final_store = DEFINITIONS["resume_daily_loads"]
     recount = run_sql(odd, f"SELECT agency, count(*)::DOUBLE FROM ({final_store}) GROUP BY agency")
     assert_same_rows(Snapshot.latest(spark, str(tmp_path)).read("closing_agency_totals"), recount)
+
+
+def test_a_history_can_be_built_in_one_step(spark, odd, tmp_path):
+    result = jobs.request_history(spark, odd, output=str(tmp_path), first_step_until=None)
+    assert_matches_definition(result, "request_history", odd)
+    assert Snapshot.latest(spark, str(tmp_path)).version == 1

@@ -1,6 +1,7 @@
 """Streams must give the same result however their rows land and wherever they are stopped."""
 
 import random
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
@@ -62,7 +63,6 @@ def run_with_stops(spark, job, table: str, data_dir: str, folder: Path, monkeypa
         jobs.stream_daily_per_capita,
         jobs.stream_rolling_time_to_close,
         jobs.stream_mismatch_spells,
-        jobs.stream_overdue_alerts,
     ],
 )
 def test_streams_of_pulls_survive_disorder_and_stops(spark, odd, job, tmp_path, monkeypatch):
@@ -70,6 +70,17 @@ def test_streams_of_pulls_survive_disorder_and_stops(spark, odd, job, tmp_path,
     assert_matches_definition(result, job.__name__, odd)
 
 
+def test_alerts_raised_and_not_withdrawn_are_those_in_force(spark, odd, tmp_path, monkeypatch):
+    job = jobs.stream_overdue_alerts
+    result = run_with_stops(spark, job, "pulled_requests", odd, tmp_path, monkeypatch)
+    assert_matches_definition(result, job.__name__, odd)
+
+    balance = Counter()
+    for row in Snapshot.latest(spark, str(tmp_path / "output")).read(alerts.ALERT_EVENTS).collect():
+        balance[row.unique_key] += 1 if row.event == "raised" else -1
+    assert 0 in balance.values() and balance == Counter(r.unique_key for r in result.collect())
+
+
 def expected_ingest(data_dir: str) -> tuple[list[tuple], list[tuple]]:
     """Brute force: the report's rows and the raw table's."""
     report, raw = [], []
