@@ -104,8 +104,10 @@ def first_per_key(df: DataFrame, key: str) -> DataFrame:
 
 def without_documents(docs: DataFrame, dropped: DataFrame, once: bool = False) -> DataFrame:
     """The rows whose ``doc`` is not in ``dropped``; with ``once``, one row of each document."""
-    key = spare_name(docs, "doc")
+    key, goes = spare_name(docs, "doc"), spare_name(docs, "goes")
     keyed = docs.withColumn(key, document_key())
     if once:
         keyed = first_per_key(keyed, key)
-    return keyed.join(dropped.select(F.col("doc").alias(key)), key, "left_anti").drop(key)
+    # Spark would move an anti join ahead of the choice among repeats, and shuffle them all.
+    marks = dropped.select(F.col("doc").alias(key), F.lit(True).alias(goes))
+    return keyed.join(marks, key, "left").where(F.isnull(goes)).drop(key, goes)
