@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from civicdesk.functions.columns import array_literal
 from civicdesk.llm.common.documents import (
+    KEY_TYPE,
     document_key,
     first_per_key,
     settle,
@@ -31,6 +32,8 @@ Weights = Mapping[str | None, float] | Sequence[float]
 DEFAULT_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 
+_ENTRY_TYPE = f"struct<doc: {KEY_TYPE}, queue: struct<unnamed: boolean, source: string>>"
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -52,9 +55,10 @@ class Mix:
     def documents(self) -> DataFrame:
         """The mix in reading order: a row for each take, with its ``epoch`` and ``word_offset``."""
         key, take = spare_name(self.docs, "doc"), spare_name(self.docs, "take")
-        keyed = self.docs.withColumn(key, F.struct(document_key(), _queue()))
+        keyed = self.docs.withColumn(key, F.struct(document_key(), _queue()).cast(_ENTRY_TYPE))
         takes = self.takes.select(
-            F.struct("doc", "queue").alias(key), F.struct("epoch", "word_offset").alias(take)
+            F.struct("doc", "queue").cast(_ENTRY_TYPE).alias(key),
+            F.struct("epoch", "word_offset").alias(take),
         )
         return (
             first_per_key(keyed, key)
