@@ -27,7 +27,7 @@ from civicdesk.llm.common.batches import (
     spread,
     whole_groups,
 )
-from civicdesk.llm.common.documents import document_key, settle, text_bytes, with_findings
+from civicdesk.llm.common.documents import KEY_TYPE, document_key, settle, text_bytes, with_findings
 from civicdesk.llm.common.expressions import cut_spans, merge_spans, or_empty, span
 from civicdesk.llm.common.hashing import Polynomial, minimizers
 from civicdesk.llm.suffix_sort import MIN_DEPTH, suffix_array
@@ -36,6 +36,7 @@ from civicdesk.operators.joins import salted_join
 MIN_BYTES = 400
 BLOCK_BYTES = 2**20
 
+_PIECE_TYPE = f"struct<doc: {KEY_TYPE}, start: bigint, size: int>"
 _SUFFIXES_AT_ONCE = 2**15
 _SORTED_AT_ONCE = 2**19
 _LONGEST_RUN = 1024
@@ -77,7 +78,7 @@ def _sort_pass(pieces: DataFrame, depth: int, gram: int, block_bytes: int) -> Da
 
     Each result row is a stretch of a text: a repeat, or with ``bytes`` a piece for another pass.
     """
-    piece = F.struct("doc", "start", F.length("bytes").alias("size")).alias("piece")
+    piece = F.struct("doc", "start", F.length("bytes")).cast(_PIECE_TYPE).alias("piece")
     keyed = pieces.where(F.length("bytes") >= depth).select(piece, "bytes")
     runs = settle(
         keyed.mapInArrow(
