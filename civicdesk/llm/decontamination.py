@@ -31,8 +31,9 @@ from civicdesk.operators.dedup import union_pages
 WINDOW_WORDS = 10
 BROADCAST_BYTES = 256 * 2**20
 
-# All of ASCII but its letters and digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# All of ASCII but its letters and digits. Java looks listed characters up in a table, whereas it
+# would try ranges one by one.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 # What Spark adds at most to each string of an array, and to each row of a hash table.
 _ELEMENT_BYTES, _ROW_BYTES = 16, 96
