@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from civicdesk.llm.common.documents import document_key, settle, text_or_empty, without_documents
 from civicdesk.llm.common.expressions import squeeze_whitespace
+from civicdesk.llm.common.sieve import sift
 from civicdesk.operators.joins import salted_join
 
 HASH_BYTES = 16
@@ -55,13 +56,14 @@ def _copies(docs: DataFrame, rows: DataFrame, hash_bytes: int) -> DataFrame:
     """The ``keeper`` and ``group_size`` of each document that shares its hash with another row."""
     hashed = rows.select("doc", "row", F.substring("sha256", 1, hash_bytes).alias("hash"))
     shared = hashed.groupBy("hash").count().where(F.col("count") > 1)
-    suspects = (
+    suspects = settle(
         salted_join(hashed, shared, ["hash"], "row")
         .groupBy("doc", "hash")
         .agg(F.min("row").alias("row"), F.count("*").alias("rows"))
     )
+    concerned, _ = sift(docs, suspects)
     contents = settle(
-        docs.select(document_key(), "text")
+        concerned.select(document_key(), "text")
         .dropDuplicates(["doc"])
         .join(suspects, "doc")
         .select("doc", "row", "rows", "hash", _content().alias("content"))
