@@ -8,7 +8,7 @@ third for fifty million, so an exact join must follow.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicdesk.llm.common.documents import settle
+from civicdesk.llm.common.documents import settle, without_documents
 
 # The bitmap is broadcast as its words of 64 bits that aren't zero: at most 2 ** 21 pairs of longs.
 SLOTS = 2**27
@@ -27,6 +27,16 @@ def sift(rows: DataFrame, found: DataFrame, doc_id: str = "doc_id") -> tuple[Dat
     return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
 
 
+def keep_leaders(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """One row of each ``leader`` of the written table ``members``, and all rows of other documents.
+
+    ``members`` must list every ``doc`` that isn't its own leader or that has several rows.
+    """
+    concerned, others = sift(docs, members)
+    followers = members.where(F.col("doc") != F.col("leader"))
+    return others.union(without_documents(concerned, followers, once=True))
+
+
 def _slot(doc_id: Column) -> tuple[Column, Column]:
     """An id's word of the bitmap, and its place in that word."""
     slot = F.pmod(F.xxhash64(doc_id.cast("bigint")), F.lit(SLOTS))

@@ -9,9 +9,9 @@ shuffle and are joined back with a salt, so a text may have any number of copies
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicdesk.llm.common.documents import document_key, settle, text_or_empty, without_documents
+from civicdesk.llm.common.documents import document_key, settle, text_or_empty
 from civicdesk.llm.common.expressions import squeeze_whitespace
-from civicdesk.llm.common.sieve import sift
+from civicdesk.llm.common.sieve import keep_leaders, sift
 from civicdesk.operators.joins import salted_join
 
 HASH_BYTES = 16
@@ -38,7 +38,7 @@ def exact_groups(docs: DataFrame, hash_bytes: int = HASH_BYTES) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame, hash_bytes: int = HASH_BYTES) -> DataFrame:
     """The rows that :func:`exact_groups` keeps, unchanged."""
     copies = _copies(docs, _hashed_rows(docs), hash_bytes)
-    return without_documents(docs, copies.where(F.col("doc") != F.col("keeper.doc")), once=True)
+    return keep_leaders(docs, copies.select("doc", F.col("keeper.doc").alias("leader")))
 
 
 def _content() -> Column:

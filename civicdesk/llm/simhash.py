@@ -18,14 +18,9 @@ from pyspark.sql import functions as F
 
 from civicdesk.functions.columns import array_literal
 from civicdesk.llm.common.batches import Batches, schema_with
-from civicdesk.llm.common.documents import (
-    document_key,
-    settle,
-    text_bytes,
-    with_findings,
-    without_documents,
-)
+from civicdesk.llm.common.documents import document_key, settle, text_bytes, with_findings
 from civicdesk.llm.common.linking import BucketLinker
+from civicdesk.llm.common.sieve import keep_leaders
 from civicdesk.operators.joins import salted_join
 
 SHINGLE_WORDS = 4
@@ -63,8 +58,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each group of :func:`near_duplicate_groups`, that of the smallest id."""
     groups = _groups(docs, shingle_words, max_distance, BLOCK_SIZE)
-    followers = groups.where(F.col("doc") != F.col("leader")).select("doc")
-    return without_documents(docs, settle(followers), once=True)
+    loses_rows = (F.col("doc") != F.col("leader")) | (F.col("rows") > 1)
+    return keep_leaders(docs, settle(groups.where(loses_rows).select("doc", "leader")))
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -96,11 +91,13 @@ def pigeonhole_masks(fingerprints: int, max_distance: int) -> list[int]:
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, block_size: int) -> DataFrame:
-    """Each ``doc`` with its fingerprint as ``node``, and the ``leader`` of its group."""
+    """Each ``doc``, its number of ``rows``, its fingerprint as ``node``, and its ``leader``."""
     texts = docs.select(document_key(), text_bytes().alias("text"))
     schema = schema_with(texts, "doc", "node long")
     prints = settle(
-        texts.mapInArrow(partial(_fingerprints, shingle_words=shingle_words), schema).distinct()
+        texts.mapInArrow(partial(_fingerprints, shingle_words=shingle_words), schema)
+        .groupBy("doc", "node")
+        .agg(F.count("*").alias("rows"))
     )
     nodes = settle(
         prints.groupBy("node").agg(F.min("doc").alias("first"), F.count("*").alias("copies"))

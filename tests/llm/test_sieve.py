@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from civicdesk.llm.common import sieve
 from civicdesk.llm.common.documents import document_key, settle
 from civicdesk.llm.exact_dedup import drop_exact_duplicates
+from civicdesk.llm.simhash import drop_near_duplicates
 from tests.llm import corpora
 from tests.llm.corpora import documents, odd_rows
 from tests.support import assert_same_rows, configured, plan_of
@@ -46,7 +47,7 @@ def test_sifting_shuffles_nothing(spark, sample):
 
 
 @pytest.mark.parametrize("slots", [sieve.SLOTS, 1], ids=["sparse", "full"])
-@pytest.mark.parametrize("drop", [drop_exact_duplicates])
+@pytest.mark.parametrize("drop", [drop_exact_duplicates, drop_near_duplicates])
 def test_the_bitmap_has_no_effect_on_what_is_kept(spark, monkeypatch, drop, slots):
     monkeypatch.setattr(sieve, "SLOTS", slots)
     kept = [(1, "copied"), (2, "same id"), (3, "repeated"), (4, "alone"), (None, "no id")]
