@@ -8,7 +8,6 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicdesk.operators.joins import fits_broadcast
 from civicdesk.sources.tables import table_path
 from civicdesk.storage.scratch import materialize
 
@@ -55,15 +54,6 @@ def settle(df: DataFrame) -> DataFrame:
             settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def settle_rare(findings: DataFrame) -> DataFrame:
-    """Like :func:`settle`, for findings about few documents.
-
-    While these measure small they are broadcast to the texts, which are otherwise all shuffled.
-    """
-    written = settle(findings)
-    return F.broadcast(written) if fits_broadcast(written) else written
-
-
 def spare_name(df: DataFrame, name: str) -> str:
     """A name like ``name`` that no column of ``df`` has."""
     used = {column.lower() for column in df.columns}

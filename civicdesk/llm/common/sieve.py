@@ -5,10 +5,13 @@ function. It never misses one. Of all other rows it lets about 1% through for a
 third for fifty million, so an exact join must follow.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicdesk.llm.common.documents import settle, without_documents
+from civicdesk.operators.joins import fits_broadcast
 
 # The bitmap is broadcast as its words of 64 bits that aren't zero: at most 2 ** 21 pairs of longs.
 SLOTS = 2**27
@@ -37,6 +40,21 @@ def keep_leaders(docs: DataFrame, members: DataFrame) -> DataFrame:
     return others.union(without_documents(concerned, followers, once=True))
 
 
+def meet_rare(
+    docs: DataFrame, findings: DataFrame, meet: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """``meet(docs, findings)``, a join on ``doc``, for findings about few of the documents.
+
+    While the findings measure small they are broadcast. Beyond that, the rows that they may concern
+    are shuffled to them, and the others meet an empty table where they are.
+    """
+    written = settle(findings)
+    if fits_broadcast(written):
+        return meet(docs, F.broadcast(written))
+    concerned, others = sift(docs, written)
+    return meet(others, written.limit(0)).union(meet(concerned, written))
+
+
 def _slot(doc_id: Column) -> tuple[Column, Column]:
     """An id's word of the bitmap, and its place in that word."""
     slot = F.pmod(F.xxhash64(doc_id.cast("bigint")), F.lit(SLOTS))

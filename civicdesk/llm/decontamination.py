@@ -6,6 +6,7 @@ A benchmark too large for one broadcast is split by hash, and the corpus is scan
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from civicdesk.llm.common.documents import (
     document_key,
     settle,
-    settle_rare,
     text_or_empty,
     with_findings,
     without_documents,
@@ -26,6 +26,7 @@ from civicdesk.llm.common.expressions import (
     or_empty,
     span,
 )
+from civicdesk.llm.common.sieve import meet_rare
 from civicdesk.operators.dedup import union_pages
 
 WINDOW_WORDS = 10
@@ -53,14 +54,16 @@ def find_contamination(
     without an id hits but isn't listed. Null and empty texts are clean. Repeated rows get the same
     values.
     """
-    return with_findings(
-        docs,
+
+    def report(found: Column) -> dict[str, Column]:
+        return {"hit_spans": or_empty(found["spans"]), "item_ids": or_empty(found["item_ids"])}
+
+    # Counted before the join, so that a report without the texts never moves one.
+    n_words = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("bigint")
+    return meet_rare(
+        docs.withColumn("n_words", n_words),
         _findings(docs, benchmark, window_words, broadcast_bytes),
-        lambda found: {
-            "n_words": F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("bigint"),
-            "hit_spans": or_empty(found["spans"]),
-            "item_ids": or_empty(found["item_ids"]),
-        },
+        partial(with_findings, derive=report),
     )
 
 
@@ -68,7 +71,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, unchanged and with repeats."""
-    return without_documents(docs, _findings(docs, benchmark, window_words, BROADCAST_BYTES))
+    findings = _findings(docs, benchmark, window_words, BROADCAST_BYTES)
+    return meet_rare(docs, findings.select("doc"), without_documents)
 
 
 def remove_contaminated_spans(
@@ -87,13 +91,11 @@ def remove_contaminated_spans(
         )
         return F.concat(lead, F.array_join(F.flatten(kept), ""))
 
-    return with_findings(
-        docs,
-        _findings(docs, benchmark, window_words, BROADCAST_BYTES),
-        lambda found: {
-            "text": F.when(found.isNull(), F.col("text")).otherwise(cleaned(found["spans"]))
-        },
-    )
+    def apply(found: Column) -> dict[str, Column]:
+        return {"text": F.when(found.isNull(), F.col("text")).otherwise(cleaned(found["spans"]))}
+
+    findings = _findings(docs, benchmark, window_words, BROADCAST_BYTES)
+    return meet_rare(docs, findings.select("doc", "spans"), partial(with_findings, derive=apply))
 
 
 def _words() -> Column:
@@ -115,7 +117,7 @@ def _findings(
         for part in range(parts)
     ]
     items = F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
-    return settle_rare(
+    return (
         union_pages(*hits)
         .groupBy("doc")
         .agg(merge_spans(F.collect_set("span")).alias("spans"), items.alias("item_ids"))

@@ -7,14 +7,16 @@ and all mentions of one stay the same. Texts without personal data are only scan
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicdesk.functions.columns import array_literal
-from civicdesk.llm.common.documents import document_key, settle, settle_rare, with_findings
+from civicdesk.llm.common.documents import document_key, settle, with_findings
 from civicdesk.llm.common.expressions import between_spans, let, or_empty
+from civicdesk.llm.common.sieve import meet_rare
 from civicdesk.llm.entities import (
     GIVEN_NAMES,
     KINDS,
@@ -79,7 +81,7 @@ def replace_personal_data(
         listed = F.transform(found["edits"], lambda each: each.dropFields("start", "end"))
         return {"text": text, "surrogates": or_empty(listed)}
 
-    return with_findings(docs, settle_rare(edits), apply)
+    return meet_rare(docs, edits, partial(with_findings, derive=apply))
 
 
 def _mentions(docs: DataFrame, given_names: Mapping[str, Sequence[str]]) -> DataFrame:

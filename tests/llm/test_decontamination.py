@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from civicdesk.llm import decontamination, queries
@@ -8,7 +9,7 @@ from civicdesk.llm.decontamination import (
 )
 from tests.llm import corpora
 from tests.llm.corpora import documents, odd_rows, prose
-from tests.support import assert_same_rows, plan_of, values
+from tests.support import assert_same_rows, configured, plan_of, values
 
 ITEMS = [
     (10, "One two three four"),
@@ -30,6 +31,14 @@ def benchmark(spark, items=ITEMS):
     return values(spark, "item_id long, text string", items)
 
 
+@pytest.fixture(params=[0, 2**20], ids=["sifted", "broadcast"])
+def either_join(request, spark, monkeypatch):
+    monkeypatch.setattr("civicdesk.operators.joins.MAX_LOOKUP_BYTES", request.param)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.mark.usefixtures("either_join")
 def test_the_query_equals_its_definition(spark, sample, tmp_path):
     corpora.assert_matches_sql(queries.benchmark_contamination, spark, sample)
     rows = [(n, text) for n, (_, text) in enumerate(ROWS + odd_rows()[:-1])]
@@ -48,6 +57,7 @@ def test_a_benchmark_beyond_the_broadcast_limit_is_searched_in_parts(spark):
     )
 
 
+@pytest.mark.usefixtures("either_join")
 def test_spans_or_documents_are_removed(spark):
     docs = corpora.with_clashing_columns(documents(spark, ROWS))
     kept = drop_contaminated(docs, benchmark(spark), 3)

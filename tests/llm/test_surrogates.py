@@ -109,7 +109,9 @@ def test_odd_rows_and_other_columns_come_through(spark, monkeypatch, limit):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = replace_personal_data(docs, "test key")
         plan, results = plan_of(found), corpora.without_clashing_columns(found)
-    assert ("Broadcast" in plan) == bool(limit) and not re.search("Python|Pandas|Arrow", plan)
+    strategy = "BroadcastHashJoin" if limit else "SortMergeJoin"
+    assert re.findall(r"(\w+Join) .*LeftOuter", plan) == [strategy]
+    assert ("LeftSemi" in plan) != bool(limit) and not re.search("Python|Pandas|Arrow", plan)
     assert corpora.same_multiset([row[:2] for row in results if not row[2]], odd_rows())
     (text,) = {text for _, text, surrogates in results if surrogates}
     assert [row[2] for row in results if row[2]] == [[{"kind": "ipv4", "text": text}]] * 3
