@@ -13,6 +13,7 @@ from civicdesk.llm.exact_dedup import drop_exact_duplicates
 from civicdesk.llm.language_id import keep_identified, train_language_model
 from civicdesk.llm.mixing import plan_mix
 from civicdesk.llm.simhash import drop_near_duplicates
+from civicdesk.storage.scratch import release
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +59,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing and rereading Parquet after each."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's ``documents``, writing and rereading Parquet after each.
+
+    A stage's table is removed once the next is written, so copies of the corpus don't pile up.
+    """
+    docs = given = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        earlier, docs = docs, settle(stage(spark, docs, sf_dir))
+        if earlier is not given:
+            release(earlier)
     return docs
