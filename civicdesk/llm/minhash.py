@@ -3,7 +3,8 @@
 A paragraph is a line of text. Its signature is cut into bands, and similar paragraphs very probably
 agree in one of them (Broder, 1997). Text that was pasted into the middle of other paragraphs leaves
 these dissimilar, so texts are also cut into excerpts, at places that their words alone decide.
-Neighbouring excerpts overlap, and therefore match only when they are equal.
+Neighbouring excerpts overlap, and therefore match only when they are equal. A run of wrapped lines
+is also compared as one paragraph, because its copies may break their lines elsewhere.
 """
 
 import math
@@ -21,16 +22,17 @@ from civicdesk.llm.common.hashing import Polynomial, minimizers, scramble
 _BYTES_AT_ONCE = 2**16
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
+_SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 
 
 @dataclass(frozen=True)
 class PassageRules:
     """Which passages are compared, and when they match.
 
-    Paragraphs of ``min_words`` or more match at a Jaccard similarity of ``threshold`` between their
-    sets of ``shingle_words`` words. A pair right at the threshold is found with probability
-    ``recall``, using at most ``hashes`` hash functions. Excerpts have ``min_words`` words, and any
-    copied stretch of ``sure_words`` contains a common one.
+    Paragraphs of any length match at a Jaccard similarity of ``threshold`` between their sets of
+    ``shingle_words`` words; one with fewer words is its own only shingle. A pair right at the
+    threshold is found with probability ``recall``, using at most ``hashes`` hash functions.
+    Excerpts have ``min_words`` words, and any copied stretch of ``sure_words`` has a common one.
     """
 
     shingle_words: int = 5
@@ -55,6 +57,11 @@ class PassageRules:
                 return bands, rows
         raise ValueError(f"{self.hashes} hash functions can't reach a recall of {self.recall}.")
 
+    def needs_equal(self, words: np.ndarray) -> np.ndarray:
+        """Whether paragraphs of so many ``words`` match only those with the very same shingles."""
+        shingles = np.maximum(words - self.shingle_words + 1, 0)
+        return shingles / (shingles + 1) < self.threshold
+
     def similar(self, paragraphs: pa.Array) -> np.ndarray:
         """Above the diagonal, which lower-cased paragraphs reach the threshold, by their words."""
         numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
@@ -73,7 +80,8 @@ class PassageRules:
 
     def _shingles(self, text: bytes) -> set[bytes]:
         words = text.split()
-        return set(map(b" ".join, zip(*[words[skip:] for skip in range(self.shingle_words)])))
+        length = min(self.shingle_words, len(words))
+        return set(map(b" ".join, zip(*[words[skip:] for skip in range(length)])))
 
 
 class Words:
@@ -86,7 +94,10 @@ class Words:
         data, self._bounds = flat_bytes(texts, b"\n")
         edges = np.flatnonzero(np.diff(_IN_WORD[data], append=False)) + 1
         self._starts, self._ends = edges[::2], edges[1::2]
-        self._lines = self._starts.searchsorted(np.flatnonzero(data == ord("\n")))
+        breaks = np.flatnonzero(data == ord("\n"))
+        self._lines = self._starts.searchsorted(np.append(breaks, len(data)))
+        self._opens_text = np.isin(breaks, self._bounds)
+        self._data = data
         self._hashes = np.empty(len(self._starts), np.uint64)
         for part in portions(np.diff(self._starts, append=len(data)), _BYTES_AT_ONCE):
             starts, ends = self._starts[part], self._ends[part]
@@ -96,22 +107,30 @@ class Words:
         self._rules, self._polynomial = rules, polynomial
 
     def paragraphs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The paragraphs that are long enough, each with a row of buckets, one per band."""
-        first, end = self._lines, np.append(self._lines[1:], len(self._starts))
-        long_enough = end - first >= self._rules.min_words
-        first, end = first[long_enough], end[long_enough]
-        length = self._rules.shingle_words
-        shingles = scramble(self._polynomial.grams(self._hashes, length)).astype(np.uint32)
-        shingles = np.append(shingles, np.uint32(0))
-        cuts = np.column_stack([first, end - length + 1]).ravel()
-
-        bands, rows = self._rules.banding()
-        seeds = scramble(np.arange(1, bands * rows + 1, dtype=np.uint64)).reshape(bands, rows)
-        buckets = np.repeat(seeds[:, :1], len(first), axis=1)
-        for (band, _), factor in np.ndenumerate(seeds.astype(np.uint32) | np.uint32(1)):
-            lowest = np.minimum.reduceat(shingles * factor, cuts)[::2]
-            buckets[band] = scramble(buckets[band] + lowest)
-        return first, end, buckets.T.view(np.int64)
+        """Every line that has a word, each with a row of buckets, one per band."""
+        first, end = self._lines[:-1], self._lines[1:]
+        first, end = first[end > first], end[end > first]
+        return first, end, self._buckets(self._hashes, end - first)
+
+    def wrapped(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The runs of wrapped lines, each with the buckets that it would have as one line.
+
+        Such lines are shorter than an excerpt, and at least one breaks off inside a sentence. A
+        blank line ends the run, and so does one under half as wide as the next, like a heading.
+        """
+        first, end = self._lines[:-1], self._lines[1:]
+        short = (end > first) & (end - first < self._rules.min_words)
+        width, unfinished = np.zeros(len(first), np.int64), np.zeros(len(first), bool)
+        stop = self._ends[end[short] - 1]
+        width[short] = stop - self._starts[first[short]]
+        unfinished[short] = ~np.isin(self._data[stop - 1], _SENTENCE_ENDS)
+        goes_on = short[:-1] & short[1:] & ~self._opens_text[1:] & (2 * width[:-1] >= width[1:])
+        top, bottom = np.flatnonzero(np.diff(goes_on, prepend=False, append=False)).reshape(-1, 2).T
+        broken_above = np.cumsum(unfinished) - unfinished
+        is_wrapped = broken_above[bottom] > broken_above[top]
+        first, end = first[top[is_wrapped]], end[bottom[is_wrapped]]
+        run, place = spread(end - first)
+        return first, end, self._buckets(self._hashes[first[run] + place], end - first)
 
     def excerpts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """In every ``sure_words`` of a text the excerpt of the lowest hash, which is its bucket."""
@@ -130,6 +149,24 @@ class Words:
         stop = np.minimum(self._ends[end - 1] + 1, self._bounds[row + 1])
         return row, self._starts[first] - self._bounds[row] - 1, stop - self._bounds[row] - 1
 
+    def _buckets(self, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """A row of buckets for each paragraph; these take ``sizes`` of the word hashes in turn."""
+        length = self._rules.shingle_words
+        end = np.cumsum(sizes)
+        first, tiny = end - sizes, sizes < length
+        shingles = self._polynomial.grams(np.append(hashes, np.zeros(length, np.uint64)), length)
+        shingles[first[tiny]] = self._polynomial.stretches(hashes, first[tiny], end[tiny])
+        shingles = scramble(shingles).astype(np.uint32)
+        cuts = np.column_stack([first, np.maximum(end - length, first) + 1]).ravel()
+
+        bands, rows = self._rules.banding()
+        seeds = scramble(np.arange(1, bands * rows + 1, dtype=np.uint64)).reshape(bands, rows)
+        buckets = np.repeat(seeds[:, :1], len(first), axis=1)
+        for (band, _), factor in np.ndenumerate(seeds.astype(np.uint32) | np.uint32(1)):
+            lowest = np.minimum.reduceat(shingles * factor, cuts)[::2]
+            buckets[band] = scramble(buckets[band] + lowest)
+        return buckets.T.view(np.int64)
+
 
 def normalised(passages: pa.Array) -> pa.Array:
     """The words of binary ``passages`` as :class:`Words` sees them, joined by single spaces."""

@@ -6,6 +6,7 @@ that share a band are linked if their exact Jaccard similarity reaches the thres
 of these links keeps its first passage and loses the others.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -38,7 +39,7 @@ def remove_repeated_passages(
     Earlier means a smaller id, or else nearer the start of the text. ``repeated_spans`` are the
     UTF-8 bytes of all passages that have a match, ``removed_spans`` those that went, and
     ``copied_from`` the ids of the documents that keep them. Of a copy that is no whole paragraph,
-    up to ``sure_words - min_words`` words may stay at either end. Null, empty and short texts stay
+    up to ``sure_words - min_words`` words may stay at either end. Null, empty and blank texts stay
     as they are. Repeated rows are one document, which doesn't match itself. A task compares about
     twice ``block_size`` paragraphs at once; it has no effect on the result.
     """
@@ -53,10 +54,10 @@ def remove_repeated_passages(
         .where(F.col("leader").isNotNull() | (F.col("copies") > 1))
         .select("paragraph", "wording", F.coalesce("leader", "first").alias("leader"))
     )
-    goes = F.col("place") != F.col("leader")
-    own, keeper = F.col("place.span"), F.col("leader.doc.doc_id")
+    goes, keeper = F.col("goes"), F.col("leader.doc.doc_id")
+    own = span(_start(F.col("place")), F.col("place.end"))
     findings = (
-        salted_join(passages, matched, ["paragraph", "wording"], "place")
+        _verdicts(salted_join(passages, matched, ["paragraph", "wording"], "place"))
         .groupBy(F.col("place.doc").alias("doc"))
         .agg(
             merge_spans(F.collect_set(own)).alias("repeated_spans"),
@@ -73,6 +74,25 @@ def remove_repeated_passages(
     return with_findings(docs, settle(findings), apply)
 
 
+def _place(start: Column, end: Column) -> Column:
+    """Where a passage of ``doc`` lies. Places sort by their end, so a run follows its own lines."""
+    return F.struct("doc", end.cast("int").alias("end"), (end - start).cast("int").alias("size"))
+
+
+def _start(place: Column) -> Column:
+    return place["end"] - place["size"]
+
+
+def _verdicts(members: DataFrame) -> DataFrame:
+    """Whether each ``place`` ``goes``. A run that holds its ``leader`` is no copy of it."""
+    place, leader = F.col("place"), F.col("leader")
+    goes = (place["doc"] != leader["doc"]) | (_start(place) > _start(leader))
+    judged = settle(members.select("place", "leader", goes.alias("goes")))
+    copies = judged.where("goes")
+    originals = judged.where(~F.col("goes")).join(copies.select("leader").distinct(), "leader")
+    return copies.unionByName(originals)
+
+
 def _colliding_passages(texts: DataFrame, rules: PassageRules) -> DataFrame:
     """The ``place`` and normalised ``wording`` of each passage that isn't alone in a bucket."""
     hashed = texts.mapInArrow(
@@ -93,7 +113,7 @@ def _colliding_passages(texts: DataFrame, rules: PassageRules) -> DataFrame:
         .join(settle(wanted), "doc")
         .select("doc", "text", F.inline("passages"))
         .select(
-            F.struct("doc", span(start, end).alias("span")).alias("place"),
+            _place(start, end).alias("place"),
             "paragraph",
             F.substring("text", start + 1, end - start).alias("wording"),
         )
@@ -127,8 +147,7 @@ def _bucket_batches(batches: Batches, rules: PassageRules) -> Batches:
     polynomial = Polynomial()
     for batch in by_bytes(batches, "text", _BYTES_AT_ONCE):
         words = Words(batch["text"], rules, polynomial)
-        for is_paragraph, cut in (True, words.paragraphs), (False, words.excerpts):
-            first, end, buckets = cut()
+        for is_paragraph, first, end, buckets in _passages(words, rules):
             passage, bucket, n = _combined(buckets)
             row, start, stop = words.locate(first[passage], end[passage])
             yield pa.record_batch(
@@ -137,6 +156,18 @@ def _bucket_batches(batches: Batches, rules: PassageRules) -> Batches:
             )
 
 
+def _passages(
+    words: Words, rules: PassageRules
+) -> Iterator[tuple[bool, np.ndarray, np.ndarray, np.ndarray]]:
+    """All passages, in groups: whether they are paragraphs, their bounds and their buckets."""
+    for first, end, buckets in words.paragraphs(), words.wrapped():
+        # Equal sets of shingles agree in every band, so one band finds them.
+        exact = rules.needs_equal(end - first)
+        yield True, first[exact], end[exact], buckets[exact, :1]
+        yield True, first[~exact], end[~exact], buckets[~exact]
+    yield False, *words.excerpts()
+
+
 def _combined(buckets: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """Each bucket's first passage with their number; then the others, without a bucket."""
     code, distinct = pd.factorize(buckets.ravel())

@@ -1,4 +1,5 @@
 import random
+import textwrap
 from itertools import combinations
 
 import pyarrow as pa
@@ -55,7 +56,7 @@ def test_copies_go_and_the_first_and_odd_rows_stay(spark):
     assert pasted.startswith(prose(6, 70)) and pasted.endswith(prose(7, 70))
     assert matched == {
         1: (rows[0][1], []),
-        2: (f"Head\n{short}", [1]),
+        2: ("Head\n", [1]),
         3: (rows[2][1], []),
         5: (f"{prose(8, 30)}\nü\n", [5]),
         None: ("", [1]),
@@ -63,6 +64,44 @@ def test_copies_go_and_the_first_and_odd_rows_stay(spark):
     assert corpora.same_multiset([row[:2] for row in found if not row[2]], odd_rows())
 
 
+def test_paragraphs_of_every_length_lose_their_later_copies(spark):
+    pairs = [(prose(n, n), prose(n, n)) for n in range(1, 31)]
+    pairs += [(prose(100 + n, n), f"{prose(100 + n, n)} more") for n in range(8, 31)]
+    pairs += [("la " * 5, "la " * 12)]
+    unlike = [(prose(200 + n, n), f"{prose(200 + n, n)} more") for n in range(1, 8)]
+    texts = [text for pair in pairs + unlike for text in pair]
+    found = remove_repeated_passages(documents(spark, enumerate(texts)))
+    assert {row.doc_id: (row.text, row.copied_from) for row in found.collect()} == {
+        n: ("", [n - 1]) if n % 2 and n < 2 * len(pairs) else (text, [])
+        for n, text in enumerate(texts)
+    }
+
+
+def test_wrapped_lines_match_as_one_paragraph_but_not_with_themselves(spark):
+    line = prose(4, 28)
+    texts = [
+        prose(1, 45),
+        textwrap.fill(edited(prose(1, 45), 0), 60),
+        textwrap.fill(prose(2, 45), 40),
+        f"Head\n{textwrap.fill(prose(2, 45), 70)}\n\nFoot",
+        f"{prose(3, 28)}\nalone",
+        f"{line}\n{line}",
+        f"{prose(5, 28)}.",
+        f"{prose(5, 28)}.\nOwn words.",
+    ]
+    found = remove_repeated_passages(documents(spark, enumerate(texts))).collect()
+    assert {row.doc_id: (row.text, row.copied_from) for row in found if row.repeated_spans} == {
+        0: (texts[0], []),
+        1: ("", [0]),
+        2: (texts[2], []),
+        3: ("Head\n\nFoot", [2]),
+        5: (f"{line}\n", [5]),
+        6: (texts[6], []),
+        7: ("Own words.", [6]),
+    }
+    assert [row.text for row in found if not row.repeated_spans] == [texts[4]]
+
+
 def test_no_passage_of_fifty_words_is_left_twice_in_the_sample(spark, sample):
     before = dict(corpora.stored_rows(sample))
     seen: set[tuple] = set()
