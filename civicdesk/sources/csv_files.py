@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from civicdesk.sources.csv_ranges import split_into_pages
 from civicdesk.sources.csv_text import MISSING_TOKENS, decode_pages
 
+WHOLE_FILE_BYTES = 8 * 2**20
+
 # Standard CSV that keeps text exactly: quotes are doubled, and no spaces or line breaks change.
 _VERBATIM = {
     "header": True,
@@ -22,18 +25,31 @@ _VERBATIM = {
 
 
 def read_request_csv(
-    spark: SparkSession, path: str, missing_tokens: Sequence[str] = MISSING_TOKENS
+    spark: SparkSession,
+    path: str,
+    missing_tokens: Sequence[str] = MISSING_TOKENS,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """Read saved pages of the source, one page per file: ``file``, ``record_no`` and 41 columns.
+    """Read saved pages or bulk files of the source: ``file``, ``record_no`` and 41 columns.
 
     Each file's columns are bound by its own header, which may follow a byte-order mark. An
-    unreadable file fails the read.
+    unreadable file fails the read. Files of more than ``whole_file_bytes`` are first cut into
+    pages, which are parsed in parallel; that has no effect on the result.
     """
-    files = spark.read.text(path, wholetext=True).select(
+    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    small = spark.read.text(path, wholetext=True).where(~is_large)
+    pages = small.select(
         F.col("_metadata.file_path").alias("file"),
-        F.regexp_replace("value", r"\A\uFEFF", "").alias("body"),
+        F.lit(0).cast("long").alias("first_record"),
+        F.col("value").alias("body"),
     )
-    return decode_pages(files, ["file"], missing_tokens=missing_tokens, strict=True)
+    lines = spark.read.text(path, lineSep="\n").where(is_large)
+    if not lines.isEmpty():
+        pages = pages.unionByName(split_into_pages(lines))
+    pages = pages.withColumn("body", F.regexp_replace("body", r"\A\uFEFF", ""))
+    rows = decode_pages(pages, ["file", "first_record"], missing_tokens=missing_tokens, strict=True)
+    record_no = F.col("first_record") + F.col("record_no")
+    return rows.withColumn("record_no", record_no).drop("first_record")
 
 
 def write_csv(

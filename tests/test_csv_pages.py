@@ -110,6 +110,34 @@ def test_each_file_is_bound_by_its_own_header_after_any_byte_order_mark(spark, t
         read_request_csv(spark, str(tmp_path)).collect()
 
 
+def test_bulk_files_are_parsed_in_small_pages_with_the_same_records(spark, tmp_path, monkeypatch):
+    # Awkward fields made up for the test. The long one looks like records and spans byte ranges.
+    fields = ['5" pipe', '"a,\n\n""b""\r\n"', '"x"y"', "ü\rz", '"\n"', '""', "\ufeff"] * 500
+    fields[1000] = '"' + '1,""2\n' * 20_000 + '"'
+    records = [f"{n}{',' * 40}{field}" + "\r\n\n"[n % 3 :] for n, field in enumerate(fields)]
+    body = f"{','.join(SOURCE_COLUMNS)}\r\n{''.join(records)}last{',' * 40}end\r"
+    (tmp_path / "0.csv").write_text(f"\ufeff\n{body}", "utf-8", newline="")
+    (tmp_path / "1.csv").write_text(csv_page([{"unique_key": "1"}]), newline="")
+    reordered = csv_page([{"unique_key": str(n)} for n in range(2000)], SOURCE_COLUMNS[::-1])
+    (tmp_path / "2.csv").write_text(reordered, newline="")
+    expected = tuples(read_request_csv(spark, str(tmp_path)))
+    assert len(expected) == 3501 + 1 + 2000
+    read_page = csv_text.read_page
+
+    def bounded(page, columns):
+        assert len(page) < 200_000
+        return read_page(page, columns)
+
+    monkeypatch.setattr(csv_text, "read_page", bounded)
+    ranged = spark.newSession()
+    ranged.conf.set("spark.sql.files.maxPartitionBytes", 50_000)
+    assert_same_rows(read_request_csv(ranged, str(tmp_path), whole_file_bytes=10_000), expected)
+
+    (tmp_path / "2.csv").write_text(f'{reordered}"cut off', newline="")
+    with pytest.raises(PySparkException, match="open_quote in .*2.csv"):
+        read_request_csv(ranged, str(tmp_path / "2.csv"), whole_file_bytes=10_000).collect()
+
+
 @pytest.mark.parametrize(
     "job", [jobs.decode_csv_pages, jobs.load_csv_pages, stream_ingest_csv_pages]
 )
