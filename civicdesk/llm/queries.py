@@ -12,7 +12,7 @@ from civicdesk.llm.mixing import plan_mix
 from civicdesk.llm.passage_dedup import remove_repeated_passages
 from civicdesk.llm.secret_scan import BASE_RULES, find_secrets
 from civicdesk.llm.simhash import near_duplicate_groups
-from civicdesk.llm.suffix_dedup import remove_repeated_strings
+from civicdesk.llm.suffix_dedup import MIN_WORDS, remove_repeated_strings
 from civicdesk.llm.surrogates import replace_personal_data
 from civicdesk.llm.url_filter import UrlRule, judge_urls
 
@@ -56,13 +56,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what each document loses when all repeated strings of 400 bytes are removed."""
-    return remove_repeated_strings(_documents(spark, data_dir)).select(
+    """Measure what each document loses when all repeated strings of 400 bytes are removed.
+
+    ``n_repeated_words`` counts its words in repeated passages of 50 words, removed or not.
+    """
+    return remove_repeated_strings(_documents(spark, data_dir), min_words=MIN_WORDS).select(
         "doc_id",
         F.length(text_bytes()).cast("bigint").alias("n_bytes"),
         total_length(F.col("removed_spans")).alias("n_removed"),
         _count(F.col("removed_spans")).alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        total_length(F.col("repeated_word_spans")).alias("n_repeated_words"),
     )
 
 

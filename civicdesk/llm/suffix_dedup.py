@@ -8,6 +8,9 @@ in that order that agree throughout are the repeats.
 
 A bucket too large for one task is sorted in blocks. One suffix of each kind per block then enters
 another pass with longer anchors, which part all suffixes in the end except equal ones.
+
+Passages of many words are found in the same way. A text's symbols are then the hashes of its words
+in place of its bytes, and suffixes start only at those.
 """
 
 from functools import partial, reduce
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from civicdesk.llm.common.batches import (
     Batches,
+    by_bytes,
     flat_bytes,
     portions,
     run_starts,
@@ -29,21 +33,29 @@ from civicdesk.llm.common.batches import (
 )
 from civicdesk.llm.common.documents import KEY_TYPE, document_key, settle, text_bytes, with_findings
 from civicdesk.llm.common.expressions import cut_spans, merge_spans, or_empty, span
-from civicdesk.llm.common.hashing import Polynomial, minimizers
+from civicdesk.llm.common.hashing import Polynomial, minimizers, scramble
 from civicdesk.llm.suffix_sort import MIN_DEPTH, suffix_array
 from civicdesk.operators.joins import salted_join
+from civicdesk.storage.scratch import release
 
 MIN_BYTES = 400
+MIN_WORDS = 50
 BLOCK_BYTES = 2**20
 
 _PIECE_TYPE = f"struct<doc: {KEY_TYPE}, start: bigint, size: int>"
 _SUFFIXES_AT_ONCE = 2**15
 _SORTED_AT_ONCE = 2**19
+_HASHED_AT_ONCE = 2**17
 _LONGEST_RUN = 1024
+_WORD_WIDTH = 8
+_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
 
 def remove_repeated_strings(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    block_bytes: int = BLOCK_BYTES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add each row's ``removed_spans`` and the ``kept_bytes`` of its UTF-8 text.
 
@@ -51,38 +63,62 @@ def remove_repeated_strings(
     text or another. All occurrences go, so there is no tie to break, and repeated rows are
     occurrences too. Spans count bytes and may cut a character. Null, empty and short texts lose
     nothing. A task sorts about ``block_bytes`` of a bucket at once; it has no effect on the result.
+
+    A copied passage may stay because its words are short or its lines break elsewhere. With
+    ``min_words``, the column ``repeated_word_spans`` also reports every passage of so many words
+    that starts anywhere else, whether or not it is cut. These spans count words, which are split at
+    ASCII whitespace and compared by 64-bit hashes.
     """
     if min_bytes < MIN_DEPTH or block_bytes < 4 * min_bytes:
         raise ValueError(f"Strings need {MIN_DEPTH} bytes or more, and a block room for four.")
-    pieces = docs.select(document_key(), F.lit(0).alias("start"), text_bytes().alias("bytes"))
-    slack, passes = min_bytes * 3 // 4, []
-    while not passes or not pieces.isEmpty():
-        passes.append(_sort_pass(pieces, min_bytes, min_bytes - slack, block_bytes))
-        pieces = passes[-1].where(F.col("bytes").isNotNull()).drop("end")
-        slack //= 16
+    if min_words is not None and (min_words < 2 or block_bytes < 4 * _WORD_WIDTH * min_words):
+        raise ValueError("Passages need two words or more, and a block room for four.")
+    texts = docs.select(document_key(), text_bytes().alias("bytes"))
+    findings = _repeated_spans(texts, min_bytes, 1, block_bytes).toDF("doc", "spans")
+    if min_words is not None:
+        words = texts.mapInArrow(_word_batches, schema_with(texts, "doc", "bytes binary"))
+        passages = _repeated_spans(words, min_words, _WORD_WIDTH, block_bytes)
+        findings = findings.join(passages.toDF("doc", "repeated_word_spans"), "doc", "full")
 
-    repeats = reduce(DataFrame.union, passes).where(F.col("bytes").isNull())
-    spans = merge_spans(F.collect_set(span(F.col("start"), F.col("end"))))
     return with_findings(
         docs,
-        settle(repeats.groupBy("doc").agg(spans.alias("spans"))),
+        settle(findings),
         lambda found: {
             "removed_spans": or_empty(found["spans"]),
             "kept_bytes": cut_spans(text_bytes(), or_empty(found["spans"])).cast("binary"),
+            **{name: or_empty(found[name]) for name in findings.columns[2:]},
         },
     )
 
 
-def _sort_pass(pieces: DataFrame, depth: int, gram: int, block_bytes: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, depth: int, width: int, block_bytes: int) -> DataFrame:
+    """Per ``doc`` that has any, the spans of symbols that repeats of ``depth`` symbols cover.
+
+    A symbol is ``width`` of a text's ``bytes``.
+    """
+    pieces = texts.select("doc", F.lit(0).alias("start"), "bytes")
+    slack, passes = depth * 3 // 4, []
+    while not passes or not pieces.isEmpty():
+        passes.append(_sort_pass(pieces, depth, depth - slack, width, block_bytes))
+        pieces = passes[-1].where(F.col("bytes").isNotNull()).drop("end")
+        slack //= 16
+
+    repeats = reduce(DataFrame.union, passes).where(F.col("bytes").isNull())
+    spans = merge_spans(F.collect_set(span(F.col("start") / width, F.col("end") / width)))
+    return repeats.groupBy("doc").agg(spans)
+
+
+def _sort_pass(pieces: DataFrame, depth: int, gram: int, width: int, block_bytes: int) -> DataFrame:
     """Sort the suffixes of ``pieces``, which are the ``bytes`` of a ``doc`` from a ``start`` on.
 
     Each result row is a stretch of a text: a repeat, or with ``bytes`` a piece for another pass.
+    ``depth`` and ``gram`` count symbols, and the rows' positions bytes.
     """
     piece = F.struct("doc", "start", F.length("bytes")).cast(_PIECE_TYPE).alias("piece")
-    keyed = pieces.where(F.length("bytes") >= depth).select(piece, "bytes")
+    keyed = pieces.where(F.length("bytes") >= depth * width).select(piece, "bytes")
     runs = settle(
         keyed.mapInArrow(
-            partial(_anchor_batches, depth=depth, gram=gram),
+            partial(_anchor_batches, depth=depth, gram=gram, width=width),
             schema_with(keyed, "piece", "offset long, size long, bucket long, anchors long"),
         )
     )
@@ -90,7 +126,7 @@ def _sort_pass(pieces: DataFrame, depth: int, gram: int, block_bytes: int) -> Da
         F.sum("anchors").alias("all_anchors"),
         F.least(F.ceil(F.sum("size") / block_bytes), F.count("*")).alias("blocks"),
     )
-    wanted = (
+    wanted = settle(
         salted_join(runs, buckets.where(F.col("all_anchors") > 1), ["bucket"], "piece")
         .groupBy("piece")
         .agg(
@@ -98,12 +134,13 @@ def _sort_pass(pieces: DataFrame, depth: int, gram: int, block_bytes: int) -> Da
             F.count("*").alias("asked"),
         )
     )
+    release(runs)
     return settle(
-        _cut_runs(keyed, settle(wanted))
+        _cut_runs(keyed, wanted)
         .repartition("bucket", "block")
         .sortWithinPartitions("bucket", "block")
         .mapInArrow(
-            partial(_sort_batches, depth=depth),
+            partial(_sort_batches, depth=depth * width, width=width),
             schema_with(pieces, "doc", "start long, end long, bytes binary"),
         )
     )
@@ -127,17 +164,32 @@ def _cut_runs(pieces: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def _anchor_batches(batches: Batches, depth: int, gram: int) -> Batches:
+def _word_batches(batches: Batches) -> Batches:
+    """Replace each text's ``bytes`` by the hashes of its words."""
+    polynomial = Polynomial()
+    for batch in by_bytes(batches, "bytes", _HASHED_AT_ONCE):
+        data, bounds = flat_bytes(batch["bytes"], b" ")
+        edges = np.flatnonzero(np.diff(_IN_WORD[data], append=False)) + 1
+        starts, ends = edges[::2], edges[1::2]
+        # Zero bytes at the end of a word would otherwise add nothing to its hash.
+        hashes = scramble(polynomial.stretches(data + np.uint16(1), starts, ends))
+        hashed = [own.tobytes() for own in np.split(hashes, starts.searchsorted(bounds[1:-1]))]
+        yield pa.record_batch({"doc": batch["doc"], "bytes": pa.array(hashed, pa.binary())})
+
+
+def _anchor_batches(batches: Batches, depth: int, gram: int, width: int) -> Batches:
     polynomial = Polynomial()
     for batch in batches:
         data, bounds = flat_bytes(batch["bytes"])
+        data, bounds = data.view(f"u{width}"), bounds // width
         found = [
             _anchored_runs(data, bounds, first, depth, gram, polynomial)
             for first in range(0, len(data) - depth + 1, _SUFFIXES_AT_ONCE)
         ]
-        row, *columns = np.concatenate(found, axis=1)
+        row, offset, size, bucket, anchors = np.concatenate(found, axis=1)
         yield pa.record_batch(
-            [batch["piece"].take(row), *columns], ["piece", "offset", "size", "bucket", "anchors"]
+            [batch["piece"].take(row), offset * width, size * width, bucket, anchors],
+            ["piece", "offset", "size", "bucket", "anchors"],
         )
 
 
@@ -166,20 +218,23 @@ def _anchored_runs(
     return np.stack([row[run], offset, size, bucket[run], anchors])[:, fits[run]]
 
 
-def _sort_batches(batches: Batches, depth: int) -> Batches:
+def _sort_batches(batches: Batches, depth: int, width: int) -> Batches:
     polynomial = Polynomial()
     for batch, bounds in whole_groups(batches, ["bucket", "block"]):
         sizes = np.add.reduceat(pc.binary_length(batch["bytes"]).to_numpy(), bounds[:-1])
         for part in portions(sizes, _SORTED_AT_ONCE):
             block, _ = spread(np.diff(bounds[part.start : part.stop + 1]))
             runs = batch[bounds[part.start] : bounds[part.stop]]
-            yield from _sort_blocks(runs, block, depth, polynomial)
+            yield from _sort_blocks(runs, block, depth, width, polynomial)
 
 
 def _sort_blocks(
-    runs: pa.RecordBatch, block: np.ndarray, depth: int, polynomial: Polynomial
+    runs: pa.RecordBatch, block: np.ndarray, depth: int, width: int, polynomial: Polynomial
 ) -> Batches:
-    """The repeats within each block of ``runs``, and the pieces that split buckets pass on."""
+    """The repeats within each block of ``runs``, and the pieces that split buckets pass on.
+
+    A suffix starts every ``width`` bytes, and its first ``depth`` bytes count.
+    """
     wording = block * len(runs) + runs["bytes"].dictionary_encode().indices.to_numpy()
     _, distinct, kind = np.unique(wording, return_index=True, return_inverse=True)
     copied = np.bincount(kind, runs["rows"].to_numpy())[kind] > 1
@@ -190,7 +245,8 @@ def _sort_blocks(
     undecided = np.isin(block, block[split | ~copied])
     distinct = distinct[undecided[distinct]]
     text, bounds = flat_bytes(runs["bytes"].take(distinct))
-    owner, offset = spread(np.diff(bounds) - depth + 1)
+    owner, nth = spread((np.diff(bounds) - depth) // width + 1)
+    offset = nth * width
     starts, row = bounds[owner] + offset, distinct[owner]
     suffixes, repeats = suffix_array(text, starts, block[row], depth, polynomial)
 
@@ -198,8 +254,9 @@ def _sort_blocks(
         marked = np.zeros(len(text), bool)
         marked[chosen] = True
         at = np.flatnonzero(marked[starts] & of_rows[row])
-        first = run_starts(starts[at] - np.arange(len(at)))
-        return row[at[first]], offset[at[first]], np.diff(first, append=len(at)) + depth - 1
+        first = run_starts(starts[at] - np.arange(len(at)) * width)
+        size = (np.diff(first, append=len(at)) - 1) * width + depth
+        return row[at[first]], offset[at[first]], size
 
     yield _stretches(runs, *stretches_of(suffixes[repeats | np.roll(repeats, -1)], ~copied))
     yield _stretches(runs, *stretches_of(suffixes[~repeats], split), with_bytes=True)

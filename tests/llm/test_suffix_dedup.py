@@ -33,6 +33,26 @@ def brute_force(rows: list[tuple], length: int) -> list[tuple]:
     return results
 
 
+def repeated_words(rows: list[tuple], length: int) -> list[list[dict]]:
+    """Per row: the spans of words that repeated passages of ``length`` words cover."""
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    passages = [[t[at : at + length] for at in range(len(t) - length + 1)] for t in texts]
+    counts = Counter(passage for own in passages for passage in own)
+    results = []
+    for text, own in zip(texts, passages):
+        covered = bytearray(len(text))
+        for at, passage in enumerate(own):
+            if counts[passage] > 1:
+                covered[at : at + length] = b"\1" * length
+        results.append([{"start": m.start(), "end": m.end()} for m in re.finditer(b"\1+", covered)])
+    return results
+
+
+def brute_force_with_words(rows: list[tuple], length: int, words: int) -> list[tuple]:
+    both = zip(brute_force(rows, length), repeated_words(rows, words))
+    return [(*cut, spans) for cut, spans in both]
+
+
 def removed(spark, rows, *arguments) -> list[tuple]:
     docs = corpora.with_clashing_columns(documents(spark, rows))
     return corpora.without_clashing_columns(remove_repeated_strings(docs, *arguments).drop("text"))
@@ -44,9 +64,26 @@ def test_the_query_equals_brute_force(spark):
         (i, size := len(text.encode()), size - len(kept), len(spans), sha256(kept).hexdigest())
         for (_, text), (i, spans, kept) in zip(rows, brute_force(rows, 400))
     ]
+    expected = [
+        (*row, sum(span["end"] - span["start"] for span in spans))
+        for row, spans in zip(expected, repeated_words(rows, 50))
+    ]
     assert_same_rows(queries.repeated_strings(spark, sample_dir("sf0.001")), expected)
 
 
+def test_a_shared_passage_of_short_words_is_reported_but_stays(spark, tmp_path):
+    passage = " ".join(f"w{n}" for n in range(60))
+    rows = [(n, f"{prose(n, 40)} {passage} {prose(n + 10, 40)}") for n in (1, 2)]
+    rows.append((3, prose(3, 140)))
+    assert len(passage) < 400
+    result = queries.repeated_strings(spark, corpora.write_corpus(tmp_path, documents=rows))
+    expected = [
+        (i, len(text.encode()), 0, 0, sha256(text.encode()).hexdigest(), words)
+        for (i, text), words in zip(rows, [60, 60, 0])
+    ]
+    assert_same_rows(result, expected)
+
+
 def test_boundaries_periods_and_odd_rows_equal_brute_force(spark):
     exact, short, halves = (prose(n, 200).replace("ü", "u") for n in range(3))
     rows = [
@@ -76,6 +113,41 @@ def test_split_buckets_equal_brute_force(spark):
     assert corpora.same_multiset(removed(spark, rows, 40, 600), brute_force(rows, 40))
 
 
+def test_repeated_words_at_boundaries_and_in_odd_rows_equal_brute_force(spark):
+    exact, short, halves = prose(0, 50), prose(1, 49), prose(2, 80).split()
+    rows = [
+        *odd_rows(),
+        (1, f"< {exact} >"),
+        (2, exact.replace(" ", "\r\n\t")),
+        (3, f"< {short} >"),
+        (4, f"[ {short} ]"),
+        (5, " ".join(halves[:40])),
+        (6, " ".join(halves[40:])),
+        (7, " ".join(halves)),
+        (8, "x " * 50),
+        (9, "y " * 51),
+        (10, f"{prose(10, 80)} {'a b c ' * 2000}{prose(11, 80)}"),
+        (11, f"{prose(12, 55)} | {prose(12, 55)}"),
+        (12, prose(1009, 60_000)[-500:]),
+        (13, exact.upper()),
+        (14, f"{exact}\0"),
+        (15, exact.replace(" ", "\xa0", 1)),
+    ]
+    found = removed(spark, rows, 400, 2**20, 50)
+    assert corpora.same_multiset(found, brute_force_with_words(rows, 400, 50))
+    assert removed(spark, [], 400, 2**20, 50) == []
+
+
+def test_repeated_words_in_split_buckets_equal_brute_force(spark):
+    rng, common = random.Random(0), prose(0, 40).split()
+    contexts = [prose(n, 9) for n in range(1, 200)]
+    middles = [" ".join(common[: rng.randint(15, 40)]) for _ in range(300)]
+    rows = [(n, f" {middle} ".join(rng.sample(contexts, 2))) for n, middle in enumerate(middles)]
+    rows += [(n, " ".join(common)) for n in range(300, 500)] + [(500, "a b " * 3000)]
+    found = removed(spark, rows, 400, 4000, 24)
+    assert corpora.same_multiset(found, brute_force_with_words(rows, 400, 24))
+
+
 @pytest.mark.parametrize("polynomial", [Polynomial(), Polynomial(1)], ids=["strong", "colliding"])
 @settings(max_examples=60)
 @given(
